@@ -12,19 +12,19 @@ SLOWEST, UNTIMED = "Classical", "Untimed"
 CLOCK_PATTERN = r"[0-9]+:[0-9]+:[0-9]+(?:\.[0-9]+)?"
 
 
-def _time_control_part(time_control: Column, place: int) -> Column:
-    part = F.split_part(time_control, F.lit("+"), F.lit(place))
-    return F.when(is_exactly(part, r" *-?[0-9]+ *"), part.try_cast("int"))
+def _whole_seconds(text: Column) -> Column:
+    return F.when(is_exactly(text, r" *-?[0-9]+ *"), text.try_cast("int"))
 
 
 def base_time(time_control: Column) -> Column:
     """The seconds that each side starts with: 300 for `300+3`, null for `-` or `40/7200`."""
-    return _time_control_part(time_control, 1)
+    return _whole_seconds(F.substring_index(time_control, "+", 1))
 
 
 def increment(time_control: Column) -> Column:
     """The seconds added after each move: 3 for `300+3`, null for `300`."""
-    return _time_control_part(time_control, 2)
+    second_part = F.substring_index(F.substring_index(time_control, "+", 2), "+", -1)
+    return F.when(time_control.contains("+"), _whole_seconds(second_part))
 
 
 def game_category(base_seconds: Column) -> Column:
@@ -37,7 +37,7 @@ def game_category(base_seconds: Column) -> Column:
 
 def clock_seconds(clock: Column) -> Column:
     """An `H:M:S` reading in seconds; null for any other text."""
-    hours, minutes, seconds = (
-        F.split_part(clock, F.lit(":"), F.lit(place)).try_cast("double") for place in (1, 2, 3)
-    )
+    hours = F.substring_index(clock, ":", 1).try_cast("double")
+    minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("double")
+    seconds = F.substring_index(clock, ":", -1).try_cast("double")
     return F.when(is_exactly(clock, CLOCK_PATTERN), 3600 * hours + 60 * minutes + seconds)

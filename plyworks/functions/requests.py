@@ -46,15 +46,13 @@ def sanitize_rating(text: Column) -> Column:
 
 
 def read_number(text: Column) -> Column:
-    """A finite decimal number, with any sign, exponent and padding; else null."""
-    number = F.regexp_extract(text, rf"\A{_PADDING}({_DECIMAL}){_PADDING}\z", 1).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    """A decimal number, with any sign, exponent and padding; else null."""
+    return F.when(is_exactly(text, _PADDING + _DECIMAL + _PADDING), strip(text).try_cast("double"))
 
 
-def sanitize_time(text: Column) -> Column:
-    """Seconds that are not negative; 0 for anything else."""
-    seconds = read_number(text)
-    return F.when(seconds > 0, seconds).otherwise(0.0)
+def sanitize_time(seconds: Column) -> Column:
+    """A `read_number` value if it is finite and not negative; 0 for anything else."""
+    return F.when((seconds > 0) & (seconds < math.inf), seconds).otherwise(0.0)
 
 
 def is_absent(text: Column) -> Column:
@@ -62,21 +60,23 @@ def is_absent(text: Column) -> Column:
     return text.isNull() | is_exactly(text, rf"{_PADDING}(?i:nan){_PADDING}")
 
 
-def sanitize_history(history: Column, form: Column) -> tuple[Column, Column, Column]:
-    """A side's win rate, recent form and first-game flag. One unreadable field voids both."""
-    rates = [
-        F.when(is_absent(text), NEUTRAL_RATE).otherwise(read_number(text))
-        for text in (history, form)
-    ]
-    readable = rates[0].isNotNull() & rates[1].isNotNull()
-    winrate, recent_form = (
-        F.when(readable, _clip(rate, 0.0, 1.0)).otherwise(NEUTRAL_RATE) for rate in rates
+def read_rate(text: Column) -> Column:
+    """A history field as a number: neutral if it was left out, and null if it is unreadable."""
+    return F.coalesce(read_number(text), F.when(is_absent(text), NEUTRAL_RATE))
+
+
+def sanitize_rates(winrate: Column, form: Column) -> tuple[Column, Column]:
+    """A side's two `read_rate` values, from 0 to 1. One that is not a finite number voids both."""
+    usable = (F.abs(winrate) < math.inf) & (F.abs(form) < math.inf)
+    return tuple(
+        F.when(usable, _clip(rate, 0.0, 1.0)).otherwise(NEUTRAL_RATE) for rate in (winrate, form)
     )
-    return winrate, recent_form, is_absent(history).cast("int")
 
 
 def sanitize_category(text: Column) -> Column:
     """The speed class that the text names, in any case; the fallback if it has no indicator."""
-    word = strip(text)
-    named = [F.when(is_exactly(word, f"(?i){level}"), level) for level in CATEGORY_LEVELS]
+    named = [
+        F.when(is_exactly(text, f"{_PADDING}(?i:{level}){_PADDING}"), level)
+        for level in CATEGORY_LEVELS
+    ]
     return F.coalesce(*named, F.lit(FALLBACK_CATEGORY))

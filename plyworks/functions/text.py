@@ -21,6 +21,12 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def decode_line(raw: Column) -> Column:
+    """Bytes as text, stripped. Lines with a visible ASCII character at each end are left alone."""
+    first, last = (F.substring(raw, at, 1).between(b"!", b"~") for at in (1, -1))
+    return F.when(first & last, decode_utf8(raw)).otherwise(strip(decode_utf8(raw)))
+
+
 def is_exactly(text: Column, pattern: str) -> Column:
     """Whether a pattern matches the whole text; unlike `$`, it allows no final line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -172,8 +172,10 @@ def order_check(rows: DataFrame, group: str, position: str, column: str) -> Data
 
 def late_games(game_records: DataFrame) -> DataFrame:
     """Per dump, how many games started before some game that precedes them, and by how much."""
-    tags, start = F.col("tags"), F.col("start")
-    stamps = game_records.withColumns({"date": tag_value(tags, "UTCDate"), "time": tag_value(tags, "UTCTime")})
+    header, start = F.col("header"), F.col("start")
+    stamps = game_records.withColumns(
+        {"date": tag_value(header, "UTCDate"), "time": tag_value(header, "UTCTime")}
+    )
     started = start_second(F.col("date"), F.col("time")).alias("start")
     starts = materialize(stamps.select("dump_name", "game_id", started))
     delay = F.col("latest_start") - start

@@ -83,9 +83,9 @@ def _block_totals(blocked: DataFrame, keys: Sequence[str], rules: HistoryRules)
     )
 
 
-def _carried_in(games: DataFrame, side: str, blocks: Blocks, rules: HistoryRules) -> DataFrame:
+def _carried_in(blocked: DataFrame, side: str, rules: HistoryRules) -> DataFrame:
     """For each block of a very active player, the record that the player enters it with."""
-    seats = blocks.cut_groups(games.select(side, "game_id", points(side).alias("points")))
+    seats = blocked.withColumn("points", points(side))
     earlier = earlier_rows([side], BLOCK)
     audible = F.collect_list(F.struct("games", "faded")).over(earlier.rowsBetween(-rules.horizon, -1))
     return _block_totals(seats, [side], rules).select(
@@ -98,7 +98,7 @@ def _carried_in(games: DataFrame, side: str, blocks: Blocks, rules: HistoryRules
 
 
 def _with_side_history(
-    games: DataFrame, side: str, blocks: Blocks, carried: DataFrame, rules: HistoryRules
+    blocked: DataFrame, keep: Sequence[str], side: str, rules: HistoryRules
 ) -> DataFrame:
     """Add one side's history with a single shuffle and constant work per game.
 
@@ -119,9 +119,7 @@ def _with_side_history(
     laps = or_zero("_this_lap") + or_zero("_last_lap") * rules.decay**rules.horizon
     faded = laps * rules.fade(step) + or_zero("_far_faded") * rules.fade(place)
     return (
-        blocks.assign(games)
-        .join(F.broadcast(carried), group, "left")
-        .withColumns(
+        blocked.withColumns(
             {"_place": F.count("*").over(earlier), "_points": F.sum(points(side)).over(earlier)}
         )
         .withColumn("_lap", place - step)
@@ -131,7 +129,7 @@ def _with_side_history(
             F.last(lap_total, ignorenulls=True).over(earlier_rows(group, "_lap", "game_id")),
         )
         .select(
-            *games.columns,
+            *keep,
             games_prior.alias(f"{side}_games_prior"),
             points_prior.alias(f"{side}_points_prior"),
             rules.winrate(games_prior, points_prior).alias(f"{side}_smoothed_winrate"),
@@ -153,8 +151,9 @@ def with_history(
     drawing = [partial(Blocks, games, [side], "game_id", row_count) for side in COLORS]
     enriched = games
     for side, blocks in zip(COLORS, concurrently(games.sparkSession, *drawing)):
-        carried = _carried_in(games, side, blocks, rules)
-        enriched = _with_side_history(enriched, side, blocks, carried, rules)
+        summarise = partial(_carried_in, side=side, rules=rules)
+        blocked = blocks.carry(enriched, games, summarise, ["_far_games", "_far_points", "_far_faded"])
+        enriched = _with_side_history(blocked, enriched.columns, side, rules)
     return enriched
 
 

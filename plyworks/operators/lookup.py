@@ -17,6 +17,8 @@ BROADCAST_BYTES = 64 << 20
 
 # Keys are counted in this many hash slots, so counting them shuffles a bounded number of rows.
 _SLOTS = 1 << 16
+# Salted keys land on tasks at random, so each must be well under a task's share to even out.
+_SALTS_PER_TASK = 16
 
 
 def fits_broadcast(table: Materialized) -> bool:
@@ -29,7 +31,7 @@ def fits_broadcast(table: Materialized) -> bool:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle-join `rows` to `table`, dealing each hot key out over as many tasks as it would fill.
+    """Shuffle-join `rows` to `table`, dealing out each key that would more than fill a task.
 
     `table` rows are copied once per salt, and only if their key is hot.
     """
@@ -37,7 +39,11 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     loads = dict(rows.groupBy(slot).count().collect())
     fair_share = sum(loads.values()) / shuffle_partitions(spark)
-    hot = {at: math.ceil(load / fair_share) for at, load in loads.items() if load > fair_share}
+    hot = {
+        at: math.ceil(_SALTS_PER_TASK * load / fair_share)
+        for at, load in loads.items()
+        if load > fair_share
+    }
     if not hot:
         return rows.join(table.hint("merge"), list(keys), how)
 

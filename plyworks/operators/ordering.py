@@ -5,7 +5,7 @@ large share of the table. The operators here cut long groups into consecutive bl
 blocks in parallel, and pass only block totals from one block to the next.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,11 +17,13 @@ BLOCK = "_block"
 
 # There are never more cuts than this, which bounds every table that has one row per block.
 MAX_CUTS = 50_000
-_ROWS_PER_BLOCK = 1_000_000
+LEAST_BLOCK_ROWS_SETTING = "spark.plyworks.leastBlockRows"
+LEAST_BLOCK_ROWS = 2048
+_MOST_BLOCK_ROWS = 1_000_000
 _BLOCKS_PER_TASK = 4
 _DRAWS_PER_CUT = 8
 _SELECTION_BINS = 4096
-_HALO_BLOCK_BITS = 12
+_LOOKBACK_BITS = 12
 
 
 def earlier_rows(keys: Sequence[str], *order: str) -> WindowSpec:
@@ -30,9 +32,9 @@ def earlier_rows(keys: Sequence[str], *order: str) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cuts_up_to(cuts: Column, value: Column) -> Column:
+def _cuts_up_to(cuts: Column, value: Column, most_cuts: int) -> Column:
     """How many of the sorted cuts are at most the value, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])
+    steps = F.lit([1 << bit for bit in reversed(range(most_cuts.bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
         further = passed + step
@@ -45,7 +47,8 @@ class Blocks:
     """Cuts that split each long group into runs of about equal length along an order column.
 
     As in `repartitionByRange`, the cuts are drawn from a bounded sample. They decide only which
-    task gets a row, never what a result is.
+    task gets a row, never what a result is. A group is cut if it would about fill a task by
+    itself; the setting `LEAST_BLOCK_ROWS_SETTING` keeps small tables from being cut needlessly.
     """
 
     def __init__(
@@ -53,33 +56,59 @@ class Blocks:
     ):
         spark = rows.sparkSession
         self._keys, self._order = list(keys), order
+        self._most_cuts = 0
         row_count = rows.count() if row_count is None else row_count
-        wanted = max(_BLOCKS_PER_TASK * shuffle_partitions(spark), row_count // _ROWS_PER_BLOCK)
-        fraction = min(1.0, _DRAWS_PER_CUT * min(wanted, MAX_CUTS // 2) / max(row_count, 1))
+        block_rows = max(
+            min(row_count / (_BLOCKS_PER_TASK * shuffle_partitions(spark)), _MOST_BLOCK_ROWS),
+            2 * row_count / MAX_CUTS,
+            int(spark.conf.get(LEAST_BLOCK_ROWS_SETTING, str(LEAST_BLOCK_ROWS))),
+        )
+        if row_count <= block_rows:
+            return
+
+        fraction = min(1.0, _DRAWS_PER_CUT / block_rows)
         draws = rows.select(*keys, order).sample(fraction, seed=0).limit(_DRAWS_PER_CUT * MAX_CUTS)
         evenly_spaced = F.filter(
             F.sort_array(F.collect_set(order)), lambda _, place: (place + 1) % _DRAWS_PER_CUT == 0
         )
         cuts = draws.groupBy(*keys).agg(evenly_spaced.alias("_cuts"))
         if keys:
-            self._by_group = spark.createDataFrame(cuts.where(F.size("_cuts") > 0).toArrow())
+            drawn = cuts.where(F.size("_cuts") + 1 >= _BLOCKS_PER_TASK).toArrow()
+            self._most_cuts = max(map(len, drawn["_cuts"]), default=0)
+            self._by_group = spark.createDataFrame(drawn)
         else:
-            as_json = cuts.select(F.to_json("_cuts")).first()[0]
+            as_json, self._most_cuts = cuts.select(F.to_json("_cuts"), F.size("_cuts")).first()
             self._overall = F.from_json(F.lit(as_json), cuts.schema["_cuts"].dataType)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `BLOCK`, counting from 0 within a group. It is null in a group that is not cut."""
         position = F.col(self._order)
+        if not self._most_cuts:
+            return rows.withColumn(BLOCK, F.lit(None).cast("int"))
         if not self._keys:
-            return rows.withColumn(BLOCK, _cuts_up_to(self._overall, position))
+            return rows.withColumn(BLOCK, _cuts_up_to(self._overall, position, self._most_cuts))
         cuts = F.col("_cuts")
-        block = F.when(cuts.isNotNull(), _cuts_up_to(cuts, position))
+        block = F.when(cuts.isNotNull(), _cuts_up_to(cuts, position, self._most_cuts))
         joined = rows.join(F.broadcast(self._by_group), self._keys, "left")
         return joined.select(*rows.columns, block.alias(BLOCK))
 
-    def cut_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of only those groups that are cut, with their `BLOCK`."""
-        return self.assign(rows).where(F.col(BLOCK).isNotNull())
+    def carry(
+        self,
+        rows: DataFrame,
+        source: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        columns: Sequence[str],
+    ) -> DataFrame:
+        """`assign`, and give each row the `columns` that `summarise` works out for its block.
+
+        `summarise` receives those rows of `source` whose group is cut, with their `BLOCK`, and
+        returns one row per group and block. The columns are null in a group that is not cut.
+        """
+        if not self._most_cuts:
+            return self.assign(rows).withColumns(dict.fromkeys(columns, F.lit(None)))
+        group = [*self._keys, BLOCK]
+        by_block = summarise(self.assign(source).where(F.col(BLOCK).isNotNull()))
+        return self.assign(rows).join(F.broadcast(by_block), group, "left")
 
 
 def with_running(
@@ -98,30 +127,24 @@ def with_running(
     sums, maxima = sums or {}, maxima or {}
     values = {**sums, **maxima}
     combine = {name: F.sum if name in sums else F.max for name in values}
-    blocks = Blocks(rows, keys, order, row_count)
 
-    totals = (
-        blocks.cut_groups(rows)
-        .groupBy(*keys, BLOCK)
-        .agg(*[combine[name](value).alias(name) for name, value in values.items()])
-    )
-    earlier_blocks = earlier_rows(keys, BLOCK)
-    carried = totals.select(
-        *keys,
-        BLOCK,
-        *[combine[name](name).over(earlier_blocks).alias(f"_carried_{name}") for name in values],
-    )
+    def of_earlier_blocks(blocked: DataFrame) -> DataFrame:
+        totals = [combine[name](value).alias(name) for name, value in values.items()]
+        earlier = earlier_rows(keys, BLOCK)
+        carried = [combine[name](name).over(earlier).alias(f"_far_{name}") for name in values]
+        return blocked.groupBy(*keys, BLOCK).agg(*totals).select(*keys, BLOCK, *carried)
 
     in_block = earlier_rows([*keys, BLOCK], order)
     running = []
     for name, value in values.items():
-        near, far = combine[name](value).over(in_block), F.col(f"_carried_{name}")
+        near, far = combine[name](value).over(in_block), F.col(f"_far_{name}")
         if name in sums:
             running.append((F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))).alias(name))
         else:
             running.append(F.greatest(near, far).alias(name))
-    joined = blocks.assign(rows).join(F.broadcast(carried), [*keys, BLOCK], "left")
-    return joined.select(*rows.columns, *running)
+    blocks = Blocks(rows, keys, order, row_count)
+    blocked = blocks.carry(rows, rows, of_earlier_blocks, [f"_far_{name}" for name in values])
+    return blocked.select(*rows.columns, *running)
 
 
 def with_position(
@@ -131,34 +154,26 @@ def with_position(
     return with_running(rows, keys, order, sums={name: F.lit(1)}, row_count=row_count)
 
 
-def with_predecessors(
-    rows: DataFrame, key: str, position: str, value: str, distances: Mapping[str, int]
+def with_lookback(
+    rows: DataFrame,
+    key: str,
+    position: str,
+    reach: int,
+    name: str,
+    compute: Callable[[WindowSpec], Column],
 ) -> DataFrame:
-    """Add the value that lies exactly some distance back in an integer position, or null.
+    """Add a window expression that looks back at most `reach` in a unique integer position.
 
     Groups are cut into fixed ranges of positions. The last few rows of each range are also sent
-    to the next one, so a single shuffle is enough and no task gets more than a range per group.
+    to the next one, so a single shuffle is enough and no window is longer than a range.
     """
-    reach = max(distances.values())
-    place = F.col(position)
-    home = F.shiftright(place, _HALO_BLOCK_BITS)
-    near_end = F.pmod(place, F.lit(1 << _HALO_BLOCK_BITS)) >= (1 << _HALO_BLOCK_BITS) - reach
+    place, width = F.col(position), 1 << _LOOKBACK_BITS
+    home = F.shiftright(place, _LOOKBACK_BITS)
+    near_end = F.pmod(place, F.lit(width)) >= width - reach
     blocks = F.when(near_end, F.array(home, home + 1)).otherwise(F.array(home))
-    in_block = Window.partitionBy(key, BLOCK).orderBy(position)
-
-    def value_at(distance: int) -> Column:
-        candidates = [
-            F.when(
-                F.lag(position, back).over(in_block) == place - distance,
-                F.lag(value, back).over(in_block),
-            )
-            for back in range(1, distance + 1)
-        ]
-        return F.coalesce(*candidates)
-
     return (
         rows.withColumn(BLOCK, F.explode(blocks))
-        .withColumns({name: value_at(distance) for name, distance in distances.items()})
+        .withColumn(name, compute(Window.partitionBy(key, BLOCK).orderBy(position)))
         .where(F.col(BLOCK) == home)
         .drop(BLOCK)
     )

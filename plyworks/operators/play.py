@@ -4,13 +4,13 @@ These operators read the moves table, the largest of all, where one game_id can
 share of the rows. None of them gathers all the moves of a game in one place.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plyworks.functions.clocks import clock_seconds
 from plyworks.functions.outcomes import is_finished, result_counts
 from plyworks.operators.lookup import Lookup
-from plyworks.operators.ordering import with_predecessors
+from plyworks.operators.ordering import with_lookback
 from plyworks.operators.star import game_features, with_pregame_columns
 from plyworks.sources.scratch import materialize
 
@@ -109,6 +109,16 @@ def _clocked(moves: DataFrame) -> DataFrame:
     return moves.where(F.col("clock").isNotNull()).select("game_id", "ply", "move_number", seconds)
 
 
+def _own_previous_clock(in_game: WindowSpec) -> Column:
+    """The seconds two plies ago: two rows back, or one if the opponent's move has no clock."""
+    wanted = F.col("ply") - 2
+    candidates = [
+        F.when(F.lag("ply", back).over(in_game) == wanted, F.lag("seconds", back).over(in_game))
+        for back in (2, 1)
+    ]
+    return F.coalesce(*candidates)
+
+
 def think_times(games: DataFrame, moves: DataFrame) -> DataFrame:
     """How long players think at each move number, by speed class, going by their own clocks."""
     controls = with_pregame_columns(games).select("game_id", "game_category", "increment")
@@ -116,7 +126,7 @@ def think_times(games: DataFrame, moves: DataFrame) -> DataFrame:
     spent = F.col("before") - F.col("seconds") + F.coalesce("increment", F.lit(0))
     plausible = F.when(spent >= _NEGATIVE_SECONDS, spent)
     return (
-        with_predecessors(staged, "game_id", "ply", "seconds", {"before": 2})
+        with_lookback(staged, "game_id", "ply", 2, "before", _own_previous_clock)
         .where(spent.isNotNull())
         .groupBy("game_category", "move_number")
         .agg(
@@ -155,6 +165,12 @@ def time_trouble(games: DataFrame, moves: DataFrame) -> DataFrame:
 
 def move_sequences(moves: DataFrame, length: int = 3) -> DataFrame:
     """One `move_sequence` for every run of `length` consecutive plies in a game."""
-    earlier = {f"back_{distance}": distance for distance in range(length - 1, 0, -1)}
-    runs = with_predecessors(moves.select("game_id", "ply", "san"), "game_id", "ply", "san", earlier)
-    return runs.dropna().select(F.concat_ws(" ", *earlier, "san").alias("move_sequence"))
+    reach = length - 1
+
+    def ending_here(in_game: WindowSpec) -> Column:
+        is_unbroken = F.lag("ply", reach).over(in_game) == F.col("ply") - reach
+        earlier = [F.lag("san", back).over(in_game) for back in range(reach, 0, -1)]
+        return F.when(is_unbroken, F.concat_ws(" ", *earlier, "san"))
+
+    runs = with_lookback(moves, "game_id", "ply", reach, "move_sequence", ending_here)
+    return runs.select("move_sequence").dropna()

@@ -3,11 +3,14 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every player
 is replaced by the neighbour, or self, with the lowest hash. That never splits or joins a pool,
 never adds a link and removes a constant share of the linked players, so even a long chain takes
-logarithmically many passes over an ever smaller table.
+logarithmically many passes over an ever smaller table. When few links are left, more passes would
+be all overhead, and one task resolves the rest.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from plyworks.sources.scratch import materialize, workspace
 # Names that stand for nobody in particular, and so link nobody.
 ANONYMOUS = ("Unknown", "")
 
+FEW_LINKS = 50_000
+
 
 def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each unordered pair of two different names once, as (a, b)."""
@@ -36,7 +41,23 @@ def _stand_ins(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _component_labels(links: DataFrame, folder: str) -> DataFrame:
+def _label_few(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the last few links."""
+    parents = {}
+
+    def root(name: str) -> str:
+        while (parent := parents.setdefault(name, name)) != name:
+            parents[name], name = parents[parent], parent
+        return name
+
+    for batch in links:
+        for one, other in zip(*batch.to_pydict().values()):
+            parents[root(one)] = root(other)
+    if parents:
+        yield pa.record_batch({"name": list(parents), "label": list(map(root, parents))})
+
+
+def _component_labels(links: DataFrame, folder: str, few_links: int) -> DataFrame:
     """For each linked name, a `label` that exactly the names of its component share."""
     remaining = materialize(links, folder)
     passes = []
@@ -46,10 +67,10 @@ def _component_labels(links: DataFrame, folder: str) -> DataFrame:
         for end in "ab":
             contracted = stand_ins.attach(contracted, {"name": end, "stand_in": f"new_{end}"})
         remaining = materialize(_links(contracted, "new_a", "new_b"), folder)
-        if remaining.row_count == 0:
+        if remaining.row_count <= few_links:
             break
 
-    labels = passes.pop().rows.withColumnRenamed("stand_in", "label")
+    labels = remaining.rows.coalesce(1).mapInArrow(_label_few, "name string, label string")
     for earlier in reversed(passes):
         later = Lookup(labels, ["name"], folder)
         followed = later.attach(earlier.rows, {"name": "stand_in", "label": "label"})
@@ -57,12 +78,12 @@ def _component_labels(links: DataFrame, folder: str) -> DataFrame:
     return labels
 
 
-def find_pools(games: DataFrame) -> DataFrame:
+def find_pools(games: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """Every player with their `pool`, which is named after its least member, and its size."""
     players = all_players(games).where(~F.col("username").isin(*ANONYMOUS))
     named = games.where(~F.col("white").isin(*ANONYMOUS) & ~F.col("black").isin(*ANONYMOUS))
     with workspace(games.sparkSession) as folder:
-        labels = _component_labels(_links(named, "white", "black"), folder)
+        labels = _component_labels(_links(named, "white", "black"), folder, few_links)
         members = materialize(
             players.join(labels.withColumnRenamed("name", "username"), "username", "left").select(
                 "username", F.coalesce("label", "username").alias("label")

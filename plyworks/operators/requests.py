@@ -30,25 +30,27 @@ def _fields(table: DataFrame) -> dict[str, Column]:
 def request_matrix(table: DataFrame) -> DataFrame:
     """The `REQUEST` struct, all model features and the `applied_category` of every request."""
     field = _fields(table)
-    cleaned = {
-        "white_elo": requests.sanitize_rating(field["white_elo"]),
-        "black_elo": requests.sanitize_rating(field["black_elo"]),
-        "base_time": requests.sanitize_time(field["base_time"]),
-        "increment": requests.sanitize_time(field["increment"]),
-        "game_category": requests.sanitize_category(field["game_category"]),
-    }
+    # Text is read in one projection and checked in the next, so that each is parsed only once.
+    read = {"game_category": requests.sanitize_category(field["game_category"])}
+    checked = {"elo_diff": features.elo_diff(F.col("white_elo"), F.col("black_elo"))}
+    for time in ("base_time", "increment"):
+        read[time] = requests.read_number(field[time])
+        checked[time] = requests.sanitize_time(F.col(time))
     for side in COLORS:
-        names = (f"{side}_smoothed_winrate", f"{side}_recent_form", f"{side}_is_first_game")
-        values = requests.sanitize_history(field[f"{side[0]}_history"], field[f"{side[0]}_form"])
-        cleaned.update(zip(names, values))
+        history, form = field[f"{side[0]}_history"], field[f"{side[0]}_form"]
+        rates = (f"{side}_smoothed_winrate", f"{side}_recent_form")
+        read[f"{side}_elo"] = requests.sanitize_rating(field[f"{side}_elo"])
+        read[f"{side}_is_first_game"] = features.flag(requests.is_absent(history))
+        read.update(zip(rates, map(requests.read_rate, (history, form))))
+        checked.update(zip(rates, requests.sanitize_rates(*map(F.col, rates))))
 
     computed = features.derived_features()
     computed |= features.indicators("game_category", features.CATEGORY_LEVELS)
     return (
         table.select(
-            F.struct("*").alias(REQUEST), *[value.alias(name) for name, value in cleaned.items()]
+            F.struct("*").alias(REQUEST), *[value.alias(name) for name, value in read.items()]
         )
-        .withColumn("elo_diff", features.elo_diff(F.col("white_elo"), F.col("black_elo")))
+        .withColumns(checked)
         .withColumns(computed)
         .selectExpr(
             REQUEST,

@@ -64,20 +64,22 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     # A frequent-items sketch that tracks k values is off by less than 3.5 / k of the total.
     tracked = math.ceil(3.5 / (min_share / 4))
     most_reported = math.ceil(2 / min_share)
-    merge_group = F.spark_partition_id() % _MERGE_GROUPS
+    # Spark cannot combine no sketches at all, so a null, which is not counted, makes sure of one.
+    one_null = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None))
     return (
-        rows.withColumn("merge_group", merge_group)
+        rows.select(column)
+        .union(one_null)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"),
-            F.count("*").alias("total"),
+            F.count(column).alias("total"),
         )
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),
         )
-        .where(F.col("total") > 0)
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")))
-        .where(F.col("count") >= 0.75 * min_share * F.col("total"))
+        .where(F.isnotnull("item") & (F.col("count") >= 0.75 * min_share * F.col("total")))
         .select(F.col("item").alias(column), F.col("count").alias("occurrences"), "total")
     )

@@ -12,7 +12,7 @@ from plyworks.operators.constraints import repeated_key_rows
 from plyworks.operators.lookup import Lookup
 from plyworks.plans.reports import show
 from plyworks.sources import files
-from plyworks.sources.exports import read_export, require_export
+from plyworks.sources.exports import read_export, require_export, stored_name
 from plyworks.sources.staged import StagedStore
 
 
@@ -56,7 +56,7 @@ def audit_export(spark: SparkSession, export_dir: str) -> DataFrame:
     categories = audit.value_counts(star.fact_game, "game_category")
     sections = [categories.select(F.lit("game_category").alias("section"), "item", "n")]
     for table, rows in star.tables().items():
-        stored_as = F.lit(files.name_of(paths[table]).removesuffix(".parquet")).alias("item")
+        stored_as = F.lit(stored_name(paths[table])).alias("item")
         sizes = repeated_key_rows(rows).toDF("rows", "duplicate_keys")
         sections.append(sizes.unpivot(stored_as, sizes.columns, "section", "n"))
     return reduce(DataFrame.unionByName, sections)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plyworks import schemas
 from plyworks.operators import star
 from plyworks.operators.lookup import Lookup
-from plyworks.sources.exports import OLDER_NAMES, find_export, read_export
+from plyworks.sources.exports import find_export, read_export, read_exported
 from plyworks.sources.scratch import materialize, workspace
 from plyworks.sources.staged import StagedStore
 from plyworks.sources.tables import TableFolder, read_parquet
@@ -21,12 +21,8 @@ def merge_players(spark: SparkSession, export_dir: str, staged_dir: str, out_dir
 
     Returns every member with the `action` taken, 'kept' or 'inserted'.
     """
-    existing = find_export(spark, export_dir)["dim_player"]
-    if existing is None:
-        raise FileNotFoundError(f"no dim_player or {OLDER_NAMES['dim_player']} in {export_dir}")
-    merged = star.merge_players(
-        read_parquet(spark, [existing], schemas.DIM_PLAYER), StagedStore(spark, staged_dir).games()
-    )
+    existing = read_exported(spark, export_dir, "dim_player")
+    merged = star.merge_players(existing, StagedStore(spark, staged_dir).games())
     # Whatever else the output folder publishes goes into the new version as it is.
     tables = {
         table: read_parquet(spark, [path], schemas.BY_TABLE[table])

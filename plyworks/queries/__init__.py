@@ -6,3 +6,21 @@ tables is only ever read. To keep a job's output, call the job in `plyworks.plan
 A `*_SQL` constant states the result of the query beside it independently, in DuckDB's SQL, for
 the tests to compare with. These statements aim to be obviously right, not to scale.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

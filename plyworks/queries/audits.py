@@ -8,9 +8,14 @@ from plyworks.operators import audit, constraints, play
 from plyworks.operators.parsing import renumber_by_ply
 from plyworks.plans.audits import audit_export, audit_staged
 from plyworks.sources import files
-from plyworks.sources.exports import OLDER_NAMES, read_export
+from plyworks.sources.exports import (
+    find_export,
+    read_export,
+    read_exported,
+    require_export,
+    stored_name,
+)
 from plyworks.sources.staged import StagedStore, read_games, read_moves
-from plyworks.sources.tables import TableFolder, read_table
 
 STAGED_SUMMARY_SQL = """
 SELECT (SELECT count(*) FROM games) AS game_rows, count(*) AS move_rows,
@@ -55,13 +60,11 @@ def audit_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored types, rows, nulls and files of the staged tables and the exported facts."""
+    """The stored types, rows, nulls and files of the staged tables and any exported facts."""
     store = StagedStore(spark, data_dir)
-    paths = {
-        "games": store.require("games"),
-        "moves": store.require("moves"),
-        "star_games": [TableFolder(spark, data_dir).require("star_games")],
-    }
+    paths = {table: store.require(table) for table in ("games", "moves")}
+    if facts := find_export(spark, data_dir)["fact_game"]:
+        paths[stored_name(facts)] = [facts]
     profiles = [
         audit.profile(spark.read.parquet(*map(files.literal, paths[table])), table) for table in paths
     ]
@@ -144,8 +147,9 @@ FROM ({_KEY_SIZES_SQL}) GROUP BY item, key
 
 def star_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of an export break each key, null, length and range rule of the warehouse."""
-    tables = {name: read_table(spark, data_dir, name) for name in OLDER_NAMES.values()}
-    return constraints.constraint_report(tables)
+    names = map(stored_name, require_export(spark, data_dir).values())
+    tables = read_export(spark, data_dir).tables().values()
+    return constraints.constraint_report(dict(zip(names, tables)))
 
 
 ORPHAN_KEYS_SQL = """
@@ -173,7 +177,7 @@ FROM star_openings o WINDOW same_key AS (PARTITION BY opening_id) QUALIFY key_ro
 
 def duplicate_opening_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every opening row whose key repeats, and how many games hang on that key."""
-    openings, facts = (read_table(spark, data_dir, t) for t in ("star_openings", "star_games"))
+    openings, facts = (read_exported(spark, data_dir, t) for t in ("dim_opening", "fact_game"))
     return audit.duplicate_members(openings, facts, "opening_id")
 
 
@@ -195,4 +199,4 @@ GROUP BY ALL
 
 def elo_diff_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating gaps of the exported facts in 50 equal bins."""
-    return audit.histogram(read_table(spark, data_dir, "star_games"), "elo_diff")
+    return audit.histogram(read_exported(spark, data_dir, "fact_game"), "elo_diff")

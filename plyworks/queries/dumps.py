@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plyworks import schemas
 from plyworks.operators import parsing
 from plyworks.operators.audit import late_games
-from plyworks.operators.framing import FramedDumps, number_records
+from plyworks.operators.framing import FramedDumps
 from plyworks.operators.star import move_counts
 from plyworks.plans.ingest import stage_lines
 from plyworks.sources.scratch import new_folder
@@ -59,9 +59,7 @@ def _framed(spark: SparkSession, data_dir: str) -> FramedDumps:
 
 def frame_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every dump, closed or cut off, with its lines and its movetext."""
-    details = ["first_line_no", "last_line_no", "tag_lines", "movetext", "closed"]
-    records = _framed(spark, data_dir).records.select("dump_name", *details)
-    return number_records(records).select("dump_name", "record_no", *details)
+    return _framed(spark, data_dir).records.drop("header", "game_id")
 
 
 GAME_TAGS_SQL = f"""
@@ -77,12 +75,11 @@ FROM tags WHERE gap > 0 GROUP BY ALL
 
 def parse_game_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header tag of every record, including those that staging has no column for."""
-    records = _framed(spark, data_dir).records.select("dump_name", "first_line_no", "tags")
-    return parsing.extract_tags(number_records(records), "dump_name", "record_no")
+    return parsing.extract_tags(_framed(spark, data_dir).records, "dump_name", "record_no")
 
 
 REJECTED_RECORDS_SQL = f"""
-SELECT dump_name, first_line_no, last_line_no, movetext,
+SELECT dump_name, record_no, first_line_no, last_line_no, movetext,
        if(movetext = '', 'no_movetext', 'no_result_marker') AS reason
 FROM ({GAME_RECORDS_SQL}) WHERE NOT closed
 """
@@ -90,7 +87,7 @@ FROM ({GAME_RECORDS_SQL}) WHERE NOT closed
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that staging would reject, with where they lie and what they lack."""
-    return parsing.extract_rejects(_framed(spark, data_dir).records).drop("tags")
+    return parsing.extract_rejects(_framed(spark, data_dir).records).drop("header")
 
 
 CLOSED_RECORDS_SQL = f"""

@@ -8,8 +8,8 @@ from plyworks.operators.pools import find_pools
 from plyworks.queries.audits import CLOCK_SECONDS_SQL
 from plyworks.queries.datasets import CLEAN_GAMES_SQL
 from plyworks.queries.star import GAME_FEATURES_SQL, PREGAME_SQL
+from plyworks.sources.exports import read_exported
 from plyworks.sources.staged import read_games, read_moves
-from plyworks.sources.tables import read_table
 
 FREQUENT_SHARE = 0.0002
 
@@ -32,7 +32,7 @@ GROUP BY opening
 
 def opening_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each opening is played, how it scores for White and how long its games last."""
-    facts, openings = (read_table(spark, data_dir, t) for t in ("star_games", "star_openings"))
+    facts, openings = (read_exported(spark, data_dir, t) for t in ("fact_game", "dim_opening"))
     return results.results_by_opening(facts, openings)
 
 
@@ -53,7 +53,7 @@ FROM seats WHERE player_id IS NOT NULL GROUP BY player_id
 
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's record over both colours, with their peak and latest rating."""
-    facts, players = (read_table(spark, data_dir, t) for t in ("star_games", "star_players"))
+    facts, players = (read_exported(spark, data_dir, t) for t in ("fact_game", "dim_player"))
     return results.results_by_player(facts, players)
 
 

@@ -8,6 +8,7 @@ from plyworks.operators.dataset import labelled_games, with_features
 from plyworks.operators.history import current_form
 from plyworks.operators.requests import (
     REQUEST,
+    hourly_quality,
     request_matrix,
     serving_differences,
     with_archived_form,
@@ -31,7 +32,7 @@ def _trimmed_sql(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE_CLASS}+|{SPACE_CLASS}+$', '', 'g')"
 
 
-def rating_sql(field: str) -> str:
+def _rating_sql(field: str) -> str:
     """SQL for the unclipped whole number in a rating field, or null."""
     digits = rf"regexp_replace(regexp_replace({field}, '\.[0-9]*', '', 'g'), '[^0-9-]', '', 'g')"
     return f"try_cast(regexp_extract({digits}, '^-?[0-9]+$') AS DOUBLE)"
@@ -48,7 +49,7 @@ def _side_sql(side: str) -> str:
     absent = [f"coalesce(lower({_trimmed_sql(field)}) = 'nan', true)" for field in fields]
     history, form = (f"if({gone}, 0.5, {_number_sql(f)})" for gone, f in zip(absent, fields))
     return f"""
-    least(greatest(coalesce({rating_sql(f"{side}_elo")}, 1500), 100), 3500) AS {side}_elo,
+    least(greatest(coalesce({_rating_sql(f"{side}_elo")}, 1500), 100), 3500) AS {side}_elo,
     if({history} + {form} IS NULL, 0.5, least(greatest({history}, 0), 1)) AS {side}_smoothed_winrate,
     if({history} + {form} IS NULL, 0.5, least(greatest({form}, 0), 1)) AS {side}_recent_form,
     {absent[0]} AS {side}_is_first_game
@@ -81,6 +82,27 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select(f"{REQUEST}.request_id", *ALL_FEATURES)
 
 
+HOURLY_QUALITY_SQL = f"""
+SELECT to_timestamp(3600 * floor(epoch(requested_at) / 3600)) AS hour_start, count(*) AS requests,
+       count(*) FILTER (w IS NULL OR b IS NULL) AS defaulted_rating,
+       count(*) FILTER (w NOT BETWEEN 100 AND 3500 OR b NOT BETWEEN 100 AND 3500) AS clipped_rating,
+       count(*) FILTER (white_is_first_game + black_is_first_game > 0) AS cold_start,
+       count(*) FILTER (game_category_bullet + game_category_classical + game_category_rapid
+                        + game_category_untimed = 0) AS fallback_category
+FROM (
+    SELECT DISTINCT request_id, requested_at, {_rating_sql("white_elo")} AS w,
+           {_rating_sql("black_elo")} AS b
+    FROM pairings WHERE requested_at IS NOT NULL
+) JOIN ({REQUEST_FEATURES_SQL}) USING (request_id)
+GROUP BY ALL
+"""
+
+
+def request_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the stored requests that needed defaults or clipping: the monitor's backfill."""
+    return hourly_quality(_distinct_requests(spark, data_dir).dropna(subset="requested_at"))
+
+
 SCORED_PAIRINGS_SQL = f"""
 WITH matrix AS ({REQUEST_FEATURES_SQL})
 SELECT pairings.*, round_even(100 * p_white, 2) AS white_win_prob,

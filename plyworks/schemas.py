@@ -42,9 +42,10 @@ MAINLINE_MOVES = _schema(
 )
 REJECTS = _schema(
     dump_name=_TEXT,
+    record_no=_LONG,
     first_line_no=_LONG,
     last_line_no=_LONG,
-    tags=ArrayType(_schema(name=_TEXT, value=_TEXT)),
+    header=_TEXT,
     movetext=_TEXT,
     reason=_TEXT,
 )

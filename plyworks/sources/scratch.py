@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from plyworks.session import is_local
 from plyworks.sources import files
 
+# Small row groups let many tasks share the reading of what a single task had to write.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A local session without one is given a temporary one."""
@@ -66,7 +69,8 @@ def materialize(rows: DataFrame, folder: str | None = None, **measures: Column)
     path = files.join(folder or new_folder(spark), uuid.uuid4().hex)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("row_count"), *named).write.parquet(path)
+    observed_rows = rows.observe(observation, F.count("*").alias("row_count"), *named)
+    observed_rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     observed = dict(observation.get)
     stored = spark.read.schema(rows.schema).parquet(path)
     return Materialized(stored, observed.pop("row_count"), observed, path)
