@@ -11,7 +11,7 @@ from plyworks.modeling.model import OutcomeModel
 from plyworks.modeling.search import TRIALS, propose
 from plyworks.operators.play import game_detail
 from plyworks.plans import audits, evaluation, maintenance, scoring, training
-from plyworks.plans.ingest import ingest_dumps
+from plyworks.plans.ingest import READINGS, ingest_dumps
 from plyworks.plans.load import load_star
 from plyworks.plans.refresh import refresh_warehouse
 from plyworks.plans.reports import show
@@ -44,7 +44,7 @@ _ARGUMENTS = {
     "--model": {"help": "save the refitted best model to this folder"},
     "--snapshots": {"help": "also archive a feature snapshot under this folder"},
     "--chunk-size": {"type": int, "help": "the most games per staged file"},
-    "--mainline": {"action": "store_true", "help": "drop variations and annotations"},
+    "--moves": {"choices": list(READINGS), "default": "verbatim", "help": "how to read movetext"},
     "--features": {"choices": list(FEATURE_SETS), "default": "full"},
     "--trials": {"type": int, "default": TRIALS},
     "--seed": {"type": int, "default": 42},
@@ -76,10 +76,10 @@ def _pace(args: argparse.Namespace) -> Pace:
     return Pace(args.files_per_batch, args.every)
 
 
-@_command("dumps", "staged", "--chunk-size", "--mainline")
+@_command("dumps", "staged", "--chunk-size", "--moves")
 def ingest(spark, args):
     """Stage the dumps that the store does not have yet."""
-    store = ingest_dumps(spark, args.dumps, args.staged, args.chunk_size, args.mainline)
+    store = ingest_dumps(spark, args.dumps, args.staged, args.chunk_size, args.moves)
     show("Staged dumps", store.read("dump_ledger").orderBy("last_game_id", ascending=False))
 
 

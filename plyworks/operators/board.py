@@ -1,0 +1,132 @@
+"""Playing one move on a board: the only step of strict extraction that is not a Spark expression.
+
+A board is 64 characters from a1 to h8, upper case for White and a dot for an empty square.
+"""
+
+import re
+from typing import NamedTuple
+
+SQUARES = [file + rank for rank in "12345678" for file in "abcdefgh"]
+
+_SAN = re.compile(r"([NBRQK]?)([a-h]?[1-8]?)[-x]?([a-h][1-8])(?:=?([NBRQnbrq]))?")
+# Per kind of castling, the files of the rook before and after, and of the king after.
+_CASTLING = {"O-O": (7, 5, 6), "O-O-O": (0, 3, 2)}
+
+
+class Position(NamedTuple):
+    board: str = "RNBQKBNR" + "P" * 8 + "." * 32 + "p" * 8 + "rnbqkbnr"
+    white_to_move: bool = True
+    unmoved: frozenset[int] = frozenset({0, 4, 7, 56, 60, 63})
+    en_passant: int | None = None
+
+    def own(self, kind: str) -> str:
+        return kind if self.white_to_move else kind.lower()
+
+
+def _rays(steps: list[tuple[int, int]], reach: int) -> list[list[list[int]]]:
+    """For each square, the squares in each direction, nearest first."""
+
+    def ray(square: int, right: int, up: int) -> list[int]:
+        places = ((square % 8 + n * right, square // 8 + n * up) for n in range(1, reach + 1))
+        return [8 * rank + file for file, rank in places if 0 <= file < 8 and 0 <= rank < 8]
+
+    return [[ray(square, *step) for step in steps] for square in range(64)]
+
+
+_STRAIGHT, _DIAGONAL = [(1, 0), (-1, 0), (0, 1), (0, -1)], [(1, -1), (-1, -1), (1, 1), (-1, 1)]
+_JUMPS = [(right * a, up * b) for right, up in _DIAGONAL for a, b in ((1, 2), (2, 1))]
+_ATTACKED_FROM = {"P": _rays(_DIAGONAL[:2], 1), "p": _rays(_DIAGONAL[2:], 1)}
+_ATTACKED_FROM |= dict.fromkeys("Nn", _rays(_JUMPS, 1))
+_ATTACKED_FROM |= dict.fromkeys("Bb", _rays(_DIAGONAL, 7))
+_ATTACKED_FROM |= dict.fromkeys("Rr", _rays(_STRAIGHT, 7))
+_ATTACKED_FROM |= dict.fromkeys("Qq", _rays(_STRAIGHT + _DIAGONAL, 7))
+_ATTACKED_FROM |= dict.fromkeys("Kk", _rays(_STRAIGHT + _DIAGONAL, 1))
+
+
+def _attackers(board: str, target: int, piece: str) -> list[int]:
+    found = []
+    for ray in _ATTACKED_FROM[piece][target]:
+        for square in ray:
+            if board[square] == piece:
+                found.append(square)
+            if board[square] != ".":
+                break
+    return found
+
+
+def _is_exposed(board: str, king: str, square: int) -> bool:
+    enemies = "pnbrqk" if king == "K" else "PNBRQK"
+    return any(_attackers(board, square, piece) for piece in enemies)
+
+
+def _placed(board: str, changes: dict[int, str]) -> str:
+    for square, piece in changes.items():
+        board = board[:square] + piece + board[square + 1 :]
+    return board
+
+
+def _moves_to(now: Position, kind: str, target: int, promotion: str = "") -> dict[str, Position]:
+    """Each square from which a piece of this kind can legally go to the target, and the result."""
+    board, piece, king = now.board, now.own(kind), now.own("K")
+    if board[target] in now.own("PNBRQK"):
+        return {}
+    origins, back = _attackers(board, target, piece), -8 if now.white_to_move else 8
+    if kind == "P" and board[target] == "." and target != now.en_passant:
+        may_leap = target // 8 == (3 if now.white_to_move else 4) and board[target + back] == "."
+        start = target + back * (2 if may_leap else 1)
+        origins = [start] if 0 <= start < 64 and board[start] == piece else []
+
+    moves = {}
+    for origin in origins:
+        passed = {target + back: "."} if kind == "P" and target == now.en_passant else {}
+        after = _placed(board, {origin: ".", target: now.own(promotion or kind), **passed})
+        if not _is_exposed(after, king, after.index(king)):
+            skipped = target + back if kind == "P" and abs(target - origin) == 16 else None
+            unmoved = now.unmoved - {origin, target}
+            moves[SQUARES[origin]] = Position(after, not now.white_to_move, unmoved, skipped)
+    return moves
+
+
+def _castled(now: Position, side: str) -> Position:
+    corner, king = 0 if now.white_to_move else 56, now.own("K")
+    home, rook, rook_to, king_to = (corner + file for file in (4, *_CASTLING[side]))
+    is_clear = not now.board[min(home, rook) + 1 : max(home, rook)].strip(".")
+    is_safe = not any(_is_exposed(now.board, king, square) for square in (home, rook_to, king_to))
+    if not ({home, rook} <= now.unmoved and is_clear and is_safe):
+        raise ValueError("illegal")
+    after = _placed(now.board, {home: ".", rook: ".", king_to: king, rook_to: now.own("R")})
+    return Position(after, not now.white_to_move, now.unmoved - {home})
+
+
+def _moved(now: Position, text: str) -> tuple[str, Position]:
+    if not (parts := _SAN.fullmatch(text)):
+        raise ValueError("unreadable")
+    letter, hint, square, promotion = *parts.groups()[:3], (parts[4] or "").upper()
+    target = SQUARES.index(square)
+    moves = _moves_to(now, letter or "P", target, promotion)
+    meant = [origin for origin in moves if (hint if letter else hint or square[0]) in origin]
+    if len(meant) != 1 or bool(promotion) != (not letter and square[1] in "18"):
+        raise ValueError("ambiguous" if len(meant) > 1 else "illegal")
+
+    (origin,) = meant
+    if letter:
+        hints = (h for h in ("", *origin, origin) if sum(h in other for other in moves) == 1)
+        lead = letter + next(hints) + ("" if now.board[target] == "." else "x")
+    else:
+        lead = "" if origin[0] == square[0] else origin[0] + "x"
+    return lead + square + (promotion and f"={promotion}"), moves[origin]
+
+
+def play(now: Position, written: str) -> tuple[str, Position]:
+    """A move in canonical notation, and the position after it.
+
+    Raises ValueError with 'unreadable', 'illegal' or 'ambiguous' if the move cannot be played.
+    """
+    text = written.rstrip("+#")
+    side = text.replace("0", "O")
+    san, after = (side, _castled(now, side)) if side in _CASTLING else _moved(now, text)
+    king = after.own("K")
+    if _is_exposed(after.board, king, after.board.index(king)):
+        escapes = (_moves_to(after, kind, square) for kind in "KQRBNP" for square in range(64))
+        san += "+" if any(escapes) else "#"
+    return san, after

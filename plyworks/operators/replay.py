@@ -1,0 +1,74 @@
+"""Strict extraction: a game's main line, for as long as it is legal chess."""
+
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plyworks.functions import movetext
+from plyworks.functions.clocks import clock_seconds
+from plyworks.functions.tags import tag_value
+from plyworks.operators import board
+from plyworks.operators.board import Position, play
+
+# Tasks receive this code with their work, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(board)
+
+# Games share their openings, so each task remembers this many of the moves it has played.
+_REMEMBERED_MOVES = 50_000
+
+
+def _replay(games: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each game's written moves: the legal ones in canonical form, and the first fault."""
+    remembered_play = lru_cache(_REMEMBERED_MOVES)(play)
+
+    def replay(written_moves: list[str]) -> tuple[list[str], str | None]:
+        position, canonical = Position(), []
+        try:
+            for written in written_moves:
+                san, position = remembered_play(position, written)
+                canonical.append(san)
+        except ValueError as fault:
+            return canonical, str(fault)
+        return canonical, None
+
+    verdict = pa.struct({"sans": pa.list_(pa.string()), "fault": pa.string()})
+    for batch in games:
+        yield pa.array(map(replay, batch.to_pylist()), verdict)
+
+
+def replay_games(games: DataFrame) -> DataFrame:
+    """One row per legal main-line move, and one with a `fault` for a game's first that is not.
+
+    `written` is the move as the dump has it and `san` its canonical form. Games are replayed where
+    they lie, from the standard starting position; one with a FEN tag has the fault 'custom_start'.
+    """
+    replay = F.arrow_udf(_replay, "sans array<string>, fault string")
+    place, move, sans = F.col("place"), F.col("move"), F.col("replayed.sans")
+    is_standard = tag_value(F.col("header"), "FEN").isNull()
+    playable = F.when(is_standard, F.transform("moves", movetext.mainline_san)).otherwise(F.array())
+    fault = F.when(is_standard, F.col("replayed.fault")).otherwise("custom_start")
+    ply = (place + 1).cast("long")
+    return (
+        games.withColumn("moves", movetext.mainline_moves(F.col("movetext")))
+        .withColumn("replayed", replay(playable))
+        .select(
+            "game_id",
+            "replayed",
+            fault.alias("fault"),
+            F.posexplode(F.slice("moves", 1, F.size(sans) + 1)).alias("place", "move"),
+        )
+        .select(
+            "game_id",
+            ply.alias("ply"),
+            movetext.ply_number(ply).alias("move_number"),
+            movetext.ply_color(ply).alias("color"),
+            F.get(sans, place).alias("san"),
+            clock_seconds(movetext.mainline_clock(move)).alias("clock_seconds"),
+            movetext.mainline_san(move).alias("written"),
+            F.when(place == F.size(sans), F.col("fault")).alias("fault"),
+        )
+    )

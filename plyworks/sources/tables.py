@@ -40,7 +40,7 @@ def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> D
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns, in the declared order and types."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.to(schema)
 
 
 @dataclass(frozen=True)
