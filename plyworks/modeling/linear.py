@@ -1,8 +1,8 @@
 """Unpenalised multinomial logistic regression, as a yardstick for the trees.
 
-A few corrupt ratings are millions of times the size of the rest, and several features are exact
-sums of others. After standardising, the real ratings are all but constant, and a first-order
-solver such as MLlib's stops well short of the best fit. Newton's method is indifferent to scale.
+A corrupt rating can be millions of times the size of the rest, and several features are exact sums
+of others. After standardising, the real ratings are then all but constant, and a first-order
+solver such as MLlib's stops short of the best fit. Newton's method is indifferent to scale.
 Each task reduces its rows to a small triangular factor of the Hessian (tall-skinny QR), which
 keeps twice the digits that summing the Hessian itself would.
 """

@@ -13,6 +13,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from plyworks import schemas
 from plyworks.functions.features import ALL_FEATURES, CATEGORY_LEVELS
@@ -112,7 +113,7 @@ class OutcomeModel(Model):
             raise ValueError(f"the model was fitted with other categories: {card.category_levels}")
         return cls.from_nodes(nodes, card.features, json.loads(card.parameters))
 
-    def nodes(self, spark: SparkSession) -> DataFrame:
+    def nodes(self) -> pa.Table:
         """The model as a table with one row per node."""
         trees = self.trees
         is_leaf = trees.feature == LEAF
@@ -124,8 +125,7 @@ class OutcomeModel(Model):
             "left_no": np.where(is_leaf, -1, trees.left - root),
             "right_no": np.where(is_leaf, -1, trees.right - root),
         }
-        table = pa.table({name: columns[name] for name in schemas.MODEL_TREES.names})
-        return spark.createDataFrame(table, schemas.MODEL_TREES)
+        return pa.table(columns, to_arrow_schema(schemas.MODEL_TREES))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the trees with their feature order, category levels and parameters."""
@@ -134,7 +134,8 @@ class OutcomeModel(Model):
             F.lit(list(CATEGORY_LEVELS)).alias("category_levels"),
             F.lit(json.dumps(self.parameters)).alias("parameters"),
         )
-        TableFolder(spark, path).publish(model_trees=self.nodes(spark), model_card=card)
+        nodes = spark.createDataFrame(self.nodes())
+        TableFolder(spark, path).publish(model_trees=nodes, model_card=card)
 
     def _broadcast(self, spark: SparkSession) -> Broadcast:
         return spark.sparkContext.broadcast(tuple(self.trees))

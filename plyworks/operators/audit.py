@@ -27,6 +27,10 @@ def schema_problems(found: StructType, declared: StructType) -> list[str]:
 def preview(rows: DataFrame, size: int, order: Sequence[str], transpose: bool = False) -> DataFrame:
     """The first rows in some order; transposed, one row per column and one column per row."""
     full_order = [*order, *(name for name in rows.columns if name not in order)]
+    # The leading column alone settles which rows stand a chance, and the scan skips the rest.
+    leading = F.col(order[0])
+    if lowest := rows.select(leading).orderBy(leading).head(size):
+        rows = rows.where(leading.isNull() | (leading <= lowest[-1][0]))
     first = rows.orderBy(full_order).limit(size)
     if not transpose:
         return first

@@ -41,20 +41,24 @@ def _stand_ins(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _label_few(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the last few links."""
-    parents = {}
+def _label_few(links: DataFrame) -> DataFrame:
+    """(name, label) for the last few links, by union-find in one task."""
 
-    def root(name: str) -> str:
-        while (parent := parents.setdefault(name, name)) != name:
-            parents[name], name = parents[parent], parent
-        return name
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
 
-    for batch in links:
-        for one, other in zip(*batch.to_pydict().values()):
-            parents[root(one)] = root(other)
-    if parents:
-        yield pa.record_batch({"name": list(parents), "label": list(map(root, parents))})
+        def root(name: str) -> str:
+            while (parent := parents.setdefault(name, name)) != name:
+                parents[name], name = parents[parent], parent
+            return name
+
+        for batch in batches:
+            for one, other in zip(*batch.to_pydict().values()):
+                parents[root(one)] = root(other)
+        if parents:
+            yield pa.record_batch({"name": list(parents), "label": list(map(root, parents))})
+
+    return links.coalesce(1).mapInArrow(label, "name string, label string")
 
 
 def _component_labels(links: DataFrame, folder: str, few_links: int) -> DataFrame:
@@ -70,7 +74,7 @@ def _component_labels(links: DataFrame, folder: str, few_links: int) -> DataFram
         if remaining.row_count <= few_links:
             break
 
-    labels = remaining.rows.coalesce(1).mapInArrow(_label_few, "name string, label string")
+    labels = _label_few(remaining.rows)
     for earlier in reversed(passes):
         later = Lookup(labels, ["name"], folder)
         followed = later.attach(earlier.rows, {"name": "stand_in", "label": "label"})

@@ -5,7 +5,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions import movetext
@@ -21,23 +21,28 @@ cloudpickle.register_pickle_by_value(board)
 _REMEMBERED_MOVES = 50_000
 
 
-def _replay(games: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For each game's written moves: the legal ones in canonical form, and the first fault."""
-    remembered_play = lru_cache(_REMEMBERED_MOVES)(play)
+def _replayed(written_moves: Column) -> Column:
+    """A game's legal moves in canonical form (`sans`), and the `fault` of the next one, if any."""
 
-    def replay(written_moves: list[str]) -> tuple[list[str], str | None]:
-        position, canonical = Position(), []
-        try:
-            for written in written_moves:
-                san, position = remembered_play(position, written)
-                canonical.append(san)
-        except ValueError as fault:
-            return canonical, str(fault)
-        return canonical, None
+    @F.arrow_udf("sans array<string>, fault string")
+    def replay(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered_play = lru_cache(_REMEMBERED_MOVES)(play)
 
-    verdict = pa.struct({"sans": pa.list_(pa.string()), "fault": pa.string()})
-    for batch in games:
-        yield pa.array(map(replay, batch.to_pylist()), verdict)
+        def verdict(game: list[str]) -> tuple[list[str], str | None]:
+            position, canonical = Position(), []
+            try:
+                for written in game:
+                    san, position = remembered_play(position, written)
+                    canonical.append(san)
+            except ValueError as fault:
+                return canonical, str(fault)
+            return canonical, None
+
+        verdict_type = pa.struct({"sans": pa.list_(pa.string()), "fault": pa.string()})
+        for batch in batches:
+            yield pa.array(map(verdict, batch.to_pylist()), verdict_type)
+
+    return replay(written_moves)
 
 
 def replay_games(games: DataFrame) -> DataFrame:
@@ -46,7 +51,6 @@ def replay_games(games: DataFrame) -> DataFrame:
     `written` is the move as the dump has it and `san` its canonical form. Games are replayed where
     they lie, from the standard starting position; one with a FEN tag has the fault 'custom_start'.
     """
-    replay = F.arrow_udf(_replay, "sans array<string>, fault string")
     place, move, sans = F.col("place"), F.col("move"), F.col("replayed.sans")
     is_standard = tag_value(F.col("header"), "FEN").isNull()
     playable = F.when(is_standard, F.transform("moves", movetext.mainline_san)).otherwise(F.array())
@@ -54,7 +58,7 @@ def replay_games(games: DataFrame) -> DataFrame:
     ply = (place + 1).cast("long")
     return (
         games.withColumn("moves", movetext.mainline_moves(F.col("movetext")))
-        .withColumn("replayed", replay(playable))
+        .withColumn("replayed", _replayed(playable))
         .select(
             "game_id",
             "replayed",

@@ -1,7 +1,7 @@
 """Upkeep of an existing star: merging new players and games in, and changing its key scheme.
 
-Each job publishes a whole new version, so a stop leaves the old tables or the new, never a mix.
-The output folder may be the export's own.
+Each job publishes the tables it changes as one version, so a stop leaves the old tables or the new,
+never a mix. The output folder may be the export's own; its other tables then stay as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from plyworks import schemas
 from plyworks.operators import star
 from plyworks.operators.lookup import Lookup
-from plyworks.sources.exports import find_export, read_export, read_exported
+from plyworks.sources.exports import read_export, read_exported
 from plyworks.sources.scratch import materialize, workspace
 from plyworks.sources.staged import StagedStore
-from plyworks.sources.tables import TableFolder, read_parquet
+from plyworks.sources.tables import TableFolder
 
 
 def merge_players(spark: SparkSession, export_dir: str, staged_dir: str, out_dir: str) -> DataFrame:
@@ -23,15 +23,8 @@ def merge_players(spark: SparkSession, export_dir: str, staged_dir: str, out_dir
     """
     existing = read_exported(spark, export_dir, "dim_player")
     merged = star.merge_players(existing, StagedStore(spark, staged_dir).games())
-    # Whatever else the output folder publishes goes into the new version as it is.
-    tables = {
-        table: read_parquet(spark, [path], schemas.BY_TABLE[table])
-        for table, path in find_export(spark, out_dir).items()
-        if path
-    }
     actions = materialize(merged).rows
-    tables["dim_player"] = actions.select(schemas.DIM_PLAYER.names)
-    TableFolder(spark, out_dir).publish(**tables)
+    TableFolder(spark, out_dir).publish(dim_player=actions.select(schemas.DIM_PLAYER.names))
     return actions
 
 

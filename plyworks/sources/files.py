@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_VISIBLE = "[^_.]*"
+
 
 def join(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -42,13 +44,21 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with something in it besides markers."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    return file_system.isFile(location) or exists(spark, join(literal(path), _VISIBLE))
+
+
 def data_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files that a path or pattern names; a folder stands for the visible files in it."""
     found = []
     for status in _matches(spark, pattern):
         path = status.getPath().toString()
         if status.isDirectory():
-            inside = _matches(spark, join(literal(path), "[^_.]*"))
+            inside = _matches(spark, join(literal(path), _VISIBLE))
             found += [entry.getPath().toString() for entry in inside if entry.isFile()]
         else:
             found.append(path)

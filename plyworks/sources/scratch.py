@@ -51,6 +51,7 @@ def workspace(spark: SparkSession) -> Iterator[str]:
     finally:
         file_system, location = files.locate(spark, folder)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 @dataclass(frozen=True)

@@ -20,13 +20,13 @@ class StagedStore:
     def __init__(self, spark: SparkSession, path: str, archive: str | None = None):
         self.spark = spark
         self.folder = TableFolder(spark, path)
-        self._archive = TableFolder(spark, archive or path)
+        self._archive = TableFolder(spark, archive or path).plain()
 
     def paths(self, table: str) -> list[str]:
         """Every path that holds rows of a table."""
         published = {version.table_path(table) for version in self.folder.versions()}
         written = files.glob(self.spark, files.join(files.literal(self.folder.path), "v*", table))
-        plain = self._archive.find_plain(table)
+        plain = self._archive.find(table)
         return ([plain] if plain else []) + [path for path in written if path in published]
 
     def require(self, table: str) -> list[str]:

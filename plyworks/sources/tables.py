@@ -7,9 +7,9 @@ and marks that version when all of them are complete::
     star/v000001/fact_game/...       (no marker: a stopped run, which readers ignore)
     star/v000001/_PUBLISHED
 
-Readers therefore see all of a run's tables or none of them, whenever the run stops. A folder has
-one writer at a time. Folders that hold plain tables, such as `games/` or `games.parquet`, are
-read as they are.
+Readers take each table from the newest marked version that has it, so they see all of a run's
+tables or none of them, whenever the run stops. A folder has one writer at a time. Plain tables in
+the folder itself, such as `games/` or `games.parquet`, count as older than every version.
 """
 
 import re
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,6 @@ def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> D
     return spark.read.schema(schema).parquet(*map(files.literal, paths))
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the declared columns, in the declared order and types."""
-    return rows.to(schema)
-
-
 @dataclass(frozen=True)
 class Version:
     """The tables of one run. The label lets a restarted job recognise its own work."""
@@ -64,6 +60,32 @@ class Version:
         concurrently(self.spark, *writes)
 
 
+@dataclass(frozen=True)
+class Tables:
+    """Tables to read. Each comes from the first of the folders that has files for it."""
+
+    spark: SparkSession
+    folders: list[str]
+
+    def find(self, *names: str) -> str | None:
+        """The path of the table that goes by any of these names, or None."""
+        for folder, name, suffix in product(self.folders, names, ("", ".parquet")):
+            path = files.join(folder, name + suffix)
+            if files.has_data(self.spark, path):
+                return path
+        return None
+
+    def require(self, *names: str) -> str:
+        """As `find`, but a table without files is an error."""
+        if path := self.find(*names):
+            return path
+        raise FileNotFoundError(f"no files for table {names[0]!r} in {self.folders[-1]}")
+
+    def read(self, table: str, *other_names: str) -> DataFrame:
+        """The rows of one of the tables in `schemas.BY_TABLE`."""
+        return read_parquet(self.spark, [self.require(table, *other_names)], schemas.BY_TABLE[table])
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """A folder of tables, published in versions or lying in it plainly."""
@@ -104,37 +126,15 @@ class TableFolder:
             version.write(**tables)
         return version
 
-    def find_plain(self, table: str) -> str | None:
-        """The path of a table that lies in the folder itself and has at least one file."""
-        for name in (table, f"{table}.parquet"):
-            path = files.join(self.path, name)
-            file_system, location = files.locate(self.spark, path)
-            visible = files.join(files.literal(path), "[^_.]*")
-            if file_system.isFile(location) or files.exists(self.spark, visible):
-                return path
-        return None
+    def plain(self) -> Tables:
+        """The tables that lie in the folder itself, outside any version."""
+        return Tables(self.spark, [self.path])
 
-    def current(self) -> "TableFolder":
-        """Where the current tables lie. It stays the same when a newer version is published."""
-        latest = self.latest()
-        return TableFolder(self.spark, latest.path) if latest else self
-
-    def find(self, table: str) -> str | None:
-        """The path of a table's current files, or None if it has none."""
-        return self.current().find_plain(table)
-
-    def require(self, table: str) -> str:
-        """The path of a table's current files; a table without files is an error."""
-        path = self.find(table)
-        if path is None:
-            raise FileNotFoundError(f"no files for table {table!r} in {self.path}")
-        return path
-
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The current rows of a table, with its declared schema."""
-        return read_parquet(self.spark, [self.require(table)], schema or schemas.BY_TABLE[table])
+    def current(self) -> Tables:
+        """The tables as they are now. The view stays the same when another version is published."""
+        return Tables(self.spark, [*(version.path for version in reversed(self.versions())), self.path])
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The current rows of one of the tables in `schemas.BY_TABLE`."""
-    return TableFolder(spark, folder).read(table)
+    return TableFolder(spark, folder).current().read(table)

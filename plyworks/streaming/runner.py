@@ -1,5 +1,7 @@
 """Reading a landing folder as a stream, and starting a query that can be stopped and resumed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +19,34 @@ _STATE_SETTINGS = {
 }
 
 
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just for starting a query, which keeps its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
     With an `interval`, such as "1 minute", it keeps watching. Without one it works off the files
-    that have arrived and stops, which suits a scheduler.
+    that have arrived and stops, which suits a scheduler. Spark fixes the number of
+    `state_partitions` when a stream first starts; it defaults to the session's shuffle partitions.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         if self.files_per_batch is None:
@@ -40,12 +60,9 @@ class Pace:
     def start(self, spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> StreamingQuery:
         """Start a query whose checkpoint lies with its output, so the two always agree."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", files.join(out_dir, "_checkpoint"))
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        checkpoint = files.join(out_dir, "_checkpoint")
+        settings = {n: spark.conf.get(n, None) or value for n, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _temporarily(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)

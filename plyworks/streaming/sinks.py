@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks.sources.scratch import materialize, workspace
-from plyworks.sources.tables import TableFolder, Version, conform, read_parquet
+from plyworks.sources.tables import TableFolder, Version, read_parquet
 
 _WHOLE = "whole"
 
@@ -76,7 +76,7 @@ class UpsertLog:
                 for table, rows in changes_of(arrived.rows).items():
                     schema, keys = self._tables[table]
                     beneath = self._layers(table) if compact else []
-                    written[f"{table}_changes"] = _latest_per_key([*beneath, conform(rows, schema)], keys)
+                    written[f"{table}_changes"] = _latest_per_key([*beneath, rows.to(schema)], keys)
                 label = f"batch-{batch_id}-{_WHOLE}" if compact else f"batch-{batch_id}"
                 self._folder.publish(label, **written)
 

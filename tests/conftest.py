@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,17 +12,18 @@ from tests import samples
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # Even the tests' short groups are cut into blocks, as long ones are in production.
-            LEAST_BLOCK_ROWS_SETTING: "8",
-        }
-    )
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Even the tests' short groups are cut into blocks, as long ones are in production.
+        LEAST_BLOCK_ROWS_SETTING: "8",
+    }
+    # Started elsewhere, so that Python tasks cannot import the package, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -109,7 +109,8 @@ def test_the_fit_does_not_depend_on_how_the_work_is_spread(spark, monkeypatch):
     alone = [BoostedTrees(FEATURES, params).fit(rows) for params in settings]
 
     # Many small blocks, a deep merge tree, and a saved state (with checkpoints) after every pass.
-    for name, value in {"_CELLS_PER_BLOCK": 40, "_FAN_IN": 2, "_REPLAY_BUDGET": 1}.items():
+    tuning = {"_CELLS_PER_BLOCK": 40, "_FAN_IN": 2, "_SAVE_COST": 0, "_SAVE_COST_PER_BLOCK": 0}
+    for name, value in tuning.items():
         monkeypatch.setattr(boosting, name, value)
     together = fit_together(rows.repartition(7), FEATURES, settings)
 

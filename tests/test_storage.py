@@ -8,6 +8,7 @@ import pytest
 from plyworks.operators.star import game_features
 from plyworks.plans.training import baselines_from_snapshot
 from plyworks.sources import files, scratch
+from plyworks.sources.exports import read_export
 from plyworks.sources.snapshots import latest_snapshot, write_snapshot
 from plyworks.sources.tables import TableFolder
 from tests import samples
@@ -24,18 +25,26 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
     folder = TableFolder(spark, str(tmp_path / "star [1]"))
     old, lost, new = (samples.frame(spark, "dim_player", [(1, name)]) for name in "abc")
     with pytest.raises(FileNotFoundError):
-        folder.read("dim_player")
+        folder.current().read("dim_player")
 
     first = folder.publish(dim_player=old)
     with stopped_before_publishing("star [1]"):
         folder.publish(dim_player=lost)
-    assert rows_of(folder.read("dim_player")) == [(1, "a")]
+    assert rows_of(folder.current().read("dim_player")) == [(1, "a")]
 
     folder.publish(dim_player=new)
-    assert rows_of(folder.read("dim_player")) == [(1, "c")]
+    assert rows_of(folder.current().read("dim_player")) == [(1, "c")]
     assert rows_of(first.read("dim_player")) == [(1, "a")]
 
 
+def test_a_version_replaces_only_the_tables_that_it_has(spark, tmp_path):
+    path = samples.write_tables(tmp_path, star_players=[(1, "old")], star_openings=[(2, "A00", "x")])
+    folder = TableFolder(spark, path)
+    folder.publish(fact_game=samples.frame(spark, "fact_game", [(3, *[None] * 9)]))
+    folder.publish(dim_player=samples.frame(spark, "dim_player", []))
+    assert [table.count() for table in read_export(spark, path).tables().values()] == [0, 1, 1]
+
+
 def test_the_newest_complete_snapshot_is_chosen_by_its_stamp(spark, tmp_path):
     root = str(tmp_path)
     with stopped_before_publishing("features_20240401_0900"):
