@@ -56,7 +56,8 @@ def _as_batches(rows: DataFrame, features: Sequence[str]) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             targets, *columns = batch.columns
-            yield pa.record_batch({"packed": [pickle.dumps((targets.to_numpy(), as_matrix(columns)))]})
+            pair = targets.to_numpy(), as_matrix(columns)
+            yield pa.record_batch({"packed": [pickle.dumps(pair)]})
 
     inputs = [f"{sql} AS input_{place}" for place, sql in enumerate(_inputs(features))]
     packed = rows.selectExpr("target", *inputs).mapInArrow(pack, "packed binary")
@@ -74,7 +75,8 @@ def _newton_step(batches: RDD, coefficients: np.ndarray) -> np.ndarray:
     def summarise(batch: tuple) -> tuple:
         targets, inputs = batch
         white, black, draw = softmax(coefficients @ inputs)
-        gradient = np.concatenate([inputs @ (white - (targets == 0)), inputs @ (black - (targets == 1))])
+        errors = np.stack([white - (targets == 0), black - (targets == 1)])
+        gradient = (errors @ inputs.T).ravel()
         # The Cholesky factor of each game's two-by-two covariance of outcomes.
         rest = np.maximum(black + draw, np.finfo(float).tiny)
         first = np.vstack([inputs * np.sqrt(white * rest), inputs * -black * np.sqrt(white / rest)])

@@ -45,7 +45,8 @@ _LEAF_NAME = "Leaf"
 def _trees_from_nodes(nodes: pa.Table, features: Sequence[str]) -> Trees:
     """Link the rows of a `model_trees` table into arrays, refusing anything but proper trees."""
     order = [(name, "ascending") for name in ("round_no", "class_no", "node_no")]
-    table = {name: cells.to_numpy() for name, cells in zip(nodes.column_names, nodes.sort_by(order))}
+    ordered = nodes.sort_by(order)
+    table = {name: ordered[name].to_numpy() for name in ordered.column_names}
     places = {_LEAF_NAME: LEAF, **{name: place for place, name in enumerate(features)}}
     unknown = set(table["feature"]) - set(places)
     if unknown:

@@ -121,7 +121,10 @@ def _mixing_weights(overlaps: np.ndarray) -> np.ndarray:
 
 def _mixed(state: Materialized, weights: np.ndarray, stride: float) -> Materialized:
     """The players at the weighted mean of where their recent steps lead."""
-    terms = [f"{w:.17e} * (logits[{age}] + {stride:e} * steps[{age}])" for age, w in enumerate(weights)]
+    terms = [
+        f"{weight:.17e} * (logits[{age}] + {stride:e} * steps[{age}])"
+        for age, weight in enumerate(weights)
+    ]
     kept = min(len(weights), _STEPS_MIXED - 1)
     players = state.rows.selectExpr(
         "username",
@@ -162,8 +165,8 @@ def fit_strengths(games: DataFrame, tolerance: float = 1e-6, max_passes: int = 5
         for _ in range(max_passes):
             if (state.measures["error"] or 0) * _POINTS_PER_LOGIT <= tolerance:
                 strength = AVERAGE_STRENGTH + _POINTS_PER_LOGIT * F.get("logits", 0)
-                fitted = state.rows.select("username", "games", "points", strength.alias("strength"))
-                return materialize(fitted).rows
+                fitted = state.rows.withColumn("strength", strength)
+                return materialize(fitted.select("username", "games", "points", "strength")).rows
 
             tried = evaluate(_mixed(state, _mixing_weights(overlaps), stride))
             if tried.measures["misfit"] <= state.measures["misfit"] * (1 + 1e-12):

@@ -101,7 +101,8 @@ def shapley_values(trees: Trees, batch: np.ndarray) -> np.ndarray:
             passes = (np.arange(1 << len(path)) >> np.arange(len(path))[:, None]) & 1
             swing = passes - shares[:, None]
             factors = shares[:, None, None] + swing[:, :, None] * known
-            by_pattern = trees.leaf_value[leaf] * swing * ((factors.prod(axis=0) / factors) @ weights)
+            of_the_others = (factors.prod(axis=0) / factors) @ weights
+            by_pattern = trees.leaf_value[leaf] * swing * of_the_others
 
             bits = (rows * np.uint16(1 << bit) for bit, (_, rows) in enumerate(path.values()))
             pattern = np.asarray(sum(bits), dtype=np.intp)

@@ -37,7 +37,8 @@ def preview(rows: DataFrame, size: int, order: Sequence[str], transpose: bool =
     texts = F.array(*(F.col(name).cast("string") for name in rows.columns)).alias("texts")
     gathered = first.agg(F.sort_array(F.collect_list(F.struct(*full_order, texts))).alias("rows"))
     listed = gathered.select("rows", F.posexplode(F.lit(rows.columns)).alias("place", "column"))
-    cells = [F.get("rows", at)["texts"][F.col("place")].alias(f"row_{at + 1}") for at in range(size)]
+    place = F.col("place")
+    cells = [F.get("rows", at)["texts"][place].alias(f"row_{at + 1}") for at in range(size)]
     return listed.select("column", *cells)
 
 

@@ -19,6 +19,8 @@ from plyworks.session import concurrently
 
 SEAT_KEYS = ["username", "color"]
 
+_CARRIED = ("_far_games", "_far_points", "_far_faded")
+
 # Form is rounded to multiples of this, so that it does not depend on where the blocks fell.
 _FORM_GRID = 2.0**-44
 
@@ -87,13 +89,14 @@ def _carried_in(blocked: DataFrame, side: str, rules: HistoryRules) -> DataFrame
     """For each block of a very active player, the record that the player enters it with."""
     seats = blocked.withColumn("points", points(side))
     earlier = earlier_rows([side], BLOCK)
-    audible = F.collect_list(F.struct("games", "faded")).over(earlier.rowsBetween(-rules.horizon, -1))
+    within_horizon = earlier.rowsBetween(-rules.horizon, -1)
+    recent_blocks = F.collect_list(F.struct("games", "faded")).over(within_horizon)
     return _block_totals(seats, [side], rules).select(
         side,
         BLOCK,
         F.sum("games").over(earlier).alias("_far_games"),
         F.sum("points").over(earlier).alias("_far_points"),
-        rules.chain(audible).alias("_far_faded"),
+        rules.chain(recent_blocks).alias("_far_faded"),
     )
 
 
@@ -103,7 +106,7 @@ def _with_side_history(
     """Add one side's history with a single shuffle and constant work per game.
 
     The weighted sum behind the form is a running sum of points scaled up by their place. To keep
-    that scale finite it restarts every `horizon` games; only the lap just before is still audible.
+    that scale finite it restarts every `horizon` games; only the lap just before still has weight.
     """
     group = [side, BLOCK]
     earlier = earlier_rows(group, "game_id")
@@ -152,7 +155,7 @@ def with_history(
     enriched = games
     for side, blocks in zip(COLORS, concurrently(games.sparkSession, *drawing)):
         summarise = partial(_carried_in, side=side, rules=rules)
-        blocked = blocks.carry(enriched, games, summarise, ["_far_games", "_far_points", "_far_faded"])
+        blocked = blocks.carry(enriched, games, summarise, _CARRIED)
         enriched = _with_side_history(blocked, enriched.columns, side, rules)
     return enriched
 
@@ -172,7 +175,8 @@ def with_previous_points(games: DataFrame) -> DataFrame:
             row_count=row_count,
         )
         previous = F.col(f"previous.{side}_points").alias(f"{side}_previous_points")
-        traced = traced.join(running.select("game_id", won, previous, f"{side}_points_prior"), "game_id")
+        of_side = running.select("game_id", won, previous, f"{side}_points_prior")
+        traced = traced.join(of_side, "game_id")
     return traced
 
 

@@ -33,7 +33,9 @@ def fits_broadcast(table: Materialized) -> bool:
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle-join `rows` to `table`, dealing out each key that would more than fill a task.
 
-    `table` rows are copied once per salt, and only if their key is hot.
+    `table` rows are copied once per salt, and only if their key is hot. A row's salt is its hash,
+    so a task that is run again deals alike. Exact copies therefore share a salt; if there are
+    very many, the adaptive skew join splits their partition.
     """
     spark = rows.sparkSession
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))

@@ -28,7 +28,7 @@ def _replayed(written_moves: Column) -> Column:
     def replay(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         remembered_play = lru_cache(_REMEMBERED_MOVES)(play)
 
-        def verdict(game: list[str]) -> tuple[list[str], str | None]:
+        def play_through(game: list[str]) -> tuple[list[str], str | None]:
             position, canonical = Position(), []
             try:
                 for written in game:
@@ -38,9 +38,9 @@ def _replayed(written_moves: Column) -> Column:
                 return canonical, str(fault)
             return canonical, None
 
-        verdict_type = pa.struct({"sans": pa.list_(pa.string()), "fault": pa.string()})
+        result_type = pa.struct({"sans": pa.list_(pa.string()), "fault": pa.string()})
         for batch in batches:
-            yield pa.array(map(verdict, batch.to_pylist()), verdict_type)
+            yield pa.array(map(play_through, batch.to_pylist()), result_type)
 
     return replay(written_moves)
 

@@ -83,15 +83,16 @@ def results_by_player(facts: DataFrame, players: DataFrame) -> DataFrame:
 def results_by_pair(games: DataFrame) -> DataFrame:
     """The record between every two players who have finished a game, whatever their colours."""
     white, black, result = F.col("white"), F.col("black"), F.col("result")
-    a_is_white = white < black
+    player_a, player_b = F.least(white, black), F.greatest(white, black)
+    winner = F.when(result == WHITE_WIN, white).when(result == BLACK_WIN, black)
     return (
         games.where(is_finished() & (white != black))
-        .groupBy(F.least(white, black).alias("player_a"), F.greatest(white, black).alias("player_b"))
+        .groupBy(player_a.alias("player_a"), player_b.alias("player_b"))
         .agg(
             F.count("*").alias("games"),
-            F.count_if(a_is_white).alias("a_as_white"),
-            F.count_if(result == F.when(a_is_white, WHITE_WIN).otherwise(BLACK_WIN)).alias("a_wins"),
-            F.count_if(result == F.when(a_is_white, BLACK_WIN).otherwise(WHITE_WIN)).alias("b_wins"),
+            F.count_if(white < black).alias("a_as_white"),
+            F.count_if(winner == player_a).alias("a_wins"),
+            F.count_if(winner == player_b).alias("b_wins"),
             F.count_if(result == DRAW).alias("draws"),
             F.min("game_id").alias("first_game_id"),
             F.max("game_id").alias("last_game_id"),

@@ -38,18 +38,13 @@ def distinct_players(games: DataFrame, by: str) -> DataFrame:
 def percentiles(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Percentiles 1 to 99 of each column in each group, as (by, feature, pct, n, cut)."""
     shares = F.expr("array({})".format(", ".join(f"{pct / 100}D" for pct in range(1, 100))))
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n"),
-            F.percentile_approx(name, shares, _PERCENTILE_ACCURACY).alias("cuts"),
-        )
-        for name in columns
-    ]
     return (
-        rows.groupBy(by)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(by, F.inline("summaries"))
+        rows.unpivot(by, list(columns), "feature", "value")
+        .groupBy(by, "feature")
+        .agg(
+            F.count("value").alias("n"),
+            F.percentile_approx("value", shares, _PERCENTILE_ACCURACY).alias("cuts"),
+        )
         .select(by, "feature", "n", F.posexplode("cuts").alias("place", "cut"))
         .select(by, "feature", (F.col("place") + 1).alias("pct"), "n", "cut")
     )

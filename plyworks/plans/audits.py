@@ -27,7 +27,7 @@ def _require_schema(table: str, found: StructType, declared: StructType) -> None
 
 
 def audit_staged(spark: SparkSession, staged_dir: str) -> DataFrame:
-    """Check the staged schemas, show the first rows, and return how games and moves fit together."""
+    """Check the staged schemas, show the first rows, and report how games and moves fit."""
     store = StagedStore(spark, staged_dir)
     for table, order in (("games", ["game_id"]), ("moves", ["game_id", "ply"])):
         found = _stored_schema(spark, store.require(table))
@@ -45,7 +45,8 @@ def audit_export(spark: SparkSession, export_dir: str) -> DataFrame:
 
     paths = require_export(spark, export_dir)
     for table, path in paths.items():
-        _require_schema(table, keys_of(_stored_schema(spark, [path])), keys_of(schemas.BY_TABLE[table]))
+        found = _stored_schema(spark, [path])
+        _require_schema(table, keys_of(found), keys_of(schemas.BY_TABLE[table]))
 
     star = read_export(spark, export_dir)
     show("First facts", audit.preview(star.fact_game, 4, ["game_id"], transpose=True))

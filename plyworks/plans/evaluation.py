@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plyworks import schemas
 from plyworks.functions.features import ALL_FEATURES
 from plyworks.modeling.model import ATTRIBUTIONS, BIAS, OutcomeModel
 from plyworks.operators import metrics
@@ -19,7 +20,8 @@ TOP_FEATURES = 16
 
 def forecast_holdout(model: OutcomeModel, games: DataFrame) -> DataFrame:
     """The model's probabilities and prediction for every holdout game, beside its target."""
-    return model.transform(GameSplit(games).holdout_matrix(model.features)).select(*FORECAST_COLUMNS)
+    holdout = GameSplit(games).holdout_matrix(model.features)
+    return model.transform(holdout).select(*FORECAST_COLUMNS)
 
 
 def segment_report(model: OutcomeModel, games: DataFrame) -> DataFrame:
@@ -41,18 +43,18 @@ def rank_by_impact(attributions: DataFrame) -> DataFrame:
         .groupBy("feature")
         .agg(F.count("*").alias("sample_rows"), F.avg(size).alias("impact"))
     )
-    greatest_first = F.sort_array(F.collect_list(F.struct(-F.col("impact"), F.struct("*").alias("row"))))
-    rank = F.col("place") + 1
+    sortable = F.struct(-F.col("impact"), F.struct("*").alias("row"))
     return (
-        impacts.agg(greatest_first.alias("features"))
+        impacts.agg(F.sort_array(F.collect_list(sortable)).alias("features"))
         .select(F.posexplode("features.row").alias("place", "row"))
-        .select(
-            "row.*", rank.alias("impact_rank"), (rank <= TOP_FEATURES).alias(f"in_top_{TOP_FEATURES}")
-        )
+        .select("row.*", (F.col("place") + 1).alias("impact_rank"))
+        .withColumn(f"in_top_{TOP_FEATURES}", F.col("impact_rank") <= TOP_FEATURES)
     )
 
 
-def explain_model(model: OutcomeModel, games: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def explain_model(
+    model: OutcomeModel, games: DataFrame, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Report the holdout's Brier scores, and rank the features on a seeded sample of it."""
     holdout = materialize(GameSplit(games).holdout_matrix(model.features))
     scores = metrics.forecast_metrics(model.transform(holdout.rows))
@@ -62,10 +64,11 @@ def explain_model(model: OutcomeModel, games: DataFrame, sample_size: int = SAMP
 
 
 def backtest_dumps(model: OutcomeModel, archive: DataFrame, dump_lines: DataFrame) -> DataFrame:
-    """Forecast the clean games of new dumps, with each player's history carried on from the archive."""
+    """Forecast the clean games of new dumps, with history carried on from the archive."""
     last_archived = archive.agg(F.max("game_id")).first()[0] or 0
     arrivals = materialize(extract_games(FramedDumps(dump_lines, last_archived).games)).rows
-    together = labelled_games(arrivals.unionByName(archive, allowMissingColumns=True).select(arrivals.columns))
+    archived = archive.to(schemas.GAMES_WITH_ORIGIN)
+    together = labelled_games(archived.unionByName(arrivals))
     matrix = with_features(together, model.features, ["game_id", "dump_name", "target"])
     forecasts = model.transform(matrix.where(F.col("game_id") > last_archived))
     return forecasts.select("game_id", "dump_name", *FORECAST_COLUMNS[1:])

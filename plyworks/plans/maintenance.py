@@ -4,6 +4,8 @@ Each job publishes the tables it changes as one version, so a stop leaves the ol
 never a mix. The output folder may be the export's own; its other tables then stay as they are.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +34,9 @@ def _rekeyed(spark: SparkSession, export_dir: str, folder: str) -> tuple[star.St
     """An export on hashed keys, and its fact rows that were set aside for sharing a game_id."""
     old = read_export(spark, export_dir)
     by_id = materialize(star.one_row_per_key(old.fact_game, "game_id"), folder)
-    flags = {"game_id": "game_id", "conflict": "conflict"}
-    conflicts = Lookup(by_id, ["game_id"]).attach(old.fact_game, flags).where("conflict")
+    disputed = Lookup(by_id.rows.where("conflict").select("game_id"), ["game_id"], folder)
     facts = by_id.rows.where(~F.col("conflict")).drop("conflict")
-    return star.rekey(star.Star(old.dim_player, old.dim_opening, facts)), conflicts.drop("conflict")
+    return star.rekey(replace(old, fact_game=facts)), disputed.attach(old.fact_game, how="semi")
 
 
 def rekey_export(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def score_sheets(
     model = OutcomeModel.load(spark, model_path)
     with workspace(spark) as folder, TableFolder(spark, destination).new_version() as version:
         lines = sheets.read_sheet_lines(spark, sources, folder)
-        parsed = materialize(sheets.parse_sheets(lines, SHEET_COLUMNS, renames, folder), folder).rows
+        parsed = sheets.parse_sheets(lines, SHEET_COLUMNS, renames, folder)
+        parsed = materialize(parsed, folder).rows
         readable = parsed.where(F.isnull("problem")).drop("line", "problem")
         forecasts = with_forecast(model, readable).select(*readable.columns, *PERCENTAGES)
         quarantine = parsed.dropna(subset="problem").select(*lines.columns, "problem")

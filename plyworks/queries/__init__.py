@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query in this package, by name."""
-    modules = [importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters == ["spark", "data_dir"] and not name.startswith("_"):
+                found[name] = function
+    return found

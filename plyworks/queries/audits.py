@@ -43,7 +43,8 @@ FROM star_players GROUP BY player_id
 UNION ALL SELECT 'star_openings', 'opening_id', count(*) FROM star_openings GROUP BY opening_id
 UNION ALL SELECT 'star_games', 'game_id', count(*) FROM star_games GROUP BY game_id
 UNION ALL VALUES
-    ('star_players', 'player_id', 0), ('star_openings', 'opening_id', 0), ('star_games', 'game_id', 0)
+    ('star_players', 'player_id', 0), ('star_openings', 'opening_id', 0),
+    ('star_games', 'game_id', 0)
 """
 
 EXPORT_SUMMARY_SQL = f"""
@@ -66,7 +67,8 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     if facts := find_export(spark, data_dir)["fact_game"]:
         paths[stored_name(facts)] = [facts]
     profiles = [
-        audit.profile(spark.read.parquet(*map(files.literal, paths[table])), table) for table in paths
+        audit.profile(spark.read.parquet(*map(files.literal, paths[table])), table)
+        for table in paths
     ]
     return reduce(DataFrame.union, profiles)
 
@@ -184,7 +186,8 @@ def duplicate_opening_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_GAP_HISTOGRAM_SQL = """
 WITH ends AS (
     SELECT if(min(elo_diff) = max(elo_diff), 0.5, 0) AS spread,
-           min(elo_diff)::DECIMAL(30, 1) - spread AS lo, max(elo_diff)::DECIMAL(30, 1) + spread AS hi
+           min(elo_diff)::DECIMAL(30, 1) - spread AS lo,
+           max(elo_diff)::DECIMAL(30, 1) + spread AS hi
     FROM star_games HAVING count(elo_diff) > 0
 ), bins AS (
     SELECT bin, 50 * lo + bin * (hi - lo) AS since, since + hi - lo AS until
@@ -192,7 +195,8 @@ WITH ends AS (
 )
 SELECT bin, since::DOUBLE / 50 AS bin_start, until::DOUBLE / 50 AS bin_end, count(elo_diff) AS n
 FROM bins LEFT JOIN star_games
-    ON 50 * elo_diff::DECIMAL(30, 1) >= since AND (50 * elo_diff::DECIMAL(30, 1) < until OR bin = 49)
+    ON 50 * elo_diff::DECIMAL(30, 1) >= since
+    AND (50 * elo_diff::DECIMAL(30, 1) < until OR bin = 49)
 GROUP BY ALL
 """
 

@@ -179,7 +179,8 @@ WITH clean AS ({CLEAN_GAMES_SQL}), listed AS (
     FROM clean
 )
 SELECT game_id, 'game_category_' || lower(unnest(levels)) AS indicator, split,
-       generate_subscripts(levels, 1)::INT AS level_no, (game_category = unnest(levels))::INT AS flag
+       generate_subscripts(levels, 1)::INT AS level_no,
+       (game_category = unnest(levels))::INT AS flag
 FROM listed
 """
 
@@ -230,7 +231,8 @@ FROM ({CLEAN_GAMES_SQL}) WHERE split = 'train'
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight for each training game that gives all three outcomes the same total weight."""
     split = GameSplit(read_games(spark, data_dir))
-    return split.train.select("game_id", "target", weight_of(split.balanced_weights).alias("weight"))
+    weight = weight_of(split.balanced_weights)
+    return split.train.select("game_id", "target", weight.alias("weight"))
 
 
 def sample_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,8 @@ WITH texts AS (
     FROM commented WINDOW game AS (PARTITION BY game_id ORDER BY place)
     QUALIFY NOT bool_or(NOT in_comment AND token IN ('1-0', '0-1', '1/2-1/2', '*')) OVER game
 ), labelled AS (
-    SELECT *, coalesce(last_value(if(is_marker, token, NULL) IGNORE NULLS) OVER game, '1.') AS marker,
+    SELECT *,
+           coalesce(last_value(if(is_marker, token, NULL) IGNORE NULLS) OVER game, '1.') AS marker,
            ply - 1 - coalesce(max(if(is_marker, ply, NULL)) OVER game, 0) AS since,
            arg_max(rtrim(token, ']'), place) FILTER (previous = '[%clk' AND rtrim(token, ']') <> ''
                AND lag_in_comment) OVER (PARTITION BY game_id, ply) AS clock

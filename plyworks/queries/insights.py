@@ -59,7 +59,8 @@ def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_OPENINGS_SQL = f"""
 SELECT rating_band,
-       (row_number() OVER (PARTITION BY rating_band ORDER BY games DESC, eco, opening))::INT AS place,
+       (row_number() OVER (PARTITION BY rating_band ORDER BY games DESC, eco, opening))::INT
+           AS place,
        eco, opening, games, games / sum(games) OVER (PARTITION BY rating_band) AS share, white_score
 FROM (
     SELECT 200 * floor((white_elo + black_elo) / 400)::BIGINT AS rating_band, eco, opening,

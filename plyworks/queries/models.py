@@ -103,12 +103,13 @@ WITH scored_games AS (
     FROM ({HOLDOUT_FORECASTS_SQL})
     UNION ALL SELECT 'saved', NULL, NULL
 )
-SELECT usable_rows AS games, * EXCLUDE (run_name, usable_rows, skipped_rows) FROM ({RUN_METRICS_SQL})
+SELECT usable_rows AS games, * EXCLUDE (run_name, usable_rows, skipped_rows)
+FROM ({RUN_METRICS_SQL})
 """
 
 
 def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's accuracy, macro F1, log loss, draw recall and Brier scores on the holdout."""
+    """The saved model's holdout accuracy, macro F1, log loss, draw recall and Brier scores."""
     measured = metrics.forecast_metrics(predict_holdout(spark, data_dir))
     return measured.withColumnRenamed("usable_rows", "games").drop("skipped_rows")
 
@@ -142,7 +143,8 @@ SEGMENT_METRICS_SQL = f"""
 WITH holdout AS (
     SELECT f.*, c.game_category AS speed,
            if(white_is_first_game + black_is_first_game > 0, 'newcomer', 'known') AS seen,
-           CASE sign(c.elo_diff) WHEN 1 THEN 0 WHEN -1 THEN 1 ELSE ({MAJORITY_CLASS_SQL}) END AS rule
+           CASE sign(c.elo_diff) WHEN 1 THEN 0 WHEN -1 THEN 1
+                ELSE ({MAJORITY_CLASS_SQL}) END AS rule
     FROM ({HOLDOUT_FORECASTS_SQL}) f JOIN ({CLEAN_GAMES_SQL}) c USING (game_id)
     JOIN ({DESIGN_MATRIX_SQL}) USING (game_id)
 )

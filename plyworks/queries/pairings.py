@@ -50,7 +50,8 @@ def _side_sql(side: str) -> str:
     history, form = (f"if({gone}, 0.5, {_number_sql(f)})" for gone, f in zip(absent, fields))
     return f"""
     least(greatest(coalesce({_rating_sql(f"{side}_elo")}, 1500), 100), 3500) AS {side}_elo,
-    if({history} + {form} IS NULL, 0.5, least(greatest({history}, 0), 1)) AS {side}_smoothed_winrate,
+    if({history} + {form} IS NULL, 0.5, least(greatest({history}, 0), 1))
+        AS {side}_smoothed_winrate,
     if({history} + {form} IS NULL, 0.5, least(greatest({form}, 0), 1)) AS {side}_recent_form,
     {absent[0]} AS {side}_is_first_game
     """

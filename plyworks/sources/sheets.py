@@ -26,13 +26,16 @@ _DIALECT = {
 }
 
 
-def read_sheet_lines(spark: SparkSession, paths: Sequence[str], folder: str | None = None) -> DataFrame:
+def read_sheet_lines(
+    spark: SparkSession, paths: Sequence[str], folder: str | None = None
+) -> DataFrame:
     """The CSV files that paths, folders or patterns name, as (sheet_name, line_no, line)."""
     sheets = list(list_by_name(spark, paths).values())
     if not sheets:
         return read_parquet(spark, [], schemas.SHEET_LINES)
     text = F.rtrim(decode_utf8(F.col("line")), F.lit("\r"))
-    return read_lines(spark, sheets, folder).withColumn("line", text).toDF(*schemas.SHEET_LINES.names)
+    lines = read_lines(spark, sheets, folder).withColumn("line", text)
+    return lines.toDF(*schemas.SHEET_LINES.names)
 
 
 def _fields(line: Column) -> Column:
@@ -40,7 +43,8 @@ def _fields(line: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+        is_empty = field.isin("", '""')
+        return F.when(is_empty, None).when(field.startswith('"'), inside).otherwise(field)
 
     terminated = F.concat(line, F.lit(","))
     return F.transform(F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1), unquote)
@@ -87,7 +91,8 @@ def parse_sheets(
         .attach(lines.where(line != ""))
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _fields(line))
-        .select(*lines.columns, *wanted, other_fields.alias("other_fields"), problem.alias("problem"))
+        .withColumns({"other_fields": other_fields, "problem": problem})
+        .select(*lines.columns, *wanted, "other_fields", "problem")
     )
 
 

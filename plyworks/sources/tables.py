@@ -83,7 +83,8 @@ class Tables:
 
     def read(self, table: str, *other_names: str) -> DataFrame:
         """The rows of one of the tables in `schemas.BY_TABLE`."""
-        return read_parquet(self.spark, [self.require(table, *other_names)], schemas.BY_TABLE[table])
+        path = self.require(table, *other_names)
+        return read_parquet(self.spark, [path], schemas.BY_TABLE[table])
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,8 @@ class TableFolder:
 
     def current(self) -> Tables:
         """The tables as they are now. The view stays the same when another version is published."""
-        return Tables(self.spark, [*(version.path for version in reversed(self.versions())), self.path])
+        newest_first = [version.path for version in reversed(self.versions())]
+        return Tables(self.spark, [*newest_first, self.path])
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

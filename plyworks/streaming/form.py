@@ -49,7 +49,7 @@ def maintain_form(
             )
             .drop(BLOCK)
         )
-        known = log.read("player_form").join(seated.select(SEAT_KEYS).distinct(), SEAT_KEYS, "semi")
+        known = log.read("player_form", matching=seated)
         merged = (
             arrived.unionByName(known)
             .groupBy(SEAT_KEYS)
@@ -71,4 +71,5 @@ def current_form(spark: SparkSession, out_dir: str) -> DataFrame:
         F.reverse("recent.points"), F.lit(0.0), lambda total, won: total * DEFAULT_RULES.decay + won
     )
     state = UpsertLog(spark, out_dir, _TABLES).read("player_form")
-    return as_form_table(state.withColumns({"faded": faded, "last_game_id": F.get("recent.game_id", 0)}))
+    last_game_id = F.get("recent.game_id", 0)
+    return as_form_table(state.withColumns({"faded": faded, "last_game_id": last_game_id}))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plyworks import schemas
-from plyworks.plans.scoring import score_requests
 from plyworks.operators.requests import hourly_quality
+from plyworks.plans.scoring import score_requests
 from plyworks.sources import files
 from plyworks.sources.tables import read_parquet
 from plyworks.streaming.runner import Pace
@@ -42,12 +42,12 @@ def answers(spark: SparkSession, out_dir: str) -> DataFrame:
 def monitor_requests(
     spark: SparkSession, requests_dir: str, out_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Count per hour the requests that needed defaults or clipping; set aside those without a time."""
+    """Count per hour the requests that needed defaults or clipping; set untimed ones aside."""
     log = UpsertLog(spark, out_dir, _QUALITY_TABLES)
 
     def changes_of(requests: DataFrame) -> dict[str, DataFrame]:
         added = hourly_quality(requests.dropna(subset="requested_at"))
-        so_far = log.read("hourly_quality").join(added, "hour_start", "semi")
+        so_far = log.read("hourly_quality", matching=added)
         totals = [F.sum(name).alias(name) for name in added.columns[1:]]
         return {
             "hourly_quality": added.union(so_far).groupBy("hour_start").agg(*totals),

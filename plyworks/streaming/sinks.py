@@ -52,16 +52,22 @@ class UpsertLog:
         schema, _ = self._tables[table]
         return [version.read(f"{table}_changes", schema) for version in self._since_whole()]
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or only those whose key occurs in `matching`.
+
+        Those are picked out as each layer is scanned, so a small batch shuffles few stored rows.
+        """
         schema, keys = self._tables[table]
         layers = self._layers(table) or [read_parquet(self._folder.spark, [], schema)]
-        return _latest_per_key(layers, keys)
+        if matching is not None:
+            wanted = matching.select(*keys).distinct()
+            layers = [layer.join(wanted, list(keys), "semi") for layer in layers]
+        return _latest_per_key(layers, keys).select(schema.names)
 
     def sink(
         self, changes_of: Callable[[DataFrame], Mapping[str, DataFrame]]
     ) -> Callable[[DataFrame, int], None]:
-        """A `foreachBatch` function that upserts the rows that `changes_of` gives for each table."""
+        """A `foreachBatch` function that upserts what `changes_of` gives for each table."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             with workspace(batch.sparkSession) as folder:

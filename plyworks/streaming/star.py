@@ -30,7 +30,8 @@ def maintain_star(
         games = touched.select("game.*", F.nullifzero("plies").alias("total_moves"))
         changes = build_star(games, with_pregame_columns(games)).tables()
         for table, (_, keys) in _DIMENSIONS.items():
-            changes[table] = changes[table].join(log.read(table), keys, "anti")
+            known = log.read(table, matching=changes[table])
+            changes[table] = changes[table].join(known, keys, "anti")
         return changes
 
     games = pace.watch(spark, games_dir, "games").select("game_id", F.struct("*").alias("game"))
@@ -38,7 +39,10 @@ def maintain_star(
     touched = (
         games.unionByName(moves, allowMissingColumns=True)
         .groupBy("game_id")
-        .agg(F.first("game", ignorenulls=True).alias("game"), F.count_if(F.isnull("game")).alias("plies"))
+        .agg(
+            F.first("game", ignorenulls=True).alias("game"),
+            F.count_if(F.isnull("game")).alias("plies"),
+        )
         .where(F.isnotnull("game"))
     )
     writer = touched.writeStream.outputMode("update").foreachBatch(log.sink(changes_of))

@@ -20,7 +20,7 @@ def _stopped(folder_name: str, after_marker: bool) -> Iterator[None]:
         if is_target:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(files, "create_marker", create_or_stop)
         yield
 

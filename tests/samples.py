@@ -86,27 +86,33 @@ def random_movetext(rng: random.Random, most_tokens: int = 25) -> str:
 
 def random_dump_lines(rng: random.Random, records: int) -> list[bytes]:
     """Records with absent, doubled and broken tags, wrapped or missing movetext, and bad bytes."""
-    ratings = ["1500", "1700", "1320", " +1500 ", "-3", "1500.0", "1500.5", "1850?", "9" * 18, "9" * 19]
+    ratings = ["1500", "1700", "1320", " +1500 ", "-3", "1500.0", "1500.5", "1850?"]
+    ratings += ["9" * 18, "9" * 19]
+    broken = ["[Broken]", "[", "[]", '[White "', '[White "later"]', '[ECO "B07', '[a  "4"]']
+    choices = {
+        "White": ["ann", "hub", "x" * 256, *ODD_NAMES],
+        "Black": ["bob", "hub", HORSE * 255, 'a "b"'],
+        "Result": [*RESULTS, "*"],
+        "WhiteElo": ratings,
+        "BlackElo": ratings[:3],
+        "UTCDate": ["2024.02.28", "2024.02.29", "2023.02.29", "2024.2.1"],
+        "UTCTime": ["00:00:00", "10:11:12", "23:59:59", "24:00:00"],
+    }
     lines = []
     for _ in range(records):
         record = [
             '[Event "Casual"]',
-            f'[White "{rng.choice(["ann", "hub", "x" * 256, *ODD_NAMES])}"]',
-            f'[Black "{rng.choice(["bob", "hub", HORSE * 255, 'a "b"'])}"]',
-            f'[Result "{rng.choice([*RESULTS, "*"])}"]',
-            f'[WhiteElo "{rng.choice(ratings)}"]',
-            f'[BlackElo "{rng.choice(ratings[:3])}"]',
-            f'[UTCDate "{rng.choice(["2024.02.28", "2024.02.29", "2023.02.29", "2024.2.1"])}"]',
-            f'[UTCTime "{rng.choice(["00:00:00", "10:11:12", "23:59:59", "24:00:00"])}"]',
+            *(f'[{tag} "{rng.choice(values)}"]' for tag, values in choices.items()),
             '[TimeControl "60+1"]',
-            rng.choice(["[Broken]", "[", "[]", '[White "', '[White "later"]', '[ECO "B07', '[a  "4"]']),
+            rng.choice(broken),
             rng.choice(['[ "x"]', '[Black " "', '[Site "1-0', '[white "lower"]', "", ""]),
             "",
         ]
         record = [line for line in record if rng.random() < 0.93]
         if rng.random() < 0.9:
             text = random_movetext(rng) + rng.choice([""] * 9 + [" e4"])
-            record += "".join("\n" if c == " " and rng.random() < 0.1 else c for c in text).split("\n")
+            wrapped = "".join("\n" if c == " " and rng.random() < 0.1 else c for c in text)
+            record += wrapped.split("\n")
         for line in record + [""] * rng.choice([1, 1, 9]):
             padded = rng.choice([""] * 8 + [" ", NBSP]) + line + rng.choice([""] * 6 + ["\t", "\r"])
             damage = rng.choice([b"a"] * 20 + [b"\xff", b"\xe2\x82", b"\xc0\xaf", b"\xef\xbf\xbd"])
@@ -155,7 +161,8 @@ def random_model(seed: int = 1, rounds: int = 3, depth: int = 4) -> list[tuple]:
 
 
 def _odd_games(rng: random.Random) -> list[tuple]:
-    controls = ["", "Unknown", "+5", "600+", " 300 + 3", "-1+2", "1+2+3", "40/7200", "9" * 11 + "+0"]
+    controls = ["", "Unknown", "+5", "600+", " 300 + 3", "-1+2", "1+2+3", "40/7200"]
+    controls += ["9" * 11 + "+0"]
     elos = [None, 1500, 1500, 1501, -400, 0, 16 * 10**9]
     odd = [
         game(
@@ -168,13 +175,16 @@ def _odd_games(rng: random.Random) -> list[tuple]:
         )
         for game_id in [*range(-20, 30), *range(2**50, 2**55, 2**50)]
     ]
-    openings = [("A|B", "C"), ("B", "C0"), ("B", "C1"), ("", ""), ("Unknown", "?"), (HORSE, "z"), ("b", "C0")]
+    openings = [("A|B", "C"), ("B", "C0"), ("B", "C1"), ("", ""), ("Unknown", "?")]
+    openings += [(HORSE, "z"), ("b", "C0")]
     return [(*row[:8], *rng.choice(openings)) for row in odd + random_games(rng, 240)]
 
 
 def _odd_moves(rng: random.Random, games: list[tuple]) -> list[tuple]:
-    clocks = ["0:03:00", "0:02:58", "0:00:05", "0:1:5", "0:00:07.3", "1:00:00", "2:41", "0:0:3]}", None]
-    lengths = {row[0]: rng.choice([0, 1, 9, 10, 14, 30]) for row in games} | {games[-1][0]: 8300, 77: 5}
+    clocks = ["0:03:00", "0:02:58", "0:00:05", "0:1:5", "0:00:07.3", "1:00:00"]
+    clocks += ["2:41", "0:0:3]}", None]
+    lengths = {row[0]: rng.choice([0, 1, 9, 10, 14, 30]) for row in games}
+    lengths |= {games[-1][0]: 8300, 77: 5}
     moves = []
     for game_id, length in lengths.items():
         has_clocks, kept = length > 100 or rng.random() < 0.5, rng.choice([1, 1, 0.7])
@@ -190,7 +200,7 @@ def _odd_star(rng: random.Random) -> dict[str, list[tuple]]:
     players = [(number, f"p{number}") for number in range(12)]
     players += [(1, "p1"), (2, "other"), (-5, "p3"), (20, None), (4, None), (21, "x" * 256)]
     players += [(22, HORSE * 255), (23, "ann "), (2**63 - 1, "")]
-    openings = [(1, "C0", "B"), (1, "C1", "B"), (2, "A00", "Good"), (2, "A00", "Good"), (3, None, "N")]
+    openings = [(1, "C0", "B"), (1, "C1", "B"), *[(2, "A00", "Good")] * 2, (3, None, "N")]
     openings += [(4, "e" * 11, "Long"), (5, "B00", "Half"), (5, "B00", None), (6, "B01", "Good")]
     facts = [
         (
@@ -209,10 +219,13 @@ def _odd_star(rng: random.Random) -> dict[str, list[tuple]]:
 
 
 def _odd_requests(rng: random.Random) -> dict[str, list[tuple]]:
-    ratings = [None, "", "1850?", "1,850", "1850.0", "17-25", "9" * 45, "NaN", "-5", "ca. 1600", "-", "99"]
-    times = [None, "", "300", " 60 ", "3e2", "5:00", "-5", "NaN", "inf", "1e999", ".5", "7.", "5d", f"2{NBSP}"]
+    ratings = [None, "", "1850?", "1,850", "1850.0", "17-25", "9" * 45, "NaN", "-5", "ca. 1600"]
+    ratings += ["-", "99"]
+    times = [None, "", "300", " 60 ", "3e2", "5:00", "-5", "NaN", "inf", "1e999", ".5", "7."]
+    times += ["5d", f"2{NBSP}"]
     rates = [None, None, "0.7", " .25", "nan", "NaN", "", "55%", "1.6", "-0.3", "5e-1", "1e999"]
-    categories = [None, "", "Blitz", "RAPID", "  bullet ", f"Untimed{NBSP}", "\tClassical", "Rapid game"]
+    categories = [None, "", "Blitz", "RAPID", "  bullet ", f"Untimed{NBSP}", "\tClassical"]
+    categories += ["Rapid game"]
     start = datetime(2024, 3, 30, 22, 40, tzinfo=UTC)
     pairings = [
         (
@@ -232,8 +245,9 @@ def _odd_requests(rng: random.Random) -> dict[str, list[tuple]]:
 def _odd_forecasts(rng: random.Random) -> list[tuple]:
     usable = [[0.6, 0.3, 0.1], [0.2, 0.7, 0.1], [0.4, 0.4, 0.2], [0.0, 0.5, 0.5], [0.0, 0.0, 1.0]]
     unusable = [None, [], [0.5, 0.5], [60.0, 30.0, 10.0], [0.5, None, 0.5], [math.nan, 0.5, 0.5]]
+    targets = [0, 1, 2] * 5 + [-1, None]
     rows = [
-        (row + rng.choice([0] * 9 + [-30]), "long", 7 * row, rng.choice([0, 1, 2] * 5 + [-1, None]), p)
+        (row + rng.choice([0] * 9 + [-30]), "long", 7 * row, rng.choice(targets), p)
         for row, p in enumerate(rng.choices(usable * 4 + unusable, k=300))
     ]
     rows += [(row // 2, "LONG", row, row % 2, usable[row % 3]) for row in range(60)]

@@ -23,7 +23,7 @@ def test_wrong_column_types_are_reported(spark, tmp_path):
     folder = samples.write_tables(tmp_path, games=[], dim_opening=[], fact_game=[])
     spark.sql("SELECT 1 AS game_id, 0.5D AS clock").write.parquet(f"{folder}/moves")
     spark.sql("SELECT 1 AS player_id, 'ann' AS username").write.parquet(f"{folder}/dim_player")
-    with pytest.raises(ValueError, match="san: expected string, found none; clock: .* found double"):
+    with pytest.raises(ValueError, match="san: expected string, found none; clock: .* double"):
         audit_staged(spark, folder)
     with pytest.raises(ValueError, match="player_id: expected bigint, found int"):
         audit_export(spark, folder)

@@ -36,11 +36,17 @@ def example(count: int = 900) -> tuple[np.ndarray, np.ndarray]:
     a, b, c = rng.integers(-6, 7, (3, count)).astype(float)
     c[rng.random(count) < 0.2] = np.nan
     odds = np.stack([a / 3, a * b / 10, np.where(np.isnan(c), 1.5, c / 5 - 1)])
-    return np.stack([a, b, c, 2 * a, np.ones(count)]), (odds + rng.gumbel(size=odds.shape)).argmax(0)
+    targets = (odds + rng.gumbel(size=odds.shape)).argmax(axis=0)
+    return np.stack([a, b, c, 2 * a, np.ones(count)]), targets
 
 
-def as_frame(spark, inputs, targets, names=FEATURES):
-    return samples.columns(spark, id=range(len(targets)), target=targets.astype("int32"), **dict(zip(names, inputs)))
+def as_frame(spark, inputs, targets):
+    features = dict(zip(FEATURES, inputs))
+    return samples.columns(spark, id=range(len(targets)), target=np.int32(targets), **features)
+
+
+def margins_of(model, inputs) -> np.ndarray:
+    return trees.margins(model.trees, inputs)
 
 
 def gradients(margins, targets, params):
@@ -49,7 +55,8 @@ def gradients(margins, targets, params):
 
 
 def newton_step(g, h, params) -> float:
-    return -np.sign(g.sum()) * max(abs(g.sum()) - params.reg_alpha, 0) / (h.sum() + params.reg_lambda)
+    shrunk = np.sign(g.sum()) * max(abs(g.sum()) - params.reg_alpha, 0)
+    return -shrunk / (h.sum() + params.reg_lambda)
 
 
 def greedy_tree(inputs, g, h, rows, depth, params) -> np.ndarray:
@@ -64,7 +71,8 @@ def greedy_tree(inputs, g, h, rows, depth, params) -> np.ndarray:
             for left in (rows & (values < threshold), rows & ~(values >= threshold)):
                 right = rows & ~left
                 gain = score(left) + score(right) - score(rows)
-                if min(h[left].sum(), h[right].sum()) >= params.min_child_weight and gain > best_gain + 1e-9:
+                is_allowed = min(h[left].sum(), h[right].sum()) >= params.min_child_weight
+                if is_allowed and gain > best_gain + 1e-9:
                     best_gain, best = gain, (left, right)
     if best is None:
         return rows * params.learning_rate * newton_step(g[rows], h[rows], params)
@@ -77,7 +85,7 @@ def test_without_overlap_the_fit_is_exact_greedy_boosting(spark):
     expected = np.zeros((3, len(targets)))
     for _ in range(params.n_estimators):
         pairs = zip(*gradients(expected, targets, params))
-        expected += [greedy_tree(inputs, g, h, everyone, params.max_depth, params) for g, h in pairs]
+        expected += [greedy_tree(inputs, *gh, everyone, params.max_depth, params) for gh in pairs]
 
     model = BoostedTrees(FEATURES, params).fit(as_frame(spark, inputs, targets))
     np.testing.assert_allclose(trees.margins(model.trees, inputs), expected, atol=1e-4)
@@ -99,13 +107,14 @@ def test_with_overlap_every_leaf_is_still_a_newton_step_on_all_earlier_trees(spa
     fitted = model.trees
     inner = fitted.feature != trees.LEAF
     assert len(fitted.roots) == 3 * params.n_estimators
-    assert np.allclose(fitted.cover[inner], fitted.cover[fitted.left[inner]] + fitted.cover[fitted.right[inner]])
+    of_children = fitted.cover[fitted.left[inner]] + fitted.cover[fitted.right[inner]]
+    np.testing.assert_allclose(fitted.cover[inner], of_children)
 
 
 def test_the_fit_does_not_depend_on_how_the_work_is_spread(spark, monkeypatch):
     inputs, targets = example()
     rows = as_frame(spark, inputs, targets)
-    settings = [BoostingParams(n_estimators=13, max_depth=2), BoostingParams(n_estimators=3, max_depth=4)]
+    settings = [BoostingParams(13, max_depth=2), BoostingParams(3, max_depth=4)]
     alone = [BoostedTrees(FEATURES, params).fit(rows) for params in settings]
 
     # Many small blocks, a deep merge tree, and a saved state (with checkpoints) after every pass.
@@ -115,7 +124,7 @@ def test_the_fit_does_not_depend_on_how_the_work_is_spread(spark, monkeypatch):
     together = fit_together(rows.repartition(7), FEATURES, settings)
 
     for model, fit in zip(alone, together):
-        np.testing.assert_array_equal(trees.margins(fit.model.trees, inputs), trees.margins(model.trees, inputs))
+        np.testing.assert_array_equal(margins_of(fit.model, inputs), margins_of(model, inputs))
 
 
 def test_validation_games_are_measured_but_not_learnt_from(spark):
@@ -123,9 +132,10 @@ def test_validation_games_are_measured_but_not_learnt_from(spark):
     inputs[0, 800:] -= 20
     rows, is_validation = as_frame(spark, inputs, targets), F.col("id") >= 700
     (fit,) = fit_together(rows, FEATURES, [PENALISED], is_validation)
-    (model,) = Pipeline(stages=[BoostedTrees(FEATURES, PENALISED)]).fit(rows.where(~is_validation)).stages
+    pipeline = Pipeline(stages=[BoostedTrees(FEATURES, PENALISED)])
+    (model,) = pipeline.fit(rows.where(~is_validation)).stages
 
-    np.testing.assert_allclose(trees.margins(fit.model.trees, inputs), trees.margins(model.trees, inputs))
+    np.testing.assert_allclose(margins_of(fit.model, inputs), margins_of(model, inputs))
     (measured,) = model.transform(rows.where(is_validation)).agg(log_loss()).first()
     assert fit.validation_log_loss == pytest.approx(measured)
 
@@ -133,12 +143,14 @@ def test_validation_games_are_measured_but_not_learnt_from(spark):
 def test_row_and_column_sampling_is_seeded(spark):
     rows = as_frame(spark, *example())
     params = BoostingParams(n_estimators=3, max_depth=3, subsample=0.5, colsample_bytree=0.4)
-    first, same, other = (fit.model.trees for fit in fit_together(rows, FEATURES, [params, params, replace(params, seed=1)]))
+    fits = fit_together(rows, FEATURES, [params, params, replace(params, seed=1)])
+    first, same, other = (fit.model.trees for fit in fits)
 
     assert np.array_equal(first.leaf_value, same.leaf_value)
     assert not np.array_equal(first.leaf_value, other.leaf_value)
     assert first.cover[0] == pytest.approx(0.5 * 900 * 4 / 9, rel=0.15)
-    assert all(len(set(tree) - {trees.LEAF}) <= 2 for tree in np.split(first.feature, first.roots[1:]))
+    for tree in np.split(first.feature, first.roots[1:]):
+        assert len(set(tree) - {trees.LEAF}) <= 2
 
 
 def test_bins_are_even_despite_outliers(spark):

@@ -17,7 +17,7 @@ def test_from_dumps_to_forecasts(spark, tmp_path, capsys):
     )
     dump = samples.write_dump(tmp_path / "2024-01.pgn.zst", text)
     staged, star, snapshots, model, requests, scored = (
-        str(tmp_path / name) for name in ("staged", "star", "snapshots", "model", "requests", "scored")
+        str(tmp_path / name) for name in "staged star snapshots model requests scored".split()
     )
     samples.columns(spark, white_elo=["1950?"], black_elo=[1050]).write.parquet(requests)
 
@@ -33,7 +33,7 @@ def test_from_dumps_to_forecasts(spark, tmp_path, capsys):
     main(["query", "opening_outcomes", star])
 
     shown = capsys.readouterr().err
-    for expected in ("2024-01.pgn.zst", "Game 7", "higher_elo_accuracy", "impact_rank", "white_score"):
+    for expected in ("2024-01.pgn.zst", "Game 7", "majority_class", "impact_rank", "white_score"):
         assert expected in shown
     ((white, black, draw),) = rows_of(spark.read.parquet(scored), *PERCENTAGES)
     assert white > black and white + black + draw == pytest.approx(100, abs=0.02)

@@ -35,11 +35,14 @@ def test_row_features_of_a_worked_example(spark):
 
 
 def test_history_of_a_worked_example_ignores_the_other_colour(spark):
-    as_white = [game(10 * n, result=r) for n, r in enumerate(["1-0", "0-1", "1/2-1/2", "1-0", "0-1"])]
-    history = with_history(labelled(spark, [*as_white, game(15, "bob", "ann")])).where("white = 'ann'")
+    results = ["1-0", "0-1", "1/2-1/2", "1-0", "0-1"]
+    games = [game(10 * n, result=r) for n, r in enumerate(results)] + [game(15, "bob", "ann")]
+    history = with_history(labelled(spark, games)).where("white = 'ann'")
     found = rows_of(history, "white_games_prior", "white_smoothed_winrate", "white_recent_form")
-    expected = [(0, 0.5, 0.5), (1, 0.52381, 1), (2, 0.5, 0.45), (3, 0.5, 0.4701), (4, 0.520833, 0.644678)]
-    np.testing.assert_allclose(found, expected, atol=1e-6)
+    prior, winrate, form = zip(*found)
+    assert prior == (0, 1, 2, 3, 4)
+    assert winrate == pytest.approx((0.5, 0.52381, 0.5, 0.5, 0.520833), abs=1e-6)
+    assert form == pytest.approx((0.5, 1, 0.45, 0.4701, 0.644678), abs=1e-6)
 
 
 @pytest.mark.parametrize(("span", "least_block"), [(10, 8), (10, 10**9), (2, 8), (100, 8)])
@@ -76,7 +79,8 @@ def test_what_is_known_only_afterwards_is_refused_as_a_feature(spark, column):
 
 def test_indicator_levels_come_from_training_games_alone(spark):
     controls = ["60+0", "600+0", "-"] * 3 + ["300+0"]
-    split = GameSplit(samples.frame(spark, "games", [game(n, control=c) for n, c in enumerate(controls)]))
+    games = [game(number, control=control) for number, control in enumerate(controls)]
+    split = GameSplit(samples.frame(spark, "games", games))
     assert fit_levels(split.train, "game_category") == ["Rapid", "Untimed"]
 
 
@@ -89,7 +93,8 @@ def test_the_time_split_is_a_filter_in_the_scan(spark, small_tables):
     holdout = GameSplit(read_games(spark, small_tables)).holdout.select("game_id")
     plan = holdout._jdf.queryExecution().executedPlan()
     assert "Exchange" not in plan.toString()
-    assert "GreaterThanOrEqual(game_id" in plan.collectLeaves().head().metadata().apply("PushedFilters")
+    scan = plan.collectLeaves().head()
+    assert "GreaterThanOrEqual(game_id" in scan.metadata().apply("PushedFilters")
 
 
 def test_a_single_game_leaves_nothing_to_train_on(spark, tmp_path):
@@ -110,5 +115,6 @@ def test_a_sample_is_exact_uniform_and_independent_of_layout(spark, large_tables
 
 def test_a_sample_depends_on_its_seed_and_is_capped_by_the_table(spark):
     rows = spark.range(100)
-    assert rows_of(sample_rows(rows, "id", 10, seed=1)) != rows_of(sample_rows(rows, "id", 10, seed=2))
+    one, another = (rows_of(sample_rows(rows, "id", 10, seed)) for seed in (1, 2))
+    assert one != another
     assert [sample_rows(rows, "id", size).count() for size in (1, 99, 500)] == [1, 99, 100]

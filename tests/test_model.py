@@ -63,7 +63,8 @@ def test_attributions_equal_shapley_values_by_enumeration(spark, odd_tables):
 def test_attributions_add_up_to_the_margins_and_rank_the_features(spark, small_tables):
     attributions = holdout_attributions(spark, small_tables).toArrow().to_pandas()
     holdout = GameSplit(read_games(spark, small_tables)).holdout_matrix()
-    margins = rows_of(OutcomeModel.load(spark, small_tables).with_margins(holdout), "game_id", *MARGINS)
+    model = OutcomeModel.load(spark, small_tables)
+    margins = rows_of(model.with_margins(holdout), "game_id", *MARGINS)
     sums = attributions.groupby("game_id")[list(ATTRIBUTIONS)].sum()
     np.testing.assert_allclose(sums, [row[1:] for row in margins], atol=1e-12)
 
@@ -93,7 +94,8 @@ def test_a_saved_model_comes_back_with_its_features_and_parameters(spark, tmp_pa
     assert (loaded.features, loaded.parameters) == (features, {"max_depth": 4})
 
     rng = np.random.default_rng(0)
-    rows = samples.columns(spark, **{n: rng.choice([np.nan, -200, 0, 0.4, 700], 300) for n in features})
+    values = {name: rng.choice([np.nan, -200, 0, 0.4, 700], 300) for name in features}
+    rows = samples.columns(spark, **values)
     assert_same(loaded.transform(rows).drop(*features), model.transform(rows).drop(*features))
 
 
@@ -118,7 +120,8 @@ def test_a_damaged_model_is_refused(spark, root, complaint):
 
 
 def test_metrics_of_a_worked_example(spark):
-    forecasts = [(0, [0.6, 0.3, 0.1]), (0, [0.3, 0.6, 0.1]), (1, [0.2, 0.7, 0.1]), (2, [0.5, 0.3, 0.2])]
+    probabilities = [[0.6, 0.3, 0.1], [0.3, 0.6, 0.1], [0.2, 0.7, 0.1], [0.5, 0.3, 0.2]]
+    forecasts = zip([0, 0, 1, 2], probabilities)
     scored = samples.frame(spark, "scored_games", [(1, "run", 1, *row) for row in forecasts])
     (measured,) = rows_of(metrics.forecast_metrics(metrics.from_stored(scored)))
     assert measured == pytest.approx((4, 0, 0.5, 0.388889, 0.920228, 0, 0, 0.235, 0.1575), abs=1e-6)

@@ -43,7 +43,9 @@ def test_moves_are_taken_as_written(spark):
         "1. e4 {[%clk 0:01:00]} e5 { [%clk 0:00:30]} 1-0": "1 W e4; 1 B e5 0:00:30]}",
         "1. e4 { open e5 1-0": "1 W e4",
         "1. e4 { 1-0 } e5 0-1 Nf3 *": "1 W e4; 1 B e5",
-        "9... exd3 e.p. 10. { [%clk 0:00:01] [%clk ] } Kh1 {Forced. } *": "9 B exd3 0:00:01; 10 W Kh1",
+        "9... exd3 e.p. 10. { [%clk 0:00:01] [%clk ] } Kh1 {Forced. } *": (
+            "9 B exd3 0:00:01; 10 W Kh1"
+        ),
     }
     found = [
         "; ".join(f"{n} {color[0]} {san} {clock or ''}".strip() for n, color, san, clock in moves)
@@ -62,7 +64,7 @@ def mainline_by_hand(text: str) -> list[tuple]:
         elif token in (*samples.RESULTS, "*"):
             break
         elif token.startswith("{"):
-            clock = re.search(r"\[%clk\s(\d+):(\d+):(\d+(?:\.\d+)?)\]", token)
+            clock = re.search(r"\[%clk (\d+):(\d+):(\d+(?:\.\d+)?)\]", token)
             if clock and moves and moves[-1][1] is None:
                 moves[-1][1] = 3600 * int(clock[1]) + 60 * int(clock[2]) + float(clock[3])
         elif san := re.sub(r"^\d+\.+", "", re.sub(r"\$\d+", "", token)).rstrip("!?"):

@@ -35,7 +35,8 @@ def strengths_by_hand(games: list[tuple]) -> list[tuple]:
     logits = np.zeros(len(names))
     for _ in range(50):
         chances = 1 / (1 + np.exp(-design @ logits))
-        logits += np.linalg.solve(design.T * chances * (1 - chances) @ design, design.T @ (scores - chances))
+        hessian = design.T * chances * (1 - chances) @ design
+        logits += np.linalg.solve(hessian, design.T @ (scores - chances))
 
     played = np.abs(sides).sum(axis=0)
     strengths = [pytest.approx(1500 + 400 * logit / math.log(10), abs=1e-6) for logit in logits]
@@ -53,7 +54,8 @@ def test_long_chains_and_hubs_are_single_pools(spark, configure, few_links, broa
     pairs += [("hub", f"spoke{n}") for n in range(200)]
     pairs += [("hub", "Unknown"), ("Unknown", "chain000"), ("", "lonely"), ("mirror", "mirror")]
     games = [game(number, *pair) for number, pair in enumerate(pairs)]
-    assert rows_of(find_pools(samples.frame(spark, "games", games), few_links)) == pools_by_hand(games)
+    pools = find_pools(samples.frame(spark, "games", games), few_links)
+    assert rows_of(pools) == pools_by_hand(games)
 
 
 def test_strengths_of_odd_games(spark, odd_tables):

@@ -10,6 +10,8 @@ from plyworks.queries.dumps import replay_legal_moves
 from tests import samples
 from tests.compare import rows_of
 
+CROWDED = "r3k2r/p1ppqpb1/bn2pnp1/3PN3/1p2P3/2N2Q1p/PPPBBPPP/R3K2R"
+
 
 def position(placement: str, unmoved: str = "") -> Position:
     ranks = "".join(reversed(placement.split("/")))
@@ -45,7 +47,7 @@ def count_lines(now: Position, depth: int) -> int:
     ("start", "depth", "lines"),
     [
         (Position(), 3, 8902),
-        (position("r3k2r/p1ppqpb1/bn2pnp1/3PN3/1p2P3/2N2Q1p/PPPBBPPP/R3K2R", "a1 e1 h1 a8 e8 h8"), 2, 2039),
+        (position(CROWDED, "a1 e1 h1 a8 e8 h8"), 2, 2039),
         (position("8/2p5/3p4/KP5r/1R3p1k/8/4P1P1/8"), 3, 2812),
         (position("r3k2r/Pppp1ppp/1b3nbN/nP6/BBP1P3/q4N2/Pp1P2PP/R2Q1RK1", "a8 e8 h8"), 3, 9467),
         (position("rnbq1k1r/pp1Pbppp/2p5/8/2B5/8/PPP1NnPP/RNBQK2R", "a1 e1 h1"), 2, 1486),
@@ -57,14 +59,16 @@ def test_exactly_the_legal_moves_are_accepted(start, depth, lines):
 
 def test_notation_says_no_more_than_is_needed_to_tell_pieces_apart():
     queens = position("6k1/8/8/8/Q7/8/8/Q2Q3K")
-    assert [play(queens, f"Q{origin}d4")[0] for origin in ("d1", "a4", "a1")] == ["Qdd4", "Q4d4", "Qa1d4"]
+    written = [play(queens, f"Q{origin}d4")[0] for origin in ("d1", "a4", "a1")]
+    assert written == ["Qdd4", "Q4d4", "Qa1d4"]
     one_knight_pinned = position("4k3/8/8/b7/8/2N5/8/4K1N1")
     assert play(one_knight_pinned, "Nge2")[0] == "Ne2"
 
 
 def replayed(spark, tmp_path, texts: list[str], *columns: str) -> list[tuple]:
     lines = [("a.pgn", n, line) for n, line in enumerate("\n".join(texts).encode().split(b"\n"))]
-    return rows_of(replay_legal_moves(spark, samples.write_tables(tmp_path, pgn_lines=lines)), *columns)
+    folder = samples.write_tables(tmp_path, pgn_lines=lines)
+    return rows_of(replay_legal_moves(spark, folder), "game_id", "ply", "san", *columns)
 
 
 def test_games_are_staged_up_to_their_first_fault(spark, tmp_path):
@@ -76,8 +80,8 @@ def test_games_are_staged_up_to_their_first_fault(spark, tmp_path):
         "*",
         '[FEN "8/8/8/8/8/8/4P3/K6k w - - 0 1"]\n1. e4 *',
     ]
-    rows = replayed(spark, tmp_path, texts, "game_id", "ply", "san", "clock_seconds", "written", "fault")
-    assert [row[2:4] for row in rows[:4]] == [("f3", 60), ("e5", None), ("g4", None), ("Qh4#", None)]
+    rows = replayed(spark, tmp_path, texts, "clock_seconds", "written", "fault")
+    assert [r[2:4] for r in rows[:4]] == [("f3", 60), ("e5", None), ("g4", None), ("Qh4#", None)]
     assert [row for row in rows if row[-1]] == [
         (2, 3, None, None, "Ke3", "illegal"),
         (3, 5, None, None, "Nd2", "ambiguous"),
@@ -95,5 +99,5 @@ def test_long_and_canonical_notation_of_random_games_stage_alike(spark, tmp_path
             long, (san, now) = rng.choice(list(options.items()))
             moves.append((long, san))
         games += zip(*moves)
-    rows = replayed(spark, tmp_path, [" ".join([*game, "*"]) for game in games], "game_id", "ply", "san")
+    rows = replayed(spark, tmp_path, [" ".join([*game, "*"]) for game in games])
     assert [san for *_, san in rows] == [san for canonical in games[1::2] for san in canonical * 2]

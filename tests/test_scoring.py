@@ -30,8 +30,8 @@ def test_numeric_columns_are_read_as_numbers(spark):
         black_elo=[Decimal("1234.50")] * 5,
         w_history=[0.25, 7.0, math.nan, 1e-9, None],
     )
-    columns = ("request.id", "white_elo", "black_elo", "white_smoothed_winrate", "white_is_first_game")
-    assert rows_of(request_matrix(requests), *columns) == [
+    columns = ("white_elo", "black_elo", "white_smoothed_winrate", "white_is_first_game")
+    assert rows_of(request_matrix(requests), "request.id", *columns) == [
         (0, 1850, 1234, 0.25, 0),
         (1, 3500, 1234, 1, 0),
         (2, 1500, 1234, 0.5, 1),
@@ -70,9 +70,11 @@ def test_each_sheet_is_read_by_its_own_header(spark, small_tables, tmp_path):
         (tmp_path / "in" / name).write_bytes("\n".join(lines).encode())
 
     renames = {"White Rating": "white_elo", "Elo": "black_elo"}
-    scored = score_sheets(spark, small_tables, [str(tmp_path / "in")], str(tmp_path / "out"), renames)
+    source, destination = str(tmp_path / "in"), str(tmp_path / "out")
+    scored = score_sheets(spark, small_tables, [source], destination, renames)
 
-    assert rows_of(scored.forecasts, "sheet_name", "line_no", "board", "white", "white_elo", "black_elo") == [
+    columns = ("sheet_name", "line_no", "board", "white", "white_elo", "black_elo")
+    assert rows_of(scored.forecasts, *columns) == [
         ("a.csv", 2, "1", 'Smith, "Al"', "1,850", None),
         ("a.csv", 4, "2", " padded ", None, None),
         ("a.csv", 8, "#6", "back\\slash", None, None),
@@ -87,4 +89,4 @@ def test_each_sheet_is_read_by_its_own_header(spark, small_tables, tmp_path):
         (7, "broken_quoting"),
     ]
     as_requests = score_requests(small_tables, scored.forecasts.drop(*PERCENTAGES))
-    assert rows_of(scored.forecasts, "board", *PERCENTAGES) == rows_of(as_requests, "board", *PERCENTAGES)
+    assert rows_of(scored.forecasts) == rows_of(as_requests, *scored.forecasts.columns)

@@ -59,11 +59,13 @@ def test_frequent_values_when_there_are_far_more_values_than_the_sketch_holds(sp
     rng, share = random.Random(8), 0.004
     values = [str(int(rng.paretovariate(0.15))) for _ in range(200_000)]
     exact, bar = Counter(values), share * len(values)
-    found = sketches.frequent_values(samples.columns(spark, value=values).repartition(5), "value", share)
+    rows = samples.columns(spark, value=values).repartition(5)
+    found = sketches.frequent_values(rows, "value", share)
     estimates = dict(rows_of(found, "value", "occurrences"))
 
     assert len(exact) > 40_000
-    assert {v for v in exact if exact[v] >= bar} <= set(estimates) <= {v for v in exact if exact[v] >= bar / 2}
+    assert all(value in estimates for value, count in exact.items() if count >= bar)
+    assert all(exact[value] >= bar / 2 for value in estimates)
     assert all(abs(estimate - exact[value]) <= bar / 4 for value, estimate in estimates.items())
 
 

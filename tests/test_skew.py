@@ -17,12 +17,14 @@ from tests.compare import assert_same, rows_of
 @pytest.fixture
 def skewed(spark):
     """30,000 rows, half of them under key 0, with positions that bunch up."""
-    return spark.range(30_000).selectExpr("if(id % 2 = 0, 0, id % 1001) AS key", "id * id * id AS at")
+    ids = spark.range(30_000)
+    return ids.selectExpr("if(id % 2 = 0, 0, id % 1001) AS key", "id * id * id AS at")
 
 
 def test_a_hot_group_is_cut_into_even_consecutive_blocks(skewed):
     blocked = Blocks(skewed, ["key"], "at").assign(skewed)
-    hot = rows_of(blocked.where("key = 0").groupBy(BLOCK).agg(F.min("at"), F.max("at"), F.count("*")))
+    extent = F.min("at"), F.max("at"), F.count("*")
+    hot = rows_of(blocked.where("key = 0").groupBy(BLOCK).agg(*extent))
     assert max(size for *_, size in hot) < 30_000 / 8
     assert all(earlier[2] < later[1] for earlier, later in zip(hot, hot[1:]))
     assert blocked.where(f"key <> 0 AND {BLOCK} IS NOT NULL").isEmpty()
@@ -32,7 +34,8 @@ def test_a_hot_group_is_cut_into_even_consecutive_blocks(skewed):
 def test_running_totals_match_a_sequential_pass(spark, keys):
     values = random.Random(2).choices(range(-50, 50), k=700)
     rows = samples.columns(spark, key=["k"] * 700, at=[n**5 - 10**9 for n in range(700)], x=values)
-    running = with_running(rows.repartition(5), keys, "at", {"total": F.col("x")}, {"most": F.col("x")})
+    x = F.col("x")
+    running = with_running(rows.repartition(5), keys, "at", sums={"total": x}, maxima={"most": x})
     _, totals, maxima = zip(*rows_of(running, "at", "total", "most"))
     assert totals == (0, *accumulate(values[:-1]))
     assert maxima == (None, *accumulate(values[:-1], max))
@@ -41,19 +44,21 @@ def test_running_totals_match_a_sequential_pass(spark, keys):
 def test_lookback_reaches_across_its_ranges(spark):
     rows = spark.range(-5000, 9000).selectExpr("'k' AS key", "id AS at")
     seen = with_lookback(rows, "key", "at", 3, "back", lambda window: F.lag("at", 3).over(window))
-    assert rows_of(seen, "at", "back") == [(n, n - 3 if n > -4998 else None) for n in range(-5000, 9000)]
+    expected = [(n, n - 3 if n > -4998 else None) for n in range(-5000, 9000)]
+    assert rows_of(seen, "at", "back") == expected
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(values=st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=30), data=st.data())
 def test_any_rank_is_found_exactly(spark, values, data):
     rank = data.draw(st.integers(0, len(values) - 1))
-    assert OrderStatistics.of(samples.columns(spark, x=values), "x").at(rank) == sorted(values)[rank]
+    statistics = OrderStatistics.of(samples.columns(spark, x=values), "x")
+    assert statistics.at(rank) == sorted(values)[rank]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("broadcast_rows", [0, 10_000])
-def test_a_lookup_equals_a_plain_join_whichever_way_it_runs(spark, configure, skewed, how, broadcast_rows):
+def test_a_lookup_equals_a_plain_join(spark, configure, skewed, how, broadcast_rows):
     configure(BROADCAST_ROWS_SETTING, broadcast_rows)
     rows = skewed.withColumn("key", F.nullif("key", F.lit(7)))
     table = spark.range(600).selectExpr("id AS key", "string(id) AS name")

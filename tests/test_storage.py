@@ -38,7 +38,7 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
 
 
 def test_a_version_replaces_only_the_tables_that_it_has(spark, tmp_path):
-    path = samples.write_tables(tmp_path, star_players=[(1, "old")], star_openings=[(2, "A00", "x")])
+    path = samples.write_tables(tmp_path, star_players=[(1, "a")], star_openings=[(2, "A00", "x")])
     folder = TableFolder(spark, path)
     folder.publish(fact_game=samples.frame(spark, "fact_game", [(3, *[None] * 9)]))
     folder.publish(dim_player=samples.frame(spark, "dim_player", []))
@@ -62,7 +62,8 @@ def test_the_newest_complete_snapshot_is_chosen_by_its_stamp(spark, tmp_path):
 
     baselines = baselines_from_snapshot(spark, root)
     assert rows_of(baselines.report, "train_rows", "holdout_rows") == [(1, 1)]
-    assert not {"total_moves", "opening", "eco"} & {*baselines.train.columns, *baselines.holdout.columns}
+    for handed_on in (baselines.train, baselines.holdout):
+        assert {"total_moves", "opening", "eco"}.isdisjoint(handed_on.columns)
 
 
 def test_a_snapshot_written_by_plain_spark_counts(spark, tmp_path):

@@ -73,7 +73,8 @@ def test_the_star_catches_up_with_late_games_and_moves(spark, odd_tables, tmp_pa
 
 
 def test_form_follows_game_order_not_arrival_order(spark, tmp_path):
-    long_history = [samples.game(100 + n, "hub", result=samples.RESULTS[n * n % 7 % 3]) for n in range(900)]
+    results = [samples.RESULTS[n * n % 7 % 3] for n in range(900)]
+    long_history = [samples.game(n, "hub", result=r) for n, r in enumerate(results, start=100)]
     games = {"games": samples.odd_rows()["games"] + long_history}
     folders = [str(tmp_path / name) for name in ("games", "out")]
     run_with_stops(lambda: form.maintain_form(spark, *folders), tmp_path, games)
@@ -109,7 +110,8 @@ def test_each_forecast_counts_once(spark, odd_tables, tmp_path):
 
 
 def test_an_upsert_log_stays_right_and_short_through_compaction(spark, tmp_path):
-    log = UpsertLog(spark, str(tmp_path), {"names": (schemas.DIM_PLAYER, ["player_id"])}, compact_every=3)
+    tables = {"names": (schemas.DIM_PLAYER, ["player_id"])}
+    log = UpsertLog(spark, str(tmp_path), tables, compact_every=3)
     apply, expected = log.sink(lambda rows: {"names": rows}), {}
     for batch_id in range(7):
         changes = {batch_id % 4: f"batch {batch_id}", 10 + batch_id: None}

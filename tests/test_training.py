@@ -26,15 +26,16 @@ def games(spark):
     return samples.frame(spark, "games", GAMES)
 
 
-def test_the_minimal_model_beats_the_class_shares_and_keeps_up_with_the_rating_rule(spark, large_tables):
+def test_the_minimal_model_beats_the_class_shares_and_matches_the_rating_rule(spark, large_tables):
     forecasts = train_minimal_model(spark, large_tables)
     measured = metrics.forecast_metrics(forecasts).first()
     split = GameSplit(read_games(spark, large_tables))
-    shares = [split.class_counts[target] / split.train_rows for (target,) in rows_of(forecasts, "target")]
+    shares = [split.class_counts[row.target] / split.train_rows for row in forecasts.collect()]
+    baselines = baseline_report(spark, large_tables).first()
 
     assert measured.usable_rows == split.holdout_rows
     assert measured.log_loss < -np.log(shares).mean()
-    assert measured.accuracy > baseline_report(spark, large_tables).first().higher_elo_accuracy - 0.01
+    assert measured.accuracy > baselines.higher_elo_accuracy - 0.01
     assert forecasts.where("abs(p_white + p_black + p_draw - 1) > 1e-12").isEmpty()
 
 
@@ -89,6 +90,6 @@ def test_the_search_picks_the_earliest_best_trial_without_seeing_the_holdout(spa
 def test_the_linear_yardstick_reproduces_the_training_class_shares(spark, small_tables):
     forecasts = train_linear_baseline(spark, small_tables)
     split = GameSplit(read_games(spark, small_tables))
-    expected_games = forecasts.where("split = 'train'").groupBy().sum("p_white", "p_black", "p_draw")
+    sums = forecasts.where("split = 'train'").groupBy().sum("p_white", "p_black", "p_draw").first()
     assert forecasts.count() == split.clean_rows
-    assert tuple(expected_games.first()) == pytest.approx(tuple(split.class_counts.values()), abs=0.01)
+    assert dict(enumerate(sums)) == pytest.approx(split.class_counts, abs=0.01)
