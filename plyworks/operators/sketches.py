@@ -59,17 +59,15 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     # A frequent-items sketch that tracks k values is off by less than 3.5 / k of the total.
     tracked = math.ceil(3.5 / (min_share / 4))
     most_reported = math.ceil(2 / min_share)
-    # Spark cannot combine no sketches at all, so a null, which is not counted, makes sure of one.
-    one_null = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None))
     return (
-        rows.select(column)
-        .union(one_null)
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"),
             F.count(column).alias("total"),
         )
+        # Without a key, a task that has no sketches would still try to combine them, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

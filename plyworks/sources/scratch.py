@@ -102,7 +102,7 @@ class RollingCache:
     def keep(self, state: RDD) -> RDD:
         """Cache the next state, and let go of those that it no longer depends on."""
         self._release(keep=1)
-        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         self._states_kept += 1
         if self._states_kept % self._interval == 0:
             state.checkpoint()

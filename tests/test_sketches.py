@@ -55,7 +55,9 @@ def test_sequences_follow_consecutive_plies_only(spark, odd_tables):
     ]
 
 
-def test_frequent_values_when_there_are_far_more_values_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("coalesce_empty_tasks", ["true", "false"])
+def test_frequent_values_among_more_than_the_sketch_holds(spark, configure, coalesce_empty_tasks):
+    configure("spark.sql.adaptive.enabled", coalesce_empty_tasks)
     rng, share = random.Random(8), 0.004
     values = [str(int(rng.paretovariate(0.15))) for _ in range(200_000)]
     exact, bar = Counter(values), share * len(values)
