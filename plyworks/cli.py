@@ -24,6 +24,15 @@ from plyworks.sources.warehouse import Connection, Warehouse
 from plyworks.streaming import dumps, form, metrics, requests, star
 from plyworks.streaming.runner import Pace
 
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
+
+
+_ASSIGNMENTS = {"action": "append", "default": [], "type": _assignment}
 _ARGUMENTS = {
     "dumps": {"nargs": "+", "help": "PGN files (plain or .zst), folders or patterns"},
     "staged": {"help": "folder of the staged store"},
@@ -48,7 +57,7 @@ _ARGUMENTS = {
     "--features": {"choices": list(FEATURE_SETS), "default": "full"},
     "--trials": {"type": int, "default": TRIALS},
     "--seed": {"type": int, "default": 42},
-    "--rename": {"action": "append", "default": [], "metavar": "HEADER=FIELD"},
+    "--rename": {**_ASSIGNMENTS, "metavar": "HEADER=FIELD"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, e.g. '1 minute'; else run once"},
     "--files-per-batch": {"type": int},
 }
@@ -68,10 +77,6 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-def _pairs(assignments: Sequence[str]) -> dict[str, str]:
-    return dict(assignment.split("=", 1) for assignment in assignments)
-
-
 def _pace(args: argparse.Namespace) -> Pace:
     return Pace(args.files_per_batch, args.every)
 
@@ -205,7 +210,7 @@ def score(spark, args):
 @_command("model", "sheets", "out", "--rename")
 def score_sheets(spark, args):
     """Score tournament CSV sheets and write the forecasts as CSV."""
-    renames = scoring.SHEET_RENAMES | _pairs(args.rename)
+    renames = scoring.SHEET_RENAMES | dict(args.rename)
     scored = scoring.score_sheets(spark, args.model, args.sheets, args.out, renames)
     show("Quarantined lines", scored.quarantine.groupBy("problem").count())
 
@@ -260,7 +265,7 @@ def query(spark, args):
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plyworks", description="Chess game analytics on Spark.")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **_ASSIGNMENTS)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
@@ -279,4 +284,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:28} {function.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(build_session(_pairs(args.conf)), args)
+    try:
+        args.run(build_session(dict(args.conf)), args)
+    except (FileNotFoundError, ValueError) as problem:
+        raise SystemExit(f"plyworks: {problem}") from problem

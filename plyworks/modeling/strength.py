@@ -105,7 +105,8 @@ class _Evaluator:
         """Evaluate each player's `logit`, and put it and its step at the front of their history."""
         logits, paired = Lookup(players, ["username"]), self._meetings
         for side in "ab":
-            paired = logits.attach(paired, {"username": side, "logit": f"logit_{side}"})
+            names = {"username": side, "logit": f"logit_{side}"}
+            paired = logits.attach(paired, names, keys_from=self._meetings)
         sums = paired.select(self._sides).groupBy("username").agg(*self._sums)
         state = sums.join(players.rows, "username").select(self._state)
         return materialize(state, self._folder, **self._measures)

@@ -21,7 +21,7 @@ _SLOTS = 1 << 16
 _SALTS_PER_TASK = 16
 
 
-def fits_broadcast(table: Materialized) -> bool:
+def _fits_broadcast(table: Materialized) -> bool:
     """Whether a written table was measured to be small enough to send to every executor."""
     spark = table.rows.sparkSession
     row_limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
@@ -30,29 +30,37 @@ def fits_broadcast(table: Materialized) -> bool:
     )
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle-join `rows` to `table`, dealing out each key that would more than fill a task.
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
 
-    `table` rows are copied once per salt, and only if their key is hot. A row's salt is its hash,
-    so a task that is run again deals alike. Exact copies therefore share a salt; if there are
-    very many, the adaptive skew join splits their partition.
-    """
-    spark = rows.sparkSession
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    loads = dict(rows.groupBy(slot).count().collect())
-    fair_share = sum(loads.values()) / shuffle_partitions(spark)
-    hot = {
-        at: math.ceil(_SALTS_PER_TASK * load / fair_share)
-        for at, load in loads.items()
+
+def _salts_by_hot_slot(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The slots that would more than fill a task, of which there are fewer than tasks."""
+    loads = dict(rows.groupBy(_slot(keys)).count().collect())
+    fair_share = sum(loads.values()) / min(shuffle_partitions(rows.sparkSession), _SLOTS // 4)
+    return {
+        slot: math.ceil(_SALTS_PER_TASK * load / fair_share)
+        for slot, load in loads.items()
         if load > fair_share
     }
-    if not hot:
-        return rows.join(table.hint("merge"), list(keys), how)
 
-    hot_slots = spark.createDataFrame(pa.table({"_slot": list(hot), "_salts": list(hot.values())}))
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, int]
+) -> DataFrame:
+    """Shuffle-join `rows` to `table`, dealing the keys in `hot` slots out over their salts.
+
+    `table` rows are copied once per salt. A row's salt is its hash, so a task that is run again
+    deals alike. Exact copies therefore share a salt; if there are very many, the adaptive skew
+    join splits their partition.
+    """
+    if not hot:
+        return rows.join(table.hint("merge"), keys, how)
+    listed = pa.table({"_slot": list(hot), "_salts": list(hot.values())})
+    hot_slots = F.broadcast(rows.sparkSession.createDataFrame(listed))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("_slot", slot).join(F.broadcast(hot_slots), "_slot", "left")
+        counted = side.withColumn("_slot", _slot(keys)).join(hot_slots, "_slot", "left")
         return counted.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
@@ -73,14 +81,19 @@ class Lookup:
         stored = table if isinstance(table, Materialized) else materialize(table, folder)
         self._table = stored.rows
         self._keys = list(keys)
-        self._is_small = fits_broadcast(stored)
+        self._is_small = _fits_broadcast(stored)
 
     def attach(
-        self, rows: DataFrame, names: Mapping[str, str] | None = None, how: str = "left"
+        self,
+        rows: DataFrame,
+        names: Mapping[str, str] | None = None,
+        how: str = "left",
+        keys_from: DataFrame | None = None,
     ) -> DataFrame:
         """Join the table to `rows` by a left, inner, semi or anti join.
 
         `names` picks table columns, the keys among them, and says what they are called in `rows`.
+        If `rows` is costly to compute, `keys_from` is a table it came from to find hot keys in.
         """
         table, keys = self._table, self._keys
         if names:
@@ -88,4 +101,5 @@ class Lookup:
             keys = [names[key] for key in keys]
         if self._is_small:
             return rows.join(F.broadcast(table), keys, how)
-        return salted_join(rows, table, keys, how)
+        hot = _salts_by_hot_slot(rows if keys_from is None else keys_from, keys)
+        return _salted_join(rows, table, keys, how, hot)

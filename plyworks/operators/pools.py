@@ -69,7 +69,8 @@ def _component_labels(links: DataFrame, folder: str, few_links: int) -> DataFram
         passes.append(materialize(_stand_ins(remaining.rows, seed), folder))
         stand_ins, contracted = Lookup(passes[-1], ["name"]), remaining.rows
         for end in "ab":
-            contracted = stand_ins.attach(contracted, {"name": end, "stand_in": f"new_{end}"})
+            names = {"name": end, "stand_in": f"new_{end}"}
+            contracted = stand_ins.attach(contracted, names, keys_from=remaining.rows)
         remaining = materialize(_links(contracted, "new_a", "new_b"), folder)
         if remaining.row_count <= few_links:
             break

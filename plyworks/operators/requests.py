@@ -66,18 +66,19 @@ def with_archived_form(table: DataFrame, player_form: DataFrame) -> DataFrame:
     Adds white_games_prior and black_games_prior. An unknown player is left without history.
     """
     archive = Lookup(player_form, ["username", "color"])
-    for side, color in COLORS.items():
+    colors = {f"_{side}_color": F.lit(color) for side, color in COLORS.items()}
+    seated = table.drop("w_history", "w_form", "b_history", "b_form").withColumns(colors)
+    looked_up = seated
+    for side in COLORS:
         names = {
             "username": side,
-            "color": "_color",
+            "color": f"_{side}_color",
             "games": f"{side}_games_prior",
             "smoothed_winrate": f"{side[0]}_history",
             "recent_form": f"{side[0]}_form",
         }
-        unclaimed = table.drop(names["smoothed_winrate"], names["recent_form"])
-        table = archive.attach(unclaimed.withColumn("_color", F.lit(color)), names)
-        table = table.drop("_color").fillna(0, [names["games"]])
-    return table
+        looked_up = archive.attach(looked_up, names, keys_from=seated).fillna(0, [names["games"]])
+    return looked_up.drop(*colors)
 
 
 def hourly_quality(table: DataFrame) -> DataFrame:

@@ -91,10 +91,11 @@ def build_star(games: DataFrame, features: DataFrame) -> Star:
 
 def with_player_keys(games: DataFrame, players: DataFrame) -> DataFrame:
     """Look both players up in a dimension with one row per name, whatever its key scheme."""
-    keys = Lookup(players, ["username"])
+    keys, keyed = Lookup(players, ["username"]), games
     for side in ("white", "black"):
-        games = keys.attach(games, {"username": side, "player_id": f"{side}_player_id"})
-    return games
+        names = {"username": side, "player_id": f"{side}_player_id"}
+        keyed = keys.attach(keyed, names, keys_from=games)
+    return keyed
 
 
 def with_opening_key(games: DataFrame, openings: DataFrame) -> DataFrame:
@@ -105,9 +106,10 @@ def with_opening_key(games: DataFrame, openings: DataFrame) -> DataFrame:
 def with_names(star: Star) -> DataFrame:
     """The facts with white, black, eco and opening, from dimensions whose keys are unique."""
     facts = Lookup(star.dim_opening, ["opening_id"]).attach(star.fact_game)
-    names = Lookup(star.dim_player, ["player_id"])
+    players = Lookup(star.dim_player, ["player_id"])
     for side in ("white", "black"):
-        facts = names.attach(facts, {"player_id": f"{side}_player_id", "username": side})
+        names = {"player_id": f"{side}_player_id", "username": side}
+        facts = players.attach(facts, names, keys_from=star.fact_game)
     return facts
 
 
@@ -156,11 +158,11 @@ def rekey(old: Star) -> Star:
     openings = Lookup(_resolved(old.dim_opening, "opening_id", opening_key()), ["old_key"])
     sources = {"dim_player": (players, "player_id"), "dim_opening": (openings, "opening_id")}
 
-    facts = old.fact_game.withColumnsRenamed({key: f"old_{key}" for key in FOREIGN_KEYS})
-    unresolved = F.lit(0)
+    unkeyed = old.fact_game.withColumnsRenamed({key: f"old_{key}" for key in FOREIGN_KEYS})
+    facts, unresolved = unkeyed, F.lit(0)
     for key, dimension in FOREIGN_KEYS.items():
         lookup, new_key = sources[dimension]
-        facts = lookup.attach(facts, {"old_key": f"old_{key}", new_key: key})
+        facts = lookup.attach(facts, {"old_key": f"old_{key}", new_key: key}, keys_from=unkeyed)
         unresolved += (F.col(f"old_{key}").isNotNull() & F.col(key).isNull()).cast("int")
 
     names = old.dim_player.select("username").dropna().distinct()

@@ -41,7 +41,7 @@ def test_from_dumps_to_forecasts(spark, tmp_path, capsys):
 
 def test_loading_without_a_password_is_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("DB_PASSWORD", raising=False)
-    with pytest.raises(ValueError, match="DB_PASSWORD"):
+    with pytest.raises(SystemExit, match="DB_PASSWORD"):
         main(["load", str(tmp_path), str(tmp_path / "reports")])
 
 
