@@ -1,5 +1,7 @@
 """From pairing requests to model features, and checks on how that went."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
@@ -30,19 +32,28 @@ def _fields(table: DataFrame) -> dict[str, Column]:
 def request_matrix(table: DataFrame) -> DataFrame:
     """The `REQUEST` struct, all model features and the `applied_category` of every request."""
     field = _fields(table)
-    # Text is read in one projection and checked in the next, so that each is parsed only once.
-    read = {"game_category": requests.sanitize_category(field["game_category"])}
-    checked = {"elo_diff": features.elo_diff(F.col("white_elo"), F.col("black_elo"))}
-    for time in ("base_time", "increment"):
-        read[time] = requests.read_number(field[time])
-        checked[time] = requests.sanitize_time(F.col(time))
+
+    def read_pair(reader: Callable[[Column], Column], *names: str) -> Column:
+        return F.transform(F.array(*(field[name] for name in names)), reader)
+
+    # Text is parsed once, in a projection of its own, and checked in the next. Reading fields in
+    # pairs also keeps the generated methods short enough for the JVM to compile.
+    read = {
+        "game_category": requests.sanitize_category(field["game_category"]),
+        "times": read_pair(requests.read_number, "base_time", "increment"),
+    }
+    checked = {
+        "elo_diff": features.elo_diff(F.col("white_elo"), F.col("black_elo")),
+        "base_time": requests.sanitize_time(F.get("times", 0)),
+        "increment": requests.sanitize_time(F.get("times", 1)),
+    }
     for side in COLORS:
-        history, form = field[f"{side[0]}_history"], field[f"{side[0]}_form"]
-        rates = (f"{side}_smoothed_winrate", f"{side}_recent_form")
+        history, form, rates = f"{side[0]}_history", f"{side[0]}_form", f"{side}_rates"
         read[f"{side}_elo"] = requests.sanitize_rating(field[f"{side}_elo"])
-        read[f"{side}_is_first_game"] = features.flag(requests.is_absent(history))
-        read.update(zip(rates, map(requests.read_rate, (history, form))))
-        checked.update(zip(rates, requests.sanitize_rates(*map(F.col, rates))))
+        read[f"{side}_is_first_game"] = features.flag(requests.is_absent(field[history]))
+        read[rates] = read_pair(requests.read_rate, history, form)
+        winrate, recent_form = requests.sanitize_rates(F.get(rates, 0), F.get(rates, 1))
+        checked |= {f"{side}_smoothed_winrate": winrate, f"{side}_recent_form": recent_form}
 
     computed = features.derived_features()
     computed |= features.indicators("game_category", features.CATEGORY_LEVELS)
@@ -109,7 +120,7 @@ def serving_differences(matrix: DataFrame, tolerance: float = 1e-9) -> DataFrame
     for side in COLORS:
         known = F.col(f"{side}_is_first_game") == 0
         sent += [
-            F.col(f"{side}_elo").cast("decimal(20,0)").cast("string"),
+            F.col(f"{side}_elo").cast("decimal(20,0)").cast("string").alias(f"{side}_elo"),
             F.when(known, F.col(f"{side}_smoothed_winrate")).alias(f"{side[0]}_history"),
             F.when(known, F.col(f"{side}_recent_form")).alias(f"{side[0]}_form"),
         ]

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plyworks import schemas
 from plyworks.operators.metrics import accuracy, from_stored, log_loss, row_counts
+from plyworks.streaming.repeats import first_deliveries
 from plyworks.streaming.runner import Pace
 from plyworks.streaming.sinks import UpsertLog
 
@@ -15,7 +16,8 @@ def maintain_metrics(
     spark: SparkSession, forecasts_dir: str, out_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Count each forecast once, however often it is delivered, and update the runs it touches."""
-    fresh = pace.watch(spark, forecasts_dir, "scored_games").dropDuplicates(["run_name", "row_no"])
+    delivered = pace.watch(spark, forecasts_dir, "scored_games")
+    fresh = first_deliveries(delivered, ["run_name", "row_no"])
     measured = from_stored(fresh).groupBy("run_name").agg(*row_counts(), accuracy(), log_loss())
     sink = UpsertLog(spark, out_dir, _TABLES).sink(lambda runs: {"run_metrics": runs})
     return pace.start(spark, measured.writeStream.outputMode("update").foreachBatch(sink), out_dir)

@@ -1,7 +1,4 @@
-"""Scoring and monitoring pairing requests as they arrive.
-
-A retry can come any time later, so request ids are remembered for good, without a watermark.
-"""
+"""Scoring and monitoring pairing requests as they arrive, each once despite retries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +9,7 @@ from plyworks.operators.requests import hourly_quality
 from plyworks.plans.scoring import score_requests
 from plyworks.sources import files
 from plyworks.sources.tables import read_parquet
+from plyworks.streaming.repeats import first_deliveries
 from plyworks.streaming.runner import Pace
 from plyworks.streaming.sinks import UpsertLog
 
@@ -21,15 +19,15 @@ _QUALITY_TABLES = {
 }
 
 
-def _first_deliveries(spark: SparkSession, requests_dir: str, pace: Pace) -> DataFrame:
-    return pace.watch(spark, requests_dir, "pairings").dropDuplicates(["request_id"])
+def _new_requests(spark: SparkSession, requests_dir: str, pace: Pace) -> DataFrame:
+    return first_deliveries(pace.watch(spark, requests_dir, "pairings"), ["request_id"])
 
 
 def answer_requests(
     spark: SparkSession, model_path: str, requests_dir: str, out_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append one forecast per request to the table `answers`, through Spark's exactly-once sink."""
-    scored = score_requests(model_path, _first_deliveries(spark, requests_dir, pace))
+    scored = score_requests(model_path, _new_requests(spark, requests_dir, pace))
     writer = scored.select(schemas.ANSWERS.names).writeStream.format("parquet")
     return pace.start(spark, writer.option("path", files.join(out_dir, "answers")), out_dir)
 
@@ -54,7 +52,7 @@ def monitor_requests(
             "untimed_requests": requests.where(F.isnull("requested_at")),
         }
 
-    writer = _first_deliveries(spark, requests_dir, pace).writeStream
+    writer = _new_requests(spark, requests_dir, pace).writeStream
     return pace.start(spark, writer.foreachBatch(log.sink(changes_of)), out_dir)
 
 

@@ -64,26 +64,32 @@ class UpsertLog:
             layers = [layer.join(wanted, list(keys), "semi") for layer in layers]
         return _latest_per_key(layers, keys).select(schema.names)
 
+    def _last_batch(self) -> int:
+        latest = self._folder.latest()
+        return int(latest.label.split("-")[1]) if latest else -1
+
+    def _publish(self, batch_id: int, changes: Mapping[str, DataFrame]) -> None:
+        compact = len(self._since_whole()) >= self._compact_every
+        written = {}
+        for table, (schema, keys) in self._tables.items():
+            layers = [*(self._layers(table) if compact else []), changes[table].to(schema)]
+            written[f"{table}_changes"] = _latest_per_key(layers, keys)
+        label = f"batch-{batch_id}-{_WHOLE}" if compact else f"batch-{batch_id}"
+        self._folder.publish(label, **written)
+
     def sink(
         self, changes_of: Callable[[DataFrame], Mapping[str, DataFrame]]
     ) -> Callable[[DataFrame, int], None]:
         """A `foreachBatch` function that upserts what `changes_of` gives for each table."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            last_batch = self._last_batch()
+            if batch_id < last_batch:
+                raise RuntimeError(f"{self._folder.path} is ahead of the stream's checkpoint")
             with workspace(batch.sparkSession) as folder:
                 # Even a replayed batch is run to its end, or Spark would not commit its state.
                 arrived = materialize(batch, folder)
-                layers = self._since_whole()
-                is_replay = layers and int(layers[-1].label.split("-")[1]) >= batch_id
-                if is_replay or not arrived.row_count:
-                    return
-                compact = len(layers) >= self._compact_every
-                written = {}
-                for table, rows in changes_of(arrived.rows).items():
-                    schema, keys = self._tables[table]
-                    beneath = self._layers(table) if compact else []
-                    written[f"{table}_changes"] = _latest_per_key([*beneath, rows.to(schema)], keys)
-                label = f"batch-{batch_id}-{_WHOLE}" if compact else f"batch-{batch_id}"
-                self._folder.publish(label, **written)
+                if batch_id > last_batch and arrived.row_count:
+                    self._publish(batch_id, changes_of(arrived.rows))
 
         return apply

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from plyworks import schemas
@@ -119,3 +120,5 @@ def test_an_upsert_log_stays_right_and_short_through_compaction(spark, tmp_path)
         expected |= changes
         assert rows_of(log.read("names")) == sorted(expected.items())
         assert len({Path(path).parent for path in log.read("names").inputFiles()}) <= 3
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        apply(samples.frame(spark, "dim_player", []), 0)
