@@ -12,8 +12,8 @@ from plyworks.sources import files
 from plyworks.sources.scratch import Materialized, materialize
 
 BROADCAST_ROWS_SETTING = "spark.plyworks.broadcastRows"
-BROADCAST_ROWS = 2_000_000
-BROADCAST_BYTES = 64 << 20
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 # Keys are counted in this many hash slots, so counting them shuffles a bounded number of rows.
 _SLOTS = 1 << 16
@@ -21,7 +21,7 @@ _SLOTS = 1 << 16
 _SALTS_PER_TASK = 16
 
 
-def _fits_broadcast(table: Materialized) -> bool:
+def fits_broadcast(table: Materialized) -> bool:
     """Whether a written table was measured to be small enough to send to every executor."""
     spark = table.rows.sparkSession
     row_limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
@@ -81,7 +81,7 @@ class Lookup:
         stored = table if isinstance(table, Materialized) else materialize(table, folder)
         self._table = stored.rows
         self._keys = list(keys)
-        self._is_small = _fits_broadcast(stored)
+        self._is_small = fits_broadcast(stored)
 
     def attach(
         self,

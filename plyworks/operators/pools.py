@@ -1,19 +1,9 @@
-"""Pools of players who are linked by games: the connected components of who played whom.
+"""Pools of players who are linked by games: the connected components of who played whom."""
 
-The method is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every player
-is replaced by the neighbour, or self, with the lowest hash. That never splits or joins a pool,
-never adds a link and removes a constant share of the linked players, so even a long chain takes
-logarithmically many passes over an ever smaller table. When few links are left, more passes would
-be all overhead, and one task resolves the rest.
-"""
-
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.operators.components import FEW_LINKS, component_labels
 from plyworks.operators.lookup import Lookup
 from plyworks.operators.star import all_players
 from plyworks.sources.scratch import materialize, workspace
@@ -21,76 +11,15 @@ from plyworks.sources.scratch import materialize, workspace
 # Names that stand for nobody in particular, and so link nobody.
 ANONYMOUS = ("Unknown", "")
 
-FEW_LINKS = 50_000
-
-
-def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """Each unordered pair of two different names once, as (a, b)."""
-    different = pairs.where(F.col(one) != F.col(other))
-    ordered = different.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ordered.distinct()
-
-
-def _stand_ins(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked name, the `stand_in` with the lowest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"]
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("name"), F.least(*ends).alias("lowest"))
-        .groupBy("name")
-        .agg(F.min("lowest")["name"].alias("stand_in"))
-    )
-
-
-def _label_few(links: DataFrame) -> DataFrame:
-    """(name, label) for the last few links, by union-find in one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(name: str) -> str:
-            while (parent := parents.setdefault(name, name)) != name:
-                parents[name], name = parents[parent], parent
-            return name
-
-        for batch in batches:
-            for one, other in zip(*batch.to_pydict().values()):
-                parents[root(one)] = root(other)
-        if parents:
-            yield pa.record_batch({"name": list(parents), "label": list(map(root, parents))})
-
-    return links.coalesce(1).mapInArrow(label, "name string, label string")
-
-
-def _component_labels(links: DataFrame, folder: str, few_links: int) -> DataFrame:
-    """For each linked name, a `label` that exactly the names of its component share."""
-    remaining = materialize(links, folder)
-    passes = []
-    for seed in count():
-        passes.append(materialize(_stand_ins(remaining.rows, seed), folder))
-        stand_ins, contracted = Lookup(passes[-1], ["name"]), remaining.rows
-        for end in "ab":
-            names = {"name": end, "stand_in": f"new_{end}"}
-            contracted = stand_ins.attach(contracted, names, keys_from=remaining.rows)
-        remaining = materialize(_links(contracted, "new_a", "new_b"), folder)
-        if remaining.row_count <= few_links:
-            break
-
-    labels = _label_few(remaining.rows)
-    for earlier in reversed(passes):
-        later = Lookup(labels, ["name"], folder)
-        followed = later.attach(earlier.rows, {"name": "stand_in", "label": "label"})
-        labels = followed.select("name", F.coalesce("label", "stand_in").alias("label"))
-    return labels
-
 
 def find_pools(games: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """Every player with their `pool`, which is named after its least member, and its size."""
     players = all_players(games).where(~F.col("username").isin(*ANONYMOUS))
     named = games.where(~F.col("white").isin(*ANONYMOUS) & ~F.col("black").isin(*ANONYMOUS))
     with workspace(games.sparkSession) as folder:
-        labels = _component_labels(_links(named, "white", "black"), folder, few_links)
+        labels = component_labels(named.select("white", "black"), folder, few_links)
         members = materialize(
-            players.join(labels.withColumnRenamed("name", "username"), "username", "left").select(
+            players.join(labels.withColumnRenamed("node", "username"), "username", "left").select(
                 "username", F.coalesce("label", "username").alias("label")
             )
         ).rows
