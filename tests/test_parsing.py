@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,16 @@ def test_very_long_games_and_comments_are_read_whole(spark, extract):
     assert moves[-1][2] == "Kh1"
 
 
+@pytest.mark.parametrize(
+    ("extract", "aside"), [(parsing.extract_moves, ""), (parsing.extract_mainline, "(1. d4 (c4))")]
+)
+def test_half_a_million_plies_in_one_game_take_linear_time(spark, extract, aside):
+    text = F.repeat(F.lit(f"1. e4 {{ [%clk 0:00:07] }} {aside} "), 500_000).alias("movetext")
+    moves, started = extract(spark.range(1).toDF("game_id").select("*", text)), time.monotonic()
+    assert tuple(moves.agg(F.max("ply"), F.count(moves.columns[-1])).first()) == (500_000, 500_000)
+    assert time.monotonic() - started < 60
+
+
 def test_tags_fall_back_to_defaults_and_the_last_one_wins(spark):
     text = (
         '[White "a"]\n[White "b"]\n[White "\n[Black ""]\n[Broken]\n[WhiteElo "1500.0"]\n'
@@ -123,9 +134,17 @@ def test_invalid_bytes_are_replaced_as_python_replaces_them(spark):
     assert [text for (text,) in decoded.collect()] == expected
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 60, 10**9])
-def test_records_do_not_depend_on_where_blocks_end(spark, odd_tables, lines_per_block):
-    dumps = FramedDumps(read_table(spark, odd_tables, "pgn_lines"), lines_per_block=lines_per_block)
+@pytest.mark.parametrize(
+    ("lines_per_block", "row_order"),
+    [(1, None), (60, None), (10**9, None), (60, ["dump_name", "line_no"]), (60, ["line"])],
+)
+def test_records_do_not_depend_on_where_blocks_end(spark, odd_tables, lines_per_block, row_order):
+    lines = read_table(spark, odd_tables, "pgn_lines")
+    dumps = FramedDumps(
+        lines.orderBy(row_order) if row_order else lines,
+        lines_per_block=lines_per_block,
+        in_file_order=bool(row_order),
+    )
     assert_matches_sql(dumps.records.drop("header", "game_id"), GAME_RECORDS_SQL, odd_tables)
     assert_matches_sql(parsing.extract_games(dumps.games), DUMP_GAMES_SQL, odd_tables)
     assert_matches_sql(dumps.manifest(), DUMP_MANIFEST_SQL, odd_tables)
