@@ -21,7 +21,9 @@ _SCORED = pa.struct({"score": pa.float64(), "matches": _MATCHES})
 _COUNTS_IN_MEMORY = 500_000
 _LONGEST_TERM = 64
 _FIT_STEPS = 1000
-_PRIOR_VARIANCE = 10.0
+_PRIOR_VARIANCE = 30.0
+# A new term starts at up to this weight, as if it were also in this many undecided examples.
+_NEW_TERM_WEIGHT, _UNDECIDED_EXAMPLES = 4.5, 2
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
@@ -64,18 +66,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words that are in at least two more toxic examples than clean ones, clearest first."""
+def _candidate_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """First weights for the words that are in at least two more toxic examples than clean ones."""
     counts = examples.mapInArrow(_count_words, "term string, in_any long, in_toxic long")
-    leads = counts.groupBy("term").agg((2 * F.sum("in_toxic") - F.sum("in_any")).alias("lead"))
-    clear = leads.where((F.col("lead") >= 2) & (F.length("term") <= _LONGEST_TERM))
-    return [row.term for row in clear.orderBy(F.desc("lead"), "term").limit(max_terms).collect()]
+    lead, seen = 2 * F.sum("in_toxic") - F.sum("in_any"), F.sum("in_any")
+    # Among many words a lead of two comes about by chance, so only what goes beyond it counts.
+    weight = _NEW_TERM_WEIGHT * (lead - 2) / (seen + _UNDECIDED_EXAMPLES)
+    weighed = counts.groupBy("term").agg(weight.alias("weight"))
+    clear = weighed.where((F.col("weight") >= 0) & (F.length("term") <= _LONGEST_TERM))
+    return dict(clear.orderBy(F.desc("weight"), "term").limit(max_terms).collect())
 
 
 def _fit(prior: Lexicon, sample: pa.Table) -> Lexicon:
-    """Logistic regression with weights that are drawn to the prior's and cannot be negative.
+    """Logistic regression for the bias, a factor on all the prior's weights and a shift of each.
 
-    Fitting all terms together leaves no weight to words that merely occur beside real insults.
+    The factor lets rare terms gain from the evidence for all. Fitting the terms together takes the
+    weight off words that merely occur beside real insults.
     """
     matches, is_toxic = sample["matches"].combine_chunks(), sample["toxic"].to_numpy()
     rows = matches.value_parent_indices().to_numpy()
@@ -83,19 +89,22 @@ def _fit(prior: Lexicon, sample: pa.Table) -> Lexicon:
     terms = pc.index_in(names, pa.array(list(prior.weights), pa.string())).to_numpy()
     densities = densities.to_numpy()
 
-    start = np.array([*prior.weights.values(), prior.bias])
-    fitted, mean_square = start.copy(), np.zeros(len(start))
+    first_weights = np.array(list(prior.weights.values()), float)
+    changes, mean_square = np.zeros((2, len(first_weights) + 2))
     for step in range(_FIT_STEPS):
-        margins = fitted[-1] + np.bincount(rows, fitted[terms] * densities, len(sample))
+        weights = (first_weights * (1 + changes[0]) + changes[2:]).clip(min=0)
+        bias = prior.bias + changes[1]
+        margins = bias + np.bincount(rows, weights[terms] * densities, len(sample))
         errors = (1 + np.tanh(margins / 2)) / 2 - is_toxic
-        by_term = np.bincount(terms, errors[rows] * densities, len(prior.weights))
-        gradient = np.append(by_term, errors.sum()) + (fitted - start) / _PRIOR_VARIANCE
+        by_term = np.bincount(terms, errors[rows] * densities, len(weights))
+        by_term = np.where(weights > 0, by_term, by_term.clip(max=0))
+        gradient = np.append([by_term @ first_weights, errors.sum()], by_term)
+        gradient += changes / _PRIOR_VARIANCE
         # RMSProp with a falling rate, since terms differ in frequency by orders of magnitude.
         mean_square = 0.9 * mean_square + 0.1 * gradient**2
-        fitted -= 0.1 * (1 - step / _FIT_STEPS) * gradient / (np.sqrt(mean_square) + 1e-9)
-        fitted[:-1] = fitted[:-1].clip(min=0)
-    *weights, bias = fitted.round(2).tolist()
-    return replace(prior, weights={t: w for t, w in zip(prior.weights, weights) if w}, bias=bias)
+        changes -= 0.1 * (1 - step / _FIT_STEPS) * gradient / (np.sqrt(mean_square) + 1e-9)
+    fitted = {term: w for term, w in zip(prior.weights, weights.round(2).tolist()) if w}
+    return replace(prior, weights=fitted, bias=round(float(bias), 2))
 
 
 def learn_lexicon(
@@ -118,7 +127,7 @@ def learn_lexicon(
         texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
         labelled, found = attach(texts, F.col("doc_id"), verdicts, "inner", folder)
         examples = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "text", f"{found}.*")
-        weights = dict.fromkeys(_candidate_terms(examples, max_terms), 0.0) | dict(prior.weights)
+        weights = _candidate_terms(examples, max_terms) | dict(prior.weights)
         extended = replace(prior, weights=weights)
         matched = score_toxicity(examples, extended).select("draw", "toxic", "matches")
         return _fit(extended, matched.orderBy("draw").limit(max_examples).toArrow())
