@@ -24,6 +24,7 @@ from plyworks.llm.pair_index import MergeRules, PairIndex
 
 # Texts are cut before each space that a visible character follows.
 _WORD = re.compile(r".[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
+_NO_TOKENS = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
 _CUT_TEST = "It's  a test,\n \n 12 345 ?! end "
 
 # A task's memory is bounded by the texts that it indexes at once and the words that it remembers.
@@ -35,10 +36,15 @@ _REMEMBERED_WORDS = 600_000
 _VISIBLE_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _STAND_INS = count(256)
 _BYTE_CHARACTERS = [chr(b if b in _VISIBLE_BYTES else next(_STAND_INS)) for b in range(256)]
+_BYTE_VALUES = {character: byte for byte, character in enumerate(_BYTE_CHARACTERS)}
 # Characters outside that alphabet mark where pieces and words end, and stand for added tokens.
 _PIECE_END, _WORD_END, _FIRST_ADDED = "\0", "\1", 0x200
 
 
+def _as_bytes(token: str) -> bytes:
+    return bytes(map(_BYTE_VALUES.__getitem__, token))
+
+
 def _check_supported(spec: dict) -> None:
     model, decoder = spec["model"], spec["decoder"] or {"type": "ByteLevel"}
     flags = ("single_word", "lstrip", "rstrip", "normalized")
@@ -56,9 +62,9 @@ class Vocabulary:
     """What tasks need of a tokenizers JSON file. Truncation, padding and templates are ignored."""
 
     def __init__(self, path: str):
-        source = Path(path).read_text(encoding="utf-8")
-        spec, tokenizer = json.loads(source), Tokenizer.from_str(source)
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(spec)
+        tokenizer = Tokenizer.from_str(json.dumps(spec | _NO_TOKENS))
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         if self._pieces(_CUT_TEST) != "".join(map(self._pieces, _WORD.findall(_CUT_TEST))):
             raise ValueError("the tokenizer's pieces reach across the spaces between words")
@@ -82,12 +88,9 @@ class Vocabulary:
 
         # Without a decoder, tokens are spelt as in the file and joined by spaces.
         self._joiner = b"" if spec["decoder"] else b" "
-        to_bytes = str.maketrans("".join(_BYTE_CHARACTERS), bytes(range(256)).decode("latin-1"))
-        spellings = {
-            number: token.translate(to_bytes).encode("latin-1") if spec["decoder"] else token.encode()
-            for token, number in ids.items()
-            if token not in added
-        } | {number: token.encode() for token, number in added.items()}
+        spell = _as_bytes if spec["decoder"] else str.encode
+        spellings = {number: spell(token) for token, number in ids.items() if token not in added}
+        spellings |= {number: token.encode() for token, number in added.items()}
         self._spellings = pa.array(map(spellings.get, range(self.size)), pa.binary())
 
     def _pieces(self, text: str) -> str:

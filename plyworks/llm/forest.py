@@ -59,7 +59,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Forest:
-    """The shape of a forest. More trees reach a recall with longer prefixes and fewer candidates."""
+    """The shape of a forest. More trees allow longer prefixes, and so meet fewer candidates."""
 
     trees: int = 32
     depth: int = 8

@@ -87,7 +87,8 @@ class Matcher:
             if words := folded_words(phrase):
                 outline = _padded(words).translate(_OUTLINE)
                 _, spellings = self._automaton.get(outline, (0, {}))
-                self._automaton.add_word(outline, (len(outline), spellings | {_padded(words): term}))
+                spellings[_padded(words)] = term
+                self._automaton.add_word(outline, (len(outline), spellings))
         self._automaton.make_automaton()
 
     def densities(self, text: str | None) -> dict[str, float]:

@@ -15,8 +15,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import indices, let, once, running
 from plyworks.llm.documents import attach, document_key
-from plyworks.llm.expressions import indices, let, lines, once, running, without_lines, words
+from plyworks.llm.text import lines, without_lines, words
 from plyworks.operators.lookup import Lookup
 from plyworks.sources.scratch import materialize, workspace
 
@@ -68,7 +69,7 @@ def _deletion_changes(line: Column, deleted: int) -> Column:
 
 
 def deletion_variants(line: Column, max_edits: int) -> Column:
-    """Every way to delete up to `max_edits` words: the `variant`'s key, and where its `gaps` are."""
+    """Every way to delete up to `max_edits` words: the `variant`'s key, and its `gaps`."""
 
     def entry(key: Column, gaps: Column) -> Column:
         return F.struct(key.alias("variant"), gaps.alias("gaps"))
@@ -170,7 +171,9 @@ def _earliest_matches(variants: DataFrame, max_edits: int, folder: str) -> DataF
     return pairs.where(F.col("earlier") < F.col("place")).distinct()
 
 
-def _near_repeats(docs: DataFrame, occurrences: DataFrame, max_edits: int, folder: str) -> DataFrame:
+def _near_repeats(
+    docs: DataFrame, occurrences: DataFrame, max_edits: int, folder: str
+) -> DataFrame:
     """The lines that first occur after a different line within `max_edits`."""
     suspects = materialize(_suspects(docs, occurrences, folder), folder)
     line = F.col("words")

@@ -8,9 +8,10 @@ GIVEN_NAMES = {
     (LATIN, FEMALE): """Alice Amanda Anna Barbara Camille Carmen Charlotte Claudia Elena Elizabeth
         Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Margaret
         Maria Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan""",
-    (LATIN, MALE): """Ahmed Andreas Andrew Antonio Carlos Charles Daniel David François George Jacques
-        James Javier John Joseph José Juan Klaus Lukas Manuel Matthew Michael Miguel Mohammed Nicolas
-        Paul Pedro Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang""",
+    (LATIN, MALE): """Ahmed Andreas Andrew Antonio Carlos Charles Daniel David François George
+        Jacques James Javier John Joseph José Juan Klaus Lukas Manuel Matthew Michael Miguel
+        Mohammed Nicolas Paul Pedro Peter Philippe Pierre Richard Robert Stefan Steven Thomas
+        William Wolfgang""",
     (CYRILLIC, FEMALE): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     (CYRILLIC, MALE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     (GREEK, FEMALE): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",

@@ -13,7 +13,7 @@ _MERGED_AWAY = -1
 
 
 class MergeRules:
-    """Rows of (left, right, merged) ids in rank order. A rule may use only what earlier ones make."""
+    """Rows of (left, right, merged) ids in rank order. No rule may use what a later one makes."""
 
     def __init__(self, rules: list[tuple[int, int, int]]):
         made_by = {merged: rank for rank, (_, _, merged) in enumerate(rules)}

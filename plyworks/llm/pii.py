@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import let
 from plyworks.llm.documents import attach, document_key
-from plyworks.llm.expressions import let
 from plyworks.llm.pii_detection import ANY_ENTITY, entity_spans, identity
 from plyworks.llm.pii_surrogates import candidate, spelt_like
 from plyworks.operators.lookup import Lookup
@@ -71,7 +71,7 @@ def _spliced(text: Column, edits: Column) -> Column:
 
 
 def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace the names, e-mail and IP addresses, secrets and phone, card and social security numbers.
+    """Replace names, secrets, e-mail and IP addresses, and phone, card and social security numbers.
 
     Rewrites `text`, and adds `n_entities` and `entities`: for each mention its `start` and `end` in
     the bytes of the old text, its `kind` and its `replacement`. Texts without entities, null and
@@ -81,12 +81,13 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a key")
     text, kind, value = F.make_valid_utf8("text"), F.col("kind"), F.col("value")
-    affected = docs.select(document_key(), text.alias("text")).where(F.col("text").rlike(ANY_ENTITY))
+    affected = docs.where(text.rlike(ANY_ENTITY)).select(document_key(), text.alias("text"))
     spans = affected.select("document", F.inline(entity_spans(F.col("text"))))
     with workspace(docs.sparkSession) as folder:
         mentions = materialize(spans.withColumn("identity", identity(kind, value)), folder).rows
-        entities = materialize(mentions.groupBy(_ENTITY).agg(F.min("gender").alias("gender")), folder)
-        surrogates = Lookup(assign_surrogates(entities.rows, key, folder), _ENTITY, folder)
+        distinct = mentions.groupBy(_ENTITY).agg(F.min("gender").alias("gender"))
+        entities = materialize(distinct, folder).rows
+        surrogates = Lookup(assign_surrogates(entities, key, folder), _ENTITY, folder)
         edit = F.struct(
             "start",
             (F.col("start") + F.octet_length(value)).alias("end"),

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plyworks.llm.expressions import let, running
+from plyworks.functions.arrays import let, running
 from plyworks.llm.names import FEMALE, GIVEN_NAMES, MALE, TITLES
 
 EMAIL, SECRET, CARD, SSN, IP, PHONE, NAME = "email", "secret", "card", "ssn", "ip", "phone", "name"
@@ -64,11 +64,9 @@ def _name_parts(gap: Column, person: Column) -> Column:
     pieces = F.regexp_extract_all(F.substr(person, F.length(titles) + 1), F.lit("[^ -]+"), 0)
     is_female, is_male = (titles.rlike(rf"{_any_of(TITLES[g])}\.? ") for g in (FEMALE, MALE))
     gender = F.when(F.size(pieces) > 1, F.when(is_female, FEMALE).when(is_male, MALE))
+    first = _part(F.concat(gap, titles), pieces[0], NAME, gender)
     return F.transform(
-        pieces,
-        lambda piece, at: F.when(at == 0, _part(F.concat(gap, titles), piece, NAME, gender)).otherwise(
-            _part(F.lit(" "), piece, NAME)
-        ),
+        pieces, lambda piece, at: F.when(at == 0, first).otherwise(_part(F.lit(" "), piece, NAME))
     )
 
 
@@ -105,9 +103,10 @@ def entity_spans(text: Column) -> Column:
 
     def entities(spans: Column) -> Column:
         def among(names: Column) -> Column:
-            return F.filter(
-                spans, lambda span: span["kind"].isNotNull() | F.array_contains(names, span["value"])
-            )
+            def is_entity(span: Column) -> Column:
+                return span["kind"].isNotNull() | F.array_contains(names, span["value"])
+
+            return F.filter(spans, is_entity)
 
         named = F.filter(spans, lambda span: span["kind"] == NAME)
         kept = let(F.array_distinct(named["value"]), among)

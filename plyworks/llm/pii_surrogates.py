@@ -12,8 +12,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import indices, let
 from plyworks.llm import names
-from plyworks.llm.expressions import indices, let
 from plyworks.llm.pii_detection import CARD, EMAIL, IP, NAME, NUMBERS, PHONE, SECRET
 
 CLOSE_ATTEMPTS = 8
@@ -42,7 +42,8 @@ HEX_ALPHABETS = {r"\d": digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
 
 def keyed_hash(key: bytes, message: Column) -> Column:
     """HMAC-SHA256 of a string, in hexadecimal."""
-    block = (hashlib.sha256(key).digest() if len(key) > _HMAC_BLOCK else key).ljust(_HMAC_BLOCK, b"\0")
+    short_key = hashlib.sha256(key).digest() if len(key) > _HMAC_BLOCK else key
+    block = short_key.ljust(_HMAC_BLOCK, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (_INNER_PAD, _OUTER_PAD))
     inner_hash = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
     return F.sha2(F.concat(outer, inner_hash), 256)
@@ -115,7 +116,7 @@ def _email(address: Column, seed: Column, stay_close: Column, key: bytes) -> Col
 
 
 def _name(name: Column, titled: Column, seed: Column, attempt: Column) -> Column:
-    """A given or family name of the same script and gender; invented ones grow with the attempts."""
+    """A given or family name of the same script and gender; invented ones grow by attempt."""
     listed = {key: text.lower().split() for key, text in names.GIVEN_NAMES.items()}
     known_gender = F.coalesce(*[F.when(name.isin(each), key[1]) for key, each in listed.items()])
     given_gender = F.coalesce(known_gender, titled)
@@ -153,7 +154,9 @@ def _name(name: Column, titled: Column, seed: Column, attempt: Column) -> Column
     return let(traits, made_up)
 
 
-def candidate(key: bytes, kind: Column, identity: Column, gender: Column, attempt: Column) -> Column:
+def candidate(
+    key: bytes, kind: Column, identity: Column, gender: Column, attempt: Column
+) -> Column:
     """The identity that an entity proposes for its surrogate in one attempt."""
     stay_close = attempt < CLOSE_ATTEMPTS
     is_hex_secret = (kind == SECRET) & identity.rlike(r"\A\p{XDigit}+\z")

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import indices, let, once
 from plyworks.llm.documents import attach, document_key, unused_name
-from plyworks.llm.expressions import WORD, indices, let, lines, once, without_lines, words
+from plyworks.llm.text import WORD, lines, without_lines, words
 from plyworks.operators.lookup import Lookup
 from plyworks.sources.scratch import materialize, workspace
 
@@ -50,7 +51,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    numbered = F.transform(windows, lambda hash_, at: F.struct(hash_.alias("hash"), at.alias("start")))
+    numbered = F.transform(windows, lambda key, at: F.struct(key.alias("hash"), at.alias("start")))
     counted = let(let(F.sort_array(numbered), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(counted)
 
@@ -110,8 +111,8 @@ def _boilerplate(docs: DataFrame, key: Column, limits: LineLimits, folder: str)
         F.col("with_line") > limits.max_share * F.col("on_host")
     )
     removed = Lookup(frequent.select("line"), ["line"], folder).attach(occurrences, how="semi")
-    gathered = removed.groupBy("key").agg(F.collect_set(F.struct("line_no", "n_words")).alias("all"))
-    return gathered.select(
+    by_key = removed.groupBy("key").agg(F.collect_set(F.struct("line_no", "n_words")).alias("all"))
+    return by_key.select(
         "key",
         F.col("all.line_no").alias("line_numbers"),
         F.aggregate("all.n_words", F.lit(0), lambda a, b: a + b).alias("n_words"),

@@ -52,7 +52,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, keyed by `SURROGATE_KEY_SETTING`."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
-    return replace_pii(read_corpus_table(spark, data_dir), key).select("doc_id", "text", "n_entities")
+    replaced = replace_pii(read_corpus_table(spark, data_dir), key)
+    return replaced.select("doc_id", "text", "n_entities")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ WITH docs AS (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 pieces AS (
-    SELECT doc_id, source, md5(body) AS version, unnest(string_split(body, chr(10))) AS line FROM docs),
+    SELECT doc_id, source, md5(body) AS version, unnest(string_split(body, chr(10))) AS line
+    FROM docs),
 lines AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS size,
            regexp_replace(regexp_replace(lower(line), '[\p{P}\p{Z}\x09-\x0D]+', '', 'g'),

@@ -41,8 +41,8 @@ def simhash(text: Column) -> Column:
     """The 64-bit fingerprint of a whole text, as a long; 0 for a null text or one without words.
 
     Each lower-cased word votes for the bits that are set in its hash and against the others; a tie
-    leaves the bit clear. A word weighs 1 + floor(log2(count)) times its bytes, up to 12. Short words
-    are the common ones, so this damps them without making fingerprints depend on a corpus.
+    leaves the bit clear. A word weighs 1 + floor(log2(count)) times its bytes, up to 12. Short
+    words are the common ones, so this damps them without making fingerprints depend on a corpus.
     """
 
     @F.arrow_udf("long")
@@ -90,9 +90,9 @@ def hamming_join(
     """Link all rows whose long `fingerprint` differs in at most `radius` bits; none is missed.
 
     Returns for every row its `doc_id` and `fingerprint`, `n_links`, the number of other rows within
-    the radius, and `class_id`, the least `doc_id` that links connect it to. Repeated rows are linked
-    to each other, and a null fingerprint to nothing. More `blocks` mean more tables with fewer
-    chance meetings in each. Neither they nor `tile_rows` affect the result.
+    the radius, and `class_id`, the least `doc_id` that links connect it to. Repeated rows are
+    linked to each other, and a null fingerprint to nothing. More `blocks` mean more tables with
+    fewer chance meetings in each. Neither they nor `tile_rows` affect the result.
     """
     masks = table_masks(radius, blocks)
     with workspace(fingerprints.sparkSession) as folder:

@@ -22,6 +22,7 @@ from plyworks.sources.scratch import materialize
 
 BLOCK_TOKENS = 1 << 22
 
+_POSITIONS = pa.list_(pa.int64())
 _URI = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -55,7 +56,8 @@ def _blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
 
         return pa.array(map(length, paths.to_pylist()), pa.int64())
 
-    measured = files.select("path").dropna().distinct().withColumn("length", length_in_tokens("path"))
+    paths = files.select("path").dropna().distinct()
+    measured = paths.withColumn("length", length_in_tokens("path"))
     last = F.greatest(F.col("length") - 1, F.lit(0))
     return measured.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(block_tokens))))
 
@@ -82,8 +84,8 @@ def count_tokens(
                 size = min(block_tokens, block["length"] - block["first"]) * token.itemsize
                 with file_system.open_input_file(location) as file:
                     ids = np.frombuffer(file.read_at(size, block["first"] * token.itemsize), token)
-                ends = block["first"] + np.flatnonzero(ids == separator)
-                yield batch[at : at + 1].append_column("ends", pa.array([ends], pa.list_(pa.int64())))
+                ends = pa.array([block["first"] + np.flatnonzero(ids == separator)], _POSITIONS)
+                yield batch[at : at + 1].append_column("ends", ends)
 
     blocks = _blocks(files, token.itemsize, block_tokens)
     spread = blocks.repartition(shuffle_partitions(files.sparkSession), "path", "first")

@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.llm.expressions import indices
+from plyworks.functions.arrays import indices
 from plyworks.operators.lookup import Lookup
 from plyworks.sources.scratch import materialize, workspace
 
@@ -165,7 +165,7 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
 
 def _listed(urls: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
-    """For each `url` that the list covers, its longest entry as `rule`, and the `listed` verdict."""
+    """For each `url` that the list covers, the longest `rule` and its `listed` verdict."""
 
     def n_labels(host: str) -> Column:
         return F.regexp_count(host, F.lit(r"\.")) + 1
@@ -181,7 +181,8 @@ def _listed(urls: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
         indices(F.lit(1), depth + 1),
         lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n),
     )
-    probes = urls.withColumn("host", url_host(F.col("url"))).withColumn("domain", F.explode(domains))
+    hosts = urls.withColumn("host", url_host(F.col("url")))
+    probes = hosts.withColumn("domain", F.explode(domains))
     on_domain = Lookup(entries, ["domain"]).attach(probes, how="inner")
     fitting = on_domain.where(F.startswith(url_path(F.col("url")), "path"))
     rule = F.concat("domain", "path")
