@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.llm import bpe
-from plyworks.llm.expressions import WORD
 from plyworks.llm.jaccard_join import drop_near_copies
 from plyworks.llm.line_dedup import dedup_lines
 from plyworks.llm.mixing import mix_sources, tempered_weights
 from plyworks.llm.quality import apply_quality_rules
 from plyworks.llm.queries import read_corpus_table, word_vocabulary
+from plyworks.llm.text import WORD
 from plyworks.sources.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
