@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from plyworks.functions.features import ELO_SCALE
 from plyworks.functions.outcomes import points
 from plyworks.operators.dataset import labelled_games
-from plyworks.operators.lookup import Lookup
+from plyworks.operators.lookup import HotKeys, Lookup
+from plyworks.operators.star import all_players
 from plyworks.sources.scratch import Materialized, materialize, workspace
 
 AVERAGE_STRENGTH = 1500
@@ -41,16 +42,16 @@ def _misfit(lead: Column, games: Column, won: Column) -> Column:
     return games * (F.greatest(lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))) - won * lead
 
 
-def _meetings(games: DataFrame) -> DataFrame:
-    """Per pair of different players (a, b): their games, and the points that `a` took."""
-    white, black = F.col("white"), F.col("black")
+def _meetings(games: DataFrame, numbers: Lookup) -> DataFrame:
+    """Per pair of players, by their numbers (a, b): their games, and the points that `a` took."""
+    numbered = games
+    for side in ("white", "black"):
+        names = {"username": side, "player": f"{side}_no"}
+        numbered = numbers.attach(numbered, names, keys_from=games)
+    white, black = F.col("white_no"), F.col("black_no")
     taken = F.when(white < black, points("white")).otherwise(points("black"))
-    return (
-        labelled_games(games)
-        .where(white != black)
-        .groupBy(F.least(white, black).alias("a"), F.greatest(white, black).alias("b"))
-        .agg(F.count("*").alias("games"), F.sum(taken).alias("points"))
-    )
+    pairs = numbered.groupBy(F.least(white, black).alias("a"), F.greatest(white, black).alias("b"))
+    return pairs.agg(F.count("*").alias("games"), F.sum(taken).alias("points"))
 
 
 class _Evaluator:
@@ -58,6 +59,7 @@ class _Evaluator:
 
     def __init__(self, meetings: DataFrame, folder: str):
         self._meetings, self._folder = meetings, folder
+        self._hot_players = {side: HotKeys(meetings, [side]) for side in "ab"}
         games, won, own = F.col("games"), F.col("points"), F.col("logit")
 
         lead = F.col("logit_a") - F.col("logit_b")
@@ -68,7 +70,7 @@ class _Evaluator:
         ]
         sides = [
             F.struct(
-                F.col(side).alias("username"),
+                F.col(side).alias("player"),
                 (sign * (won - games * chance)).alias("surplus"),
                 *shared,
             )
@@ -83,7 +85,7 @@ class _Evaluator:
         step = surplus / F.greatest(F.col("slope") + prior_slope, F.abs(surplus) / _LONGEST_STEP)
         prior_misfit = _misfit(own, F.lit(IMAGINARY_DRAWS), F.lit(IMAGINARY_DRAWS / 2))
         self._state = [
-            "username",
+            "player",
             "games",
             "points",
             F.array_prepend("logits", own).alias("logits"),
@@ -103,12 +105,12 @@ class _Evaluator:
 
     def __call__(self, players: Materialized) -> Materialized:
         """Evaluate each player's `logit`, and put it and its step at the front of their history."""
-        logits, paired = Lookup(players, ["username"]), self._meetings
-        for side in "ab":
-            names = {"username": side, "logit": f"logit_{side}"}
-            paired = logits.attach(paired, names, keys_from=self._meetings)
-        sums = paired.select(self._sides).groupBy("username").agg(*self._sums)
-        state = sums.join(players.rows, "username").select(self._state)
+        logits, paired = Lookup(players, ["player"]), self._meetings
+        for side, hot_players in self._hot_players.items():
+            names = {"player": side, "logit": f"logit_{side}"}
+            paired = logits.attach(paired, names, keys_from=hot_players)
+        sums = paired.select(self._sides).groupBy("player").agg(*self._sums)
+        state = sums.join(players.rows, "player").select(self._state)
         return materialize(state, self._folder, **self._measures)
 
 
@@ -128,7 +130,7 @@ def _mixed(state: Materialized, weights: np.ndarray, stride: float) -> Materiali
     ]
     kept = min(len(weights), _STEPS_MIXED - 1)
     players = state.rows.selectExpr(
-        "username",
+        "player",
         "games",
         "points",
         f"{' + '.join(terms)} AS logit",
@@ -141,10 +143,10 @@ def _mixed(state: Materialized, weights: np.ndarray, stride: float) -> Materiali
 def _starting_point(meetings: DataFrame) -> DataFrame:
     """Each player's record, and the logit of their smoothed win rate as a first guess."""
     games, won = F.col("games"), F.col("points")
-    as_a = meetings.select(F.col("a").alias("username"), games, won)
+    as_a = meetings.select(F.col("a").alias("player"), games, won)
     records = (
         as_a.union(meetings.select("b", games, games - won))
-        .groupBy("username")
+        .groupBy("player")
         .agg(F.sum(games).alias("games"), F.sum(won).alias("points"))
     )
     odds = (won + IMAGINARY_DRAWS / 2) / (games - won + IMAGINARY_DRAWS / 2)
@@ -157,8 +159,11 @@ def fit_strengths(games: DataFrame, tolerance: float = 1e-6, max_passes: int = 5
 
     Strengths are on the rating scale and within `tolerance` points of the exact solution.
     """
+    played = labelled_games(games).where("white <> black").select("white", "black", "target")
     with workspace(games.sparkSession) as folder:
-        meetings = materialize(_meetings(games), folder).rows
+        numbered = all_players(played).withColumn("player", F.monotonically_increasing_id())
+        names = materialize(numbered, folder)
+        meetings = materialize(_meetings(played, Lookup(names, ["username"])), folder).rows
         evaluate = _Evaluator(meetings, folder)
         state = evaluate(materialize(_starting_point(meetings), folder))
         overlaps, stride = np.array([state.measures["overlaps"][:1]]), 1.0
@@ -166,7 +171,7 @@ def fit_strengths(games: DataFrame, tolerance: float = 1e-6, max_passes: int = 5
         for _ in range(max_passes):
             if (state.measures["error"] or 0) * _POINTS_PER_LOGIT <= tolerance:
                 strength = AVERAGE_STRENGTH + _POINTS_PER_LOGIT * F.get("logits", 0)
-                fitted = state.rows.withColumn("strength", strength)
+                fitted = state.rows.withColumn("strength", strength).join(names.rows, "player")
                 return materialize(fitted.select("username", "games", "points", "strength")).rows
 
             tried = evaluate(_mixed(state, _mixing_weights(overlaps), stride))

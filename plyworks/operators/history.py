@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from plyworks import schemas
 from plyworks.functions.outcomes import COLORS, points
 from plyworks.operators.ordering import BLOCK, Blocks, earlier_rows, with_running
-from plyworks.session import concurrently
 
 SEAT_KEYS = ["username", "color"]
 
@@ -151,9 +150,9 @@ def with_history(
     the prefixes `white_` and `black_`.
     """
     row_count = games.count() if row_count is None else row_count
-    drawing = [partial(Blocks, games, [side], "game_id", row_count) for side in COLORS]
-    enriched = games
-    for side, blocks in zip(COLORS, concurrently(games.sparkSession, *drawing)):
+    by_seat, enriched = Blocks(seats(games), SEAT_KEYS, "game_id", len(COLORS) * row_count), games
+    for side, color in COLORS.items():
+        blocks = by_seat.narrowed(F.col("color") == color, {"username": side})
         summarise = partial(_carried_in, side=side, rules=rules)
         blocked = blocks.carry(enriched, games, summarise, _CARRIED)
         enriched = _with_side_history(blocked, enriched.columns, side, rules)
@@ -167,7 +166,7 @@ def with_previous_points(games: DataFrame) -> DataFrame:
     for side in COLORS:
         won = points(side).alias(f"{side}_points")
         running = with_running(
-            games.select("game_id", side, "target"),
+            traced,
             keys=[side],
             order="game_id",
             sums={f"{side}_points_prior": won},
@@ -175,8 +174,7 @@ def with_previous_points(games: DataFrame) -> DataFrame:
             row_count=row_count,
         )
         previous = F.col(f"previous.{side}_points").alias(f"{side}_previous_points")
-        of_side = running.select("game_id", won, previous, f"{side}_points_prior")
-        traced = traced.join(of_side, "game_id")
+        traced = running.select(*traced.columns, won, previous, f"{side}_points_prior")
     return traced
 
 

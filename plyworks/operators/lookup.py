@@ -1,7 +1,8 @@
-"""Joins against a table with one row per key that stay balanced when a few keys are very common."""
+"""Joins against a table with few rows per key that stay balanced when some keys are very common."""
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,15 +35,23 @@ def _slot(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
 
 
-def _salts_by_hot_slot(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The slots that would more than fill a task, of which there are fewer than tasks."""
-    loads = dict(rows.groupBy(_slot(keys)).count().collect())
-    fair_share = sum(loads.values()) / min(shuffle_partitions(rows.sparkSession), _SLOTS // 4)
-    return {
-        slot: math.ceil(_SALTS_PER_TASK * load / fair_share)
-        for slot, load in loads.items()
-        if load > fair_share
-    }
+class HotKeys:
+    """The hot keys of a table. They are counted once, and only if some join has to shuffle."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def salts_by_slot(self) -> dict[int, int]:
+        """The slots that would more than fill a task, of which there are fewer than tasks."""
+        loads = dict(self._rows.groupBy(_slot(self._keys)).count().collect())
+        tasks = min(shuffle_partitions(self._rows.sparkSession), _SLOTS // 4)
+        fair_share = sum(loads.values()) / tasks
+        return {
+            slot: math.ceil(_SALTS_PER_TASK * load / fair_share)
+            for slot, load in loads.items()
+            if load > fair_share
+        }
 
 
 def _salted_join(
@@ -70,7 +79,7 @@ def _salted_join(
 
 
 class Lookup:
-    """A table with one row per key, written once and measured, to be joined to larger tables.
+    """A table with few rows per key, written once and measured, to be joined to larger tables.
 
     It is broadcast if it turned out small. Otherwise the join shuffles, and salts its hot keys.
     """
@@ -88,12 +97,13 @@ class Lookup:
         rows: DataFrame,
         names: Mapping[str, str] | None = None,
         how: str = "left",
-        keys_from: DataFrame | None = None,
+        keys_from: DataFrame | HotKeys | None = None,
     ) -> DataFrame:
         """Join the table to `rows` by a left, inner, semi or anti join.
 
         `names` picks table columns, the keys among them, and says what they are called in `rows`.
-        If `rows` is costly to compute, `keys_from` is a table it came from to find hot keys in.
+        If `rows` is costly to compute, `keys_from` is a table it came from to find hot keys in,
+        or the `HotKeys` that an earlier join to the same rows has used.
         """
         table, keys = self._table, self._keys
         if names:
@@ -101,5 +111,6 @@ class Lookup:
             keys = [names[key] for key in keys]
         if self._is_small:
             return rows.join(F.broadcast(table), keys, how)
-        hot = _salts_by_hot_slot(rows if keys_from is None else keys_from, keys)
-        return _salted_join(rows, table, keys, how, hot)
+        if not isinstance(keys_from, HotKeys):
+            keys_from = HotKeys(rows if keys_from is None else keys_from, keys)
+        return _salted_join(rows, table, keys, how, keys_from.salts_by_slot)

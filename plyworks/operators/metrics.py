@@ -16,8 +16,8 @@ from plyworks.functions.forecasts import (
     likeliest,
     surprise,
 )
-from plyworks.functions.outcomes import BLACK_CLASS, CLASSES, DRAW_CLASS, WHITE_CLASS
-from plyworks.operators.dataset import GameSplit
+from plyworks.functions.outcomes import BLACK_CLASS, CLASSES, DRAW_CLASS, WHITE_CLASS, encode_target
+from plyworks.operators.dataset import GameSplit, is_clean
 
 TOTAL = "All"
 
@@ -141,17 +141,15 @@ def baseline_summary(games: DataFrame, split: GameSplit) -> DataFrame:
     target = F.col("target")
     majority = F.lit(split.majority_class).cast("int")
     tested = ~split.is_train & majority.isNotNull()
-    initial_rows = games.count()
 
     def size(name: str, rows: int) -> Column:
         return F.lit(rows).cast("long").alias(name)
 
-    initial = size("initial_rows", initial_rows)
-    dropped = size("dropped_rows", initial_rows - split.clean_rows)
-    return split.labelled.agg(
-        initial,
-        F.count("*").alias("clean_rows"),
-        dropped,
+    initial, dropped = F.count("*"), F.count_if(target.isNull())
+    return games.withColumn("target", F.when(is_clean(), encode_target())).agg(
+        initial.alias("initial_rows"),
+        F.count(target).alias("clean_rows"),
+        dropped.alias("dropped_rows"),
         F.try_divide(100 * dropped, initial).alias("dropped_percent"),
         share_of(target == WHITE_CLASS).alias("white_win_share"),
         share_of(target == BLACK_CLASS).alias("black_win_share"),

@@ -6,8 +6,10 @@ blocks in parallel, and pass only block totals from one block to the next.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ LEAST_BLOCK_ROWS = 2048
 _MOST_BLOCK_ROWS = 1_000_000
 _BLOCKS_PER_TASK = 4
 _DRAWS_PER_CUT = 8
-_SELECTION_BINS = 4096
+_SELECTION_BINS = 1 << 16
 _LOOKBACK_BITS = 12
 
 
@@ -80,6 +82,15 @@ class Blocks:
             as_json, self._most_cuts = cuts.select(F.to_json("_cuts"), F.size("_cuts")).first()
             self._overall = F.from_json(F.lit(as_json), cuts.schema["_cuts"].dataType)
 
+    def narrowed(self, groups: Column, keys: Mapping[str, str]) -> "Blocks":
+        """The cuts of some of the groups, under new names for the keys that tell those apart."""
+        narrowed = copy(self)
+        narrowed._keys = list(keys.values())
+        if self._most_cuts:
+            chosen = self._by_group.where(groups).select(*keys, "_cuts")
+            narrowed._by_group = chosen.withColumnsRenamed(dict(keys))
+        return narrowed
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `BLOCK`, counting from 0 within a group. It is null in a group that is not cut."""
         position = F.col(self._order)
@@ -184,7 +195,7 @@ class OrderStatistics:
     """Finds the value at an exact rank of a non-null integer column without sorting it.
 
     Each step counts the remaining range in a fixed number of bins and keeps the bin that holds
-    the rank, so even the full 64-bit range takes six steps. Later steps skip most files.
+    the rank, so even the full 64-bit range takes four steps. Later steps skip most files.
     """
 
     values: DataFrame
@@ -201,16 +212,16 @@ class OrderStatistics:
         """The value that `rank` others come before."""
         if not 0 <= rank < self.count:
             raise IndexError(f"rank {rank} is outside {self.count} values")
-        low, high = self.least, self.greatest
+        low, high, remaining = self.least, self.greatest, self.count
         while low < high:
-            shift = ((high - low) // _SELECTION_BINS).bit_length()
+            few_left = remaining <= _SELECTION_BINS
+            shift = 0 if few_left else ((high - low) // _SELECTION_BINS).bit_length()
             in_range = self.values.where(F.col("value").between(low, high))
-            counts = in_range.groupBy(F.shiftright("value", shift)).count().collect()
-            for bin_no, count in sorted(counts):
-                if rank < count:
-                    low, high = bin_no << shift, ((bin_no + 1) << shift) - 1
-                    break
-                rank -= count
-            else:
+            counted = in_range.groupBy(F.shiftright("value", shift).alias("bin")).count().toArrow()
+            bins, counts = map(np.array, counted.sort_by("bin").columns)
+            if counts.sum() != remaining:
                 raise RuntimeError("the table changed while it was being read")
+            place = counts.cumsum().searchsorted(rank, side="right")
+            rank, remaining, bin_no = rank - counts[:place].sum(), counts[place], int(bins[place])
+            low, high = max(low, bin_no << shift), min(high, ((bin_no + 1) << shift) - 1)
         return low

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from plyworks.operators import ordering
 from plyworks.operators.lookup import BROADCAST_ROWS_SETTING, Lookup
 from plyworks.operators.ordering import BLOCK, Blocks, OrderStatistics, with_lookback, with_running
 from tests import samples
@@ -53,7 +54,9 @@ def test_lookback_reaches_across_its_ranges(spark):
 def test_any_rank_is_found_exactly(spark, values, data):
     rank = data.draw(st.integers(0, len(values) - 1))
     statistics = OrderStatistics.of(samples.columns(spark, x=values), "x")
-    assert statistics.at(rank) == sorted(values)[rank]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "_SELECTION_BINS", data.draw(st.sampled_from([4, 1 << 16])))
+        assert statistics.at(rank) == sorted(values)[rank]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
