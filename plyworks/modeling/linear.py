@@ -29,8 +29,8 @@ _FAN_IN = 64
 
 
 def _inputs(features: Sequence[str]) -> list[str]:
-    """SQL for the intercept and each feature, with null counting as 0."""
-    return ["1D", *(f"ifnull(double(`{name}`), 0D)" for name in features)]
+    """SQL for the intercept and each feature, with null and NaN counting as 0."""
+    return ["1D", *(f"ifnull(nanvl(double(`{name}`), 0D), 0D)" for name in features)]
 
 
 class LinearModel(Model):
@@ -130,8 +130,8 @@ class MultinomialLogit(Estimator):
                 losses = _losses_along(batches, coefficients, step) / games
                 best = np.nanargmin(losses)
                 if losses[0] - losses[best] < self.tolerance:
-                    break
+                    return LinearModel(self.features, coefficients)
                 coefficients = coefficients + _STRIDES[best] * step
-            return LinearModel(self.features, coefficients)
+            raise RuntimeError(f"the linear fit did not settle within {self.max_steps} steps")
         finally:
             batches.unpersist()

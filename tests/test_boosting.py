@@ -79,9 +79,11 @@ def greedy_tree(inputs, g, h, rows, depth, params) -> np.ndarray:
     return sum(greedy_tree(inputs, g, h, part, depth - 1, params) for part in best)
 
 
-def test_without_overlap_the_fit_is_exact_greedy_boosting(spark):
+@pytest.mark.parametrize("games_per_block", [boosting.GAMES_PER_BLOCK, 100])
+def test_the_fit_is_exact_greedy_boosting(spark, monkeypatch, games_per_block):
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", games_per_block)
     inputs, targets = example()
-    params, everyone = replace(PENALISED, overlap_rounds=False), np.ones(len(targets), bool)
+    params, everyone = PENALISED, np.ones(len(targets), bool)
     expected = np.zeros((3, len(targets)))
     for _ in range(params.n_estimators):
         pairs = zip(*gradients(expected, targets, params))
@@ -91,7 +93,7 @@ def test_without_overlap_the_fit_is_exact_greedy_boosting(spark):
     np.testing.assert_allclose(trees.margins(model.trees, inputs), expected, atol=1e-4)
 
 
-def test_with_overlap_every_leaf_is_still_a_newton_step_on_all_earlier_trees(spark):
+def test_every_leaf_is_a_newton_step_on_all_earlier_trees(spark):
     inputs, targets = example()
     params = replace(PENALISED, n_estimators=8, reg_alpha=0.0)
     model = BoostedTrees(FEATURES, params).fit(as_frame(spark, inputs, targets))
@@ -111,20 +113,22 @@ def test_with_overlap_every_leaf_is_still_a_newton_step_on_all_earlier_trees(spa
     np.testing.assert_allclose(fitted.cover[inner], of_children)
 
 
-def test_the_fit_does_not_depend_on_how_the_work_is_spread(spark, monkeypatch):
+def test_the_fit_does_not_depend_on_how_the_work_is_spread(spark, configure, monkeypatch):
     inputs, targets = example()
     rows = as_frame(spark, inputs, targets)
-    settings = [BoostingParams(13, max_depth=2), BoostingParams(3, max_depth=4)]
-    alone = [BoostedTrees(FEATURES, params).fit(rows) for params in settings]
+    settings = [BoostingParams(7, max_depth=2, subsample=0.7), BoostingParams(3, max_depth=4)]
+    is_validation = F.col("id") >= 700
+    alone = [fit_together(rows, FEATURES, [params], is_validation)[0] for params in settings]
 
-    # Many small blocks, a deep merge tree, and a saved state (with checkpoints) after every pass.
-    tuning = {"_CELLS_PER_BLOCK": 40, "_FAN_IN": 2, "_SAVE_COST": 0, "_SAVE_COST_PER_BLOCK": 0}
-    for name, value in tuning.items():
-        monkeypatch.setattr(boosting, name, value)
-    together = fit_together(rows.repartition(7), FEATURES, settings)
+    # Many small blocks, a merge tree, and a saved state (with checkpoints) after every pass.
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 40)
+    monkeypatch.setattr(boosting, "_STEPS_PER_SAVE", 1)
+    configure("spark.sql.files.minPartitionNum", 17)
+    together = fit_together(rows.repartition(17), FEATURES, settings, is_validation)
 
-    for model, fit in zip(alone, together):
-        np.testing.assert_array_equal(margins_of(fit.model, inputs), margins_of(model, inputs))
+    for expected, fit in zip(alone, together):
+        np.testing.assert_equal(fit.model.trees, expected.model.trees)
+        assert fit.validation_log_loss == pytest.approx(expected.validation_log_loss)
 
 
 def test_validation_games_are_measured_but_not_learnt_from(spark):
@@ -193,3 +197,8 @@ def test_the_linear_fit_reaches_the_optimum_despite_outliers_and_redundant_featu
     forecasts = MultinomialLogit(FEATURES).fit(rows).transform(rows).orderBy("id").toArrow()
     found = np.stack([forecasts[name] for name in PROBABILITIES])
     np.testing.assert_allclose(found[:, :-1], trees.softmax(coefficients @ tame), atol=1e-4)
+
+
+def test_a_linear_fit_that_does_not_settle_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        MultinomialLogit(FEATURES, max_steps=1).fit(as_frame(spark, *example()))

@@ -47,7 +47,8 @@ def test_boosting_survives_losing_its_cache_after_every_pass(spark, odd_tables,
         return next_step(grower, *chosen)
 
     monkeypatch.setattr(Grower, "next_step", lose_cache_and_go_on)
-    monkeypatch.setattr(boosting, "_SAVE_COST", 0)
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 20)
+    monkeypatch.setattr(boosting, "_STEPS_PER_SAVE", 1)
     np.testing.assert_equal(learner.fit(rows).trees, undisturbed)
 
 
