@@ -1,6 +1,6 @@
 """Upkeep of an existing star: merging new players and games in, and changing its key scheme.
 
-Each job publishes the tables it changes as one version, so a stop leaves the old tables or the new,
+Each job replaces the tables it changes all together, so a stop leaves the old tables or the new,
 never a mix. The output folder may be the export's own; its other tables then stay as they are.
 """
 
@@ -13,9 +13,9 @@ from plyworks import schemas
 from plyworks.operators import star
 from plyworks.operators.lookup import Lookup
 from plyworks.sources.exports import read_export, read_exported
+from plyworks.sources.plain import REPLACE, PlainTables
 from plyworks.sources.scratch import materialize, workspace
 from plyworks.sources.staged import StagedStore
-from plyworks.sources.tables import TableFolder
 
 
 def merge_players(spark: SparkSession, export_dir: str, staged_dir: str, out_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def merge_players(spark: SparkSession, export_dir: str, staged_dir: str, out_dir
     existing = read_exported(spark, export_dir, "dim_player")
     merged = star.merge_players(existing, StagedStore(spark, staged_dir).games())
     actions = materialize(merged).rows
-    TableFolder(spark, out_dir).publish(dim_player=actions.select(schemas.DIM_PLAYER.names))
+    PlainTables(spark, out_dir).replace(dim_player=actions.select(schemas.DIM_PLAYER.names))
     return actions
 
 
@@ -46,8 +46,8 @@ def rekey_export(spark: SparkSession, export_dir: str, out_dir: str) -> DataFram
     """
     with workspace(spark) as folder:
         new, conflicts = _rekeyed(spark, export_dir, folder)
-        version = TableFolder(spark, out_dir).publish(**new.tables(), conflicting_games=conflicts)
-    return version.read("fact_game", new.fact_game.schema)
+        out = PlainTables(spark, out_dir).replace(**new.tables(), conflicting_games=conflicts)
+    return out.read("fact_game", new.fact_game.schema)
 
 
 def upsert_games(spark: SparkSession, export_dir: str, staged_dir: str, out_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def upsert_games(spark: SparkSession, export_dir: str, staged_dir: str, out_dir:
     store = StagedStore(spark, staged_dir)
     games = store.games()
     source = star.build_star(games, star.game_features(games, store.moves()))
-    with workspace(spark) as folder, TableFolder(spark, out_dir).new_version() as version:
+    with workspace(spark) as folder, PlainTables(spark, out_dir).change(REPLACE) as version:
         target, conflicts = _rekeyed(spark, export_dir, folder)
         version.write(
             dim_player=target.dim_player.union(source.dim_player).distinct(),

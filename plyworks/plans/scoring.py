@@ -13,6 +13,7 @@ from plyworks.operators.dataset import labelled_games
 from plyworks.operators.history import current_form
 from plyworks.operators.requests import REQUEST, request_matrix
 from plyworks.sources import sheets
+from plyworks.sources.plain import PlainTables
 from plyworks.sources.scratch import materialize, workspace
 from plyworks.sources.tables import TableFolder
 
@@ -54,14 +55,19 @@ def score_sheets(
     destination: str,
     renames: Mapping[str, str] = SHEET_RENAMES,
 ) -> ScoredSheets:
-    """Score CSV sheets, and publish `forecasts` as CSV and malformed lines as `quarantine`."""
+    """Score CSV sheets, and publish `forecasts` as CSV and malformed lines as `quarantine`.
+
+    The CSV has every column that any sheet has, and then the percentages.
+    """
     model = OutcomeModel.load(spark, model_path)
     with workspace(spark) as folder, TableFolder(spark, destination).new_version() as version:
         lines = sheets.read_sheet_lines(spark, sources, folder)
-        parsed = sheets.parse_sheets(lines, SHEET_COLUMNS, renames, folder)
+        parsed, own_names = sheets.parse_sheets(lines, SHEET_COLUMNS, renames, folder)
         parsed = materialize(parsed, folder).rows
         readable = parsed.where(F.isnull("problem")).drop("line", "problem")
-        forecasts = with_forecast(model, readable).select(*readable.columns, *PERCENTAGES)
+        known = readable.drop("own_fields").columns
+        own = sheets.own_columns(own_names, taken=[*known, *PERCENTAGES])
+        forecasts = with_forecast(model, readable).select(*known, *own, *PERCENTAGES)
         quarantine = parsed.dropna(subset="problem").select(*lines.columns, "problem")
         sheets.write_csv(forecasts, version.table_path("forecasts"))
         version.write(quarantine=quarantine)
@@ -74,4 +80,4 @@ def score_sheets(
 def publish_player_form(games: DataFrame, out_dir: str) -> DataFrame:
     """Publish `player_form`: the history values to send with each player's next pairing."""
     form = current_form(labelled_games(games))
-    return TableFolder(games.sparkSession, out_dir).publish(player_form=form).read("player_form")
+    return PlainTables(games.sparkSession, out_dir).replace(player_form=form).read("player_form")

@@ -1,10 +1,13 @@
 """File listings through Hadoop's file system API, so local, HDFS and object paths all work."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_VISIBLE = "[^_.]*"
+# Spark's readers pass over every file whose name starts with an underscore or a dot.
+_VISIBLE, _HIDDEN = "[^_.]*", "[_.]*"
+_INPUT_NAME = re.compile(r".*\.(pgn|csv|parquet|bin)(\.(zst|gz|bz2))?", re.IGNORECASE | re.DOTALL)
 
 
 def join(folder: str, *names: str) -> str:
@@ -52,17 +55,33 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location) or exists(spark, join(literal(path), _VISIBLE))
 
 
+def _without_hidden(paths: list[str], named: str = "") -> list[str]:
+    """Leave out markers, checksums and unfinished copies, but never what is plainly input."""
+    hidden = {path for path in paths if name_of(path).startswith(("_", "."))}
+    if lost := [p for p in sorted(hidden) if _INPUT_NAME.fullmatch(p) or name_of(p) == named]:
+        raise ValueError(f"Spark cannot read files whose names start with _ or . - rename {lost}")
+    return sorted(set(paths) - hidden)
+
+
+def refuse_hidden_input(spark: SparkSession, folder: str) -> None:
+    """Fail if a folder holds a dump, sheet or table file that Spark would silently pass over."""
+    _without_hidden(glob(spark, join(folder, _HIDDEN)))
+
+
 def data_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files that a path or pattern names; a folder stands for the visible files in it."""
+    """The files that a path or pattern names; a folder stands for the files in it.
+
+    Markers and the like are left out. Input that Spark would take for one of them is an error.
+    """
     found = []
     for status in _matches(spark, pattern):
         path = status.getPath().toString()
         if status.isDirectory():
-            inside = _matches(spark, join(literal(path), _VISIBLE))
+            inside = _matches(spark, join(literal(path), "*"))
             found += [entry.getPath().toString() for entry in inside if entry.isFile()]
         else:
             found.append(path)
-    return sorted(found)
+    return _without_hidden(found, name_of(pattern))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -75,3 +94,37 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def change_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file does, or the files in a folder do."""
+    file_system, location = locate(spark, path)
+    return " ".join(
+        f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+        for status in sorted(file_system.listStatus(location), key=lambda s: s.getPath().getName())
+    )
+
+
+def move_into(spark: SparkSession, paths: list[str], folder: str, prefix: str = "") -> None:
+    """Move files into a folder one after another, putting a prefix before their names."""
+    file_system, target = locate(spark, folder)
+    as_location = spark._jvm.org.apache.hadoop.fs.Path
+    if paths:
+        file_system.mkdirs(target)
+    for path in paths:
+        if not file_system.rename(as_location(path), as_location(target, prefix + name_of(path))):
+            raise OSError(f"could not move {path} into {folder}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, failing if it is already there."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -15,9 +15,11 @@ from plyworks.functions.text import decode_utf8, is_exactly
 from plyworks.operators.lookup import Lookup
 from plyworks.sources import files
 from plyworks.sources.lines import list_by_name, read_lines
+from plyworks.sources.scratch import materialize
 from plyworks.sources.tables import read_parquet
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+MAX_OWN_COLUMNS = 1000
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -56,11 +58,12 @@ def _is_well_quoted(line: Column) -> Column:
 
 def parse_sheets(
     lines: DataFrame, columns: Sequence[str], renames: Mapping[str, str], folder: str | None = None
-) -> DataFrame:
-    """Each non-empty data line with the wanted columns, as its own sheet's header names them.
+) -> tuple[DataFrame, list[str]]:
+    """Each non-empty data line with the wanted columns, and the names of all other columns.
 
-    Of equal header names, after renaming, the first counts. The sheet's other columns are kept as
-    JSON in `other_fields`. `problem` says why a line cannot be read, and is null if it can.
+    Fields go by their own sheet's header; of equal names, after renaming, the first counts. The
+    array `own_fields` has an entry for each of the other names. `problem` says why a line cannot be
+    read, and is null if it can.
     """
     line, header, fields = F.col("line"), F.col("header"), F.col("fields")
 
@@ -82,18 +85,36 @@ def parse_sheets(
         .when(~_is_well_quoted(line), "broken_quoting")
         .when(F.size(fields) > F.size(header), "too_many_fields")
     )
-    wanted = [F.get(fields, F.array_position(header, n).cast("int") - 1).alias(n) for n in columns]
-    named = F.arrays_zip(header.alias("name"), fields.alias("value"))
-    others = F.filter(named, lambda field: ~field["name"].isin(*columns))
-    other_fields = F.when(F.size(others) > 0, F.to_json(others))
-    return (
-        Lookup(headers, ["sheet_name"], folder)
+    stored = materialize(headers, folder)
+    names = stored.rows.select(F.explode(header).alias("name")).where(~F.col("name").isin(*columns))
+    own_names = [name for (name,) in names.distinct().orderBy("name").head(MAX_OWN_COLUMNS + 1)]
+    if len(own_names) > MAX_OWN_COLUMNS:
+        raise ValueError(f"the sheets have more than {MAX_OWN_COLUMNS} different column names")
+
+    def field(name: str | Column) -> Column:
+        return F.get(fields, F.array_position(header, name).cast("int") - 1)
+
+    own_fields = F.transform(F.lit(own_names).cast("array<string>"), field)
+    parsed = (
+        Lookup(stored, ["sheet_name"])
         .attach(lines.where(line != ""))
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _fields(line))
-        .withColumns({"other_fields": other_fields, "problem": problem})
-        .select(*lines.columns, *wanted, "other_fields", "problem")
+        .withColumns({"own_fields": own_fields, "problem": problem})
+        .select(*lines.columns, *[field(n).alias(n) for n in columns], "own_fields", "problem")
     )
+    return parsed, own_names
+
+
+def own_columns(names: Sequence[str], taken: Sequence[str]) -> list[Column]:
+    """`own_fields` as columns. A name that is empty or, ignoring case, in use gains underscores."""
+    used, columns = {"", *map(str.lower, taken)}, []
+    for place, name in enumerate(names):
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        columns.append(F.get("own_fields", place).alias(name))
+    return columns
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

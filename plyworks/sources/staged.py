@@ -1,5 +1,7 @@
 """The staged store: games and moves that grow by one version for each batch of dumps."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,6 +41,21 @@ class StagedStore:
         """All rows of a table, which may be none."""
         return read_parquet(self.spark, self.paths(table), schema or schemas.BY_TABLE[table])
 
+    def read_after(self, versions: int, table: str) -> DataFrame:
+        """The rows that were added to a table after the store's first few versions."""
+        paths = [version.table_path(table) for version in self.folder.versions()[versions:]]
+        return read_parquet(self.spark, paths, schemas.BY_TABLE[table])
+
+    def states(self) -> list[str]:
+        """Names for what the store held after 0, 1, 2, ... versions. No other store shares them."""
+        archived = list(filter(None, map(self._archive.find, ("games", "moves"))))
+        so_far, names = hashlib.sha256(), []
+        for paths in (archived, *([version.marker] for version in self.folder.versions())):
+            for path in paths:
+                so_far.update(files.change_stamp(self.spark, path).encode())
+            names.append(so_far.hexdigest()[:16])
+        return names
+
     def games(self) -> DataFrame:
         return read_parquet(self.spark, self.require("games"), schemas.GAMES)
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,10 @@ class Version:
     number: int
     label: str
 
+    @property
+    def marker(self) -> str:
+        return files.join(self.path, _MARKER)
+
     def table_path(self, table: str) -> str:
         return files.join(self.path, table)
 
@@ -111,15 +115,25 @@ class TableFolder:
         """The newest complete version, if there is one."""
         return next(reversed(self.versions()), None)
 
+    def _free_number(self, after: int | None) -> int:
+        folder = files.literal(self.path)
+        if after is None:
+            begun = self._as_versions(files.glob(self.spark, files.join(folder, "v*")))
+            return 1 + max((version.number for version in begun), default=0)
+        numbers = count(after + 1)
+        return next(n for n in numbers if not files.exists(self.spark, f"{folder}/v{n:06d}"))
+
     @contextmanager
-    def new_version(self, label: str = "") -> Iterator[Version]:
-        """Open the next version and publish it if the `with` block ends without an error."""
-        begun = files.glob(self.spark, files.join(files.literal(self.path), "v*"))
-        number = 1 + max((version.number for version in self._as_versions(begun)), default=0)
+    def new_version(self, label: str = "", after: int | None = None) -> Iterator[Version]:
+        """Open the next version and publish it if the `with` block ends without an error.
+
+        A writer that uses no labels can save listing all versions by saying which it comes `after`.
+        """
+        number = self._free_number(after)
         name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
         version = Version(self.spark, files.join(self.path, name), number, label)
         yield version
-        files.create_marker(self.spark, files.join(version.path, _MARKER))
+        files.create_marker(self.spark, version.marker)
 
     def publish(self, label: str = "", /, **tables: DataFrame) -> Version:
         """Publish tables together as the next version."""

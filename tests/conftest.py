@@ -54,14 +54,20 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

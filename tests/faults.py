@@ -16,7 +16,7 @@ def _stopped(folder_name: str, after_marker: bool) -> Iterator[None]:
     create_marker = files.create_marker
 
     def create_or_stop(spark, path: str) -> None:
-        is_target = PurePath(path).parents[1].name == folder_name
+        is_target = folder_name == PurePath(path.replace("/_changes/", "/")).parents[1].name
         if after_marker or not is_target:
             create_marker(spark, path)
         if is_target:

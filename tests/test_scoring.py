@@ -3,6 +3,7 @@
 import math
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from plyworks.functions.features import ALL_FEATURES
@@ -63,7 +64,7 @@ def test_each_sheet_is_read_by_its_own_header(spark, small_tables, tmp_path):
             "#6,back\\slash",
         ],
         "b.csv": ["Elo,board\r", "2100,7\r", "2100,7\r", ",\r"],
-        "header_only.csv": ["board,white"],
+        "header_only.csv": ["board,Board,"],
     }
     (tmp_path / "in").mkdir()
     for name, lines in sheets.items():
@@ -82,7 +83,9 @@ def test_each_sheet_is_read_by_its_own_header(spark, small_tables, tmp_path):
         ("b.csv", 3, "7", None, None, "2100"),
         ("b.csv", 4, None, None, None, None),
     ]
-    assert "Rooks" in scored.forecasts.where("board = '1'").first().other_fields
+    written = pd.concat(map(pd.read_csv, (tmp_path / "out").glob("*/forecasts/*.csv")))
+    assert list(written.columns[-6:]) == ["_", "Board_", "club", *PERCENTAGES]
+    assert written.dropna(subset="club")[["board", "club"]].values.tolist() == [["1", "Rooks"]]
     assert rows_of(scored.quarantine, "line_no", "problem") == [
         (5, "too_many_fields"),
         (6, "broken_quoting"),
@@ -90,3 +93,9 @@ def test_each_sheet_is_read_by_its_own_header(spark, small_tables, tmp_path):
     ]
     as_requests = score_requests(small_tables, scored.forecasts.drop(*PERCENTAGES))
     assert rows_of(scored.forecasts) == rows_of(as_requests, *scored.forecasts.columns)
+
+
+def test_a_sheet_that_spark_would_hide_is_an_error(spark, small_tables, tmp_path):
+    (tmp_path / "_b.csv").write_text("board\n1\n")
+    with pytest.raises(ValueError, match="_b.csv"):
+        score_sheets(spark, small_tables, [str(tmp_path)], str(tmp_path / "out"))

@@ -3,12 +3,14 @@
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from plyworks.operators.star import game_features
 from plyworks.plans.training import baselines_from_snapshot
 from plyworks.sources import files, scratch
 from plyworks.sources.exports import read_export
+from plyworks.sources.plain import ADD, PlainTables
 from plyworks.sources.snapshots import latest_snapshot, write_snapshot
 from plyworks.sources.tables import TableFolder
 from tests import samples
@@ -37,18 +39,44 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
     assert rows_of(first.read("dim_player")) == [(1, "a")]
 
 
-def test_a_version_replaces_only_the_tables_that_it_has(spark, tmp_path):
+def test_a_change_replaces_only_the_tables_that_it_has(spark, tmp_path):
     path = samples.write_tables(tmp_path, star_players=[(1, "a")], star_openings=[(2, "A00", "x")])
-    folder = TableFolder(spark, path)
-    folder.publish(fact_game=samples.frame(spark, "fact_game", [(3, *[None] * 9)]))
-    folder.publish(dim_player=samples.frame(spark, "dim_player", []))
+    folder = PlainTables(spark, path)
+    folder.replace(fact_game=samples.frame(spark, "fact_game", [(3, *[None] * 9)]))
+    folder.replace(dim_player=samples.frame(spark, "dim_player", []))
     assert [table.count() for table in read_export(spark, path).tables().values()] == [0, 1, 1]
 
 
+@pytest.mark.parametrize("moves_done", [0, 2, 5, 7])
+def test_a_change_that_stops_while_moving_is_completed(spark, tmp_path, monkeypatch, moves_done):
+    def players(*ids: int):
+        return spark.range(min(ids), max(ids) + 1, 1, len(ids)).selectExpr("id AS player_id")
+
+    folder = PlainTables(spark, str(tmp_path / "star [1]")).replace(dim_player=players(1, 2))
+    with folder.change(ADD) as change:
+        change.write(dim_player=players(3))
+    assert rows_of(folder.brought_by(change, "dim_player")) == [(3, None)]
+    allowed, move_into = iter(range(moves_done)), files.move_into
+
+    def move_some(spark, paths, *where):
+        for path in paths:
+            if next(allowed, None) is None:
+                raise InterruptedError("stopped by the test")
+            move_into(spark, [path], *where)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_into", move_some)
+        folder.replace(dim_player=players(7, 8, 9))
+    table = Path(PlainTables(spark, folder.path).table_path("dim_player"))
+    assert sorted(pd.read_parquet(table)["player_id"]) == [7, 8, 9]
+    assert (table / "_SUCCESS").exists()
+
+
 def test_the_newest_complete_snapshot_is_chosen_by_its_stamp(spark, tmp_path):
     root = str(tmp_path)
-    with stopped_before_publishing("features_20240401_0900"):
+    with stopped_before_publishing(tmp_path.name):
         write_snapshot(features(spark, 4), root, datetime(2024, 4, 1, 9))
+    samples.write_tables(tmp_path / "features_20240501_0900", games=[samples.game(5)])
     with pytest.raises(FileNotFoundError):
         baselines_from_snapshot(spark, root)
 
@@ -59,6 +87,8 @@ def test_the_newest_complete_snapshot_is_chosen_by_its_stamp(spark, tmp_path):
 
     assert (name, rows_of(rows, "game_id")) == ("features_20240301_0900", [(30,), (31,)])
     assert rows_of(older, "game_id") == [(2,)]
+    assert sorted(pd.read_parquet(tmp_path / name)["game_id"]) == [30, 31]
+    assert rows_of(spark.read.parquet(str(tmp_path / name))) == rows_of(rows)
 
     baselines = baselines_from_snapshot(spark, root)
     assert rows_of(baselines.report, "train_rows", "holdout_rows") == [(1, 1)]
