@@ -8,6 +8,7 @@ from plyworks import schemas
 from plyworks.operators.lookup import Lookup
 from plyworks.operators.star import move_counts
 from plyworks.plans.ingest import stage_lines
+from plyworks.sources.files import refuse_hidden_input
 from plyworks.sources.lines import number_lines, with_file_split
 from plyworks.sources.scratch import workspace
 from plyworks.sources.staged import StagedStore
@@ -25,10 +26,12 @@ def watch_dumps(
     store = StagedStore(spark, staged_dir)
 
     def stage(batch: DataFrame, _batch_id: int) -> None:
+        refuse_hidden_input(spark, landing_dir)
         with workspace(spark) as folder:
-            stage_lines(number_lines(batch, folder).toDF(*schemas.PGN_LINES.names), store)
+            numbered = number_lines(batch, folder).toDF(*schemas.PGN_LINES.names)
+            stage_lines(numbered, store, in_file_order=True)
 
-    lines = with_file_split(pace.reader(spark).text(landing_dir, lineSep="\n"))
+    lines = with_file_split(pace.reader(spark, landing_dir).text(landing_dir, lineSep="\n"))
     return pace.start(spark, lines.writeStream.foreachBatch(stage), staged_dir)
 
 

@@ -15,7 +15,7 @@ from plyworks.operators.dataset import labelled_games
 from plyworks.operators.history import DEFAULT_RULES, SEAT_KEYS, as_form_table, seats
 from plyworks.operators.ordering import BLOCK, Blocks
 from plyworks.streaming.runner import Pace
-from plyworks.streaming.sinks import UpsertLog
+from plyworks.streaming.sinks import KeyedTable, UpsertLog
 
 _RECENT_GAME = StructType([schemas.GAMES["game_id"], schemas.PLAYER_FORM["points"]])
 _STATE = StructType(
@@ -24,7 +24,7 @@ _STATE = StructType(
         StructField("recent", ArrayType(_RECENT_GAME)),
     ]
 )
-_TABLES = {"player_form": (_STATE, SEAT_KEYS)}
+_TABLES = {"player_form": KeyedTable(_STATE, SEAT_KEYS)}
 
 
 def _latest(games: Column) -> Column:

@@ -7,9 +7,9 @@ from plyworks import schemas
 from plyworks.operators.metrics import accuracy, from_stored, log_loss, row_counts
 from plyworks.streaming.repeats import first_deliveries
 from plyworks.streaming.runner import Pace
-from plyworks.streaming.sinks import UpsertLog
+from plyworks.streaming.sinks import KeyedTable, UpsertLog
 
-_TABLES = {"run_metrics": (schemas.RUN_METRICS, ["run_name"])}
+_TABLES = {"run_metrics": KeyedTable(schemas.RUN_METRICS, ["run_name"])}
 
 
 def maintain_metrics(

@@ -11,11 +11,11 @@ from plyworks.sources import files
 from plyworks.sources.tables import read_parquet
 from plyworks.streaming.repeats import first_deliveries
 from plyworks.streaming.runner import Pace
-from plyworks.streaming.sinks import UpsertLog
+from plyworks.streaming.sinks import KeyedTable, UpsertLog
 
 _QUALITY_TABLES = {
-    "hourly_quality": (schemas.HOURLY_QUALITY, ["hour_start"]),
-    "untimed_requests": (schemas.PAIRINGS, ["request_id"]),
+    "hourly_quality": KeyedTable(schemas.HOURLY_QUALITY, ["hour_start"]),
+    "untimed_requests": KeyedTable(schemas.PAIRINGS, ["request_id"]),
 }
 
 

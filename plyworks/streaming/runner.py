@@ -17,6 +17,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark ignores a file that was last changed a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 @contextmanager
@@ -48,14 +50,17 @@ class Pace:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def reader(self, spark: SparkSession) -> DataStreamReader:
+    def reader(self, spark: SparkSession, folder: str) -> DataStreamReader:
+        """A reader for a folder's files, however old. Input that Spark hides is an error."""
+        files.refuse_hidden_input(spark, folder)
+        reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch is None:
-            return spark.readStream
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            return reader
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
     def watch(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
         """The Parquet files that arrive in a folder, with the table's declared schema."""
-        return self.reader(spark).schema(schemas.BY_TABLE[table]).parquet(folder)
+        return self.reader(spark, folder).schema(schemas.BY_TABLE[table]).parquet(folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> StreamingQuery:
         """Start a query whose checkpoint lies with its output, so the two always agree."""

@@ -1,95 +1,146 @@
-"""Keyed tables that micro-batches update exactly once."""
+"""Keyed tables that micro-batches update exactly once, at a cost that follows what they change.
 
+A table is cut into partitions by its key. A partition is a short list of layers, each written by
+one batch, of which later ones win. A batch reads and writes only the partitions that it touches,
+and takes a partition's last layers into its own while they are not much larger. So a partition has
+logarithmically many layers, and a row is rewritten logarithmically often.
+"""
+
+import json
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from plyworks.session import concurrently, shuffle_partitions
+from plyworks.sources import files
 from plyworks.sources.scratch import materialize, workspace
 from plyworks.sources.tables import TableFolder, Version, read_parquet
 
-_WHOLE = "whole"
+_MANIFEST = "_manifest.json"
+
+# A layer's path within the log's folder, and the most rows that it can have.
+_Layer = tuple[str, int]
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table's schema and keys. With `id_range`, runs of that many ids share a partition."""
+
+    schema: StructType
+    keys: Sequence[str]
+    id_range: int | None = None
 
+    def partition(self, partitions: int) -> Column:
+        place = F.xxhash64(*self.keys)
+        if self.id_range:
+            place = F.expr(f"{self.keys[0]} div {self.id_range:d}")
+        return F.pmod(place, F.lit(partitions)).cast("string").alias("part")
 
-def _latest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the last layer that has it. The first layer is only anti-joined."""
-    base, *later = layers
-    if not later:
-        return base
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later)]
-    newest = F.max_by(F.struct(*base.columns), "_layer").alias("row")
-    changed = reduce(DataFrame.union, numbered).groupBy(*keys).agg(newest)
-    unchanged = base.join(changed.select(*keys), list(keys), "anti")
-    return changed.select("row.*").unionByName(unchanged)
+
+@dataclass
+class _Manifest:
+    """All there is to know of a log: its last batch, and the layers by table and partition."""
+
+    version: int = 0
+    batch_id: int = -1
+    partitions: int | None = None
+    layers: dict[str, dict[str, list[_Layer]]] = field(default_factory=dict)
+
+
+def _latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "_batch").alias("row")).select("row.*")
 
 
 class UpsertLog:
     """Tables to which each micro-batch publishes only the rows that it changes.
 
-    Reading lays the changes over the last whole copy. Every `compact_every` batches a new whole
-    copy is published, which bounds the work of reading. Versions are labelled with their batch,
-    so a batch that is replayed after a stop is recognised and not applied again.
+    Each version's manifest names the batch, so a batch that is replayed after a stop is not applied
+    again. The first batch fixes the number of partitions, at its session's shuffle partitions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        tables: Mapping[str, tuple[StructType, Sequence[str]]],
-        compact_every: int = 16,
-    ):
-        self._folder = TableFolder(spark, path)
-        self._tables, self._compact_every = tables, compact_every
-
-    def _since_whole(self) -> list[Version]:
-        versions = self._folder.versions()
-        wholes = [at for at, version in enumerate(versions) if version.label.endswith(_WHOLE)]
-        return versions[max(wholes, default=0) :]
-
-    def _layers(self, table: str) -> list[DataFrame]:
-        schema, _ = self._tables[table]
-        return [version.read(f"{table}_changes", schema) for version in self._since_whole()]
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, KeyedTable]):
+        self._folder, self._tables = TableFolder(spark, path), tables
+        self._manifest = _Manifest()
+        if latest := self._folder.latest():
+            stored = files.read_text(spark, files.join(latest.path, _MANIFEST))
+            self._manifest = _Manifest(**json.loads(stored))
+
+    def _scan(self, table: str, layers: Sequence[_Layer]) -> DataFrame:
+        schema = StructType([*self._tables[table].schema, StructField("_batch", LongType())])
+        paths = [files.join(self._folder.path, path) for path, _ in layers]
+        return read_parquet(self._folder.spark, paths, schema)
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or only those whose key occurs in `matching`.
-
-        Those are picked out as each layer is scanned, so a small batch shuffles few stored rows.
-        """
-        schema, keys = self._tables[table]
-        layers = self._layers(table) or [read_parquet(self._folder.spark, [], schema)]
-        if matching is not None:
-            wanted = matching.select(*keys).distinct()
-            layers = [layer.join(wanted, list(keys), "semi") for layer in layers]
-        return _latest_per_key(layers, keys).select(schema.names)
-
-    def _last_batch(self) -> int:
-        latest = self._folder.latest()
-        return int(latest.label.split("-")[1]) if latest else -1
-
-    def _publish(self, batch_id: int, changes: Mapping[str, DataFrame]) -> None:
-        compact = len(self._since_whole()) >= self._compact_every
-        written = {}
-        for table, (schema, keys) in self._tables.items():
-            layers = [*(self._layers(table) if compact else []), changes[table].to(schema)]
-            written[f"{table}_changes"] = _latest_per_key(layers, keys)
-        label = f"batch-{batch_id}-{_WHOLE}" if compact else f"batch-{batch_id}"
-        self._folder.publish(label, **written)
+        """The current rows of a table, or only those whose key occurs in `matching`."""
+        keyed, stacks = self._tables[table], self._manifest.layers.get(table, {})
+        if matching is not None and stacks:
+            touched = matching.select(keyed.partition(self._manifest.partitions)).distinct()
+            stacks = {part: stacks[part] for (part,) in touched.collect() if part in stacks}
+
+        def rows_of(chosen: list[list[_Layer]]) -> DataFrame:
+            rows = self._scan(table, [layer for stack in chosen for layer in stack])
+            if matching is None or not chosen:
+                return rows
+            return rows.join(matching.select(*keyed.keys).distinct(), list(keyed.keys), "semi")
+
+        settled = rows_of([stack for stack in stacks.values() if len(stack) == 1])
+        layered = rows_of([stack for stack in stacks.values() if len(stack) > 1])
+        return settled.unionByName(_latest_per_key(layered, keyed.keys)).select(keyed.schema.names)
+
+    def _write_layers(
+        self, version: Version, table: str, changes: DataFrame, partitions: int, folder: str
+    ) -> dict[str, list[_Layer]]:
+        """Write a layer for each partition that the changes touch, and return all the layers."""
+        keyed, stacks = self._tables[table], dict(self._manifest.layers.get(table, {}))
+        part = keyed.partition(partitions)
+        changed, absorbed = materialize(changes, folder).rows, []
+        sizes = changed.groupBy(part).count().collect()
+        for number, size in sizes:
+            kept = list(stacks.get(number, []))
+            while kept and kept[-1][1] < 2 * size:
+                absorbed.append(kept.pop())
+                size += absorbed[-1][1]
+            path = files.join(files.name_of(version.path), f"{table}_changes", f"part={number}")
+            stacks[number] = [*kept, (path, size)]
+        if absorbed:
+            changed = _latest_per_key(changed.union(self._scan(table, absorbed)), keyed.keys)
+        if sizes:
+            in_parts = changed.select("*", part).hint("rebalance", "part")
+            in_parts.write.partitionBy("part").parquet(version.table_path(f"{table}_changes"))
+        return stacks
+
+    def _publish(self, batch_id: int, changes: Mapping[str, DataFrame], folder: str) -> None:
+        spark = next(iter(changes.values())).sparkSession
+        partitions = self._manifest.partitions or shuffle_partitions(spark)
+        with self._folder.new_version(after=self._manifest.version) as version:
+
+            def write(table: str) -> dict[str, list[_Layer]]:
+                rows = changes[table].to(self._tables[table].schema)
+                stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+                return self._write_layers(version, table, stamped, partitions, folder)
+
+            written = concurrently(spark, *[partial(write, table) for table in self._tables])
+            layers = dict(zip(self._tables, written))
+            manifest = _Manifest(version.number, batch_id, partitions, layers)
+            files.write_text(spark, files.join(version.path, _MANIFEST), json.dumps(vars(manifest)))
+        self._manifest = manifest
 
     def sink(
         self, changes_of: Callable[[DataFrame], Mapping[str, DataFrame]]
     ) -> Callable[[DataFrame, int], None]:
-        """A `foreachBatch` function that upserts what `changes_of` gives for each table."""
+        """A `foreachBatch` function that upserts what `changes_of` gives, one row per key."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            last_batch = self._last_batch()
-            if batch_id < last_batch:
+            if batch_id < self._manifest.batch_id:
                 raise RuntimeError(f"{self._folder.path} is ahead of the stream's checkpoint")
             with workspace(batch.sparkSession) as folder:
                 # Even a replayed batch is run to its end, or Spark would not commit its state.
                 arrived = materialize(batch, folder)
-                if batch_id > last_batch and arrived.row_count:
-                    self._publish(batch_id, changes_of(arrived.rows))
+                if batch_id > self._manifest.batch_id and arrived.row_count:
+                    self._publish(batch_id, changes_of(arrived.rows), folder)
 
         return apply

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from plyworks import schemas
 from plyworks.operators.star import Star, build_star, with_pregame_columns
 from plyworks.streaming.runner import Pace
-from plyworks.streaming.sinks import UpsertLog
+from plyworks.streaming.sinks import KeyedTable, UpsertLog
 
 _DIMENSIONS = {
-    "dim_player": (schemas.DIM_PLAYER, ["username"]),
-    "dim_opening": (schemas.DIM_OPENING, ["eco", "opening"]),
+    "dim_player": KeyedTable(schemas.DIM_PLAYER, ["username"]),
+    "dim_opening": KeyedTable(schemas.DIM_OPENING, ["eco", "opening"]),
 }
-_TABLES = _DIMENSIONS | {"fact_game": (schemas.FACT_GAME, ["game_id"])}
+_TABLES = _DIMENSIONS | {"fact_game": KeyedTable(schemas.FACT_GAME, ["game_id"], 1 << 20)}
 
 
 def maintain_star(
@@ -29,9 +29,9 @@ def maintain_star(
     def changes_of(touched: DataFrame) -> dict[str, DataFrame]:
         games = touched.select("game.*", F.nullifzero("plies").alias("total_moves"))
         changes = build_star(games, with_pregame_columns(games)).tables()
-        for table, (_, keys) in _DIMENSIONS.items():
+        for table, keyed in _DIMENSIONS.items():
             known = log.read(table, matching=changes[table])
-            changes[table] = changes[table].join(known, keys, "anti")
+            changes[table] = changes[table].join(known, keyed.keys, "anti")
         return changes
 
     games = pace.watch(spark, games_dir, "games").select("game_id", F.struct("*").alias("game"))

@@ -1,5 +1,7 @@
 """Each stream ends with the batch result, whatever the order of arrival and wherever it stops."""
 
+import os
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -16,18 +18,25 @@ from plyworks.sources.staged import StagedStore
 from plyworks.sources.tables import read_table
 from plyworks.streaming import dumps, form, metrics, requests, star
 from plyworks.streaming.runner import Pace
-from plyworks.streaming.sinks import UpsertLog
+from plyworks.streaming.sinks import KeyedTable, UpsertLog
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same, rows_of
 from tests.faults import stopped_after_publishing, stopped_before_publishing
 from tests.samples import pgn, write_dump
 
 
+def backdate(path: str | Path, years: int = 1) -> None:
+    """Make a file as old as one that was moved in from an archive."""
+    changed = time.time() - years * 365 * 24 * 3600
+    os.utime(path, (changed, changed))
+
+
 def deliver(root: Path, tables: dict[str, list[tuple]], part: int) -> None:
-    """Land one half of each table in the folder of its name."""
+    """Land one half of each table in the folder of its name; the second half is a year old."""
     for table, rows in tables.items():
         (root / table).mkdir(exist_ok=True)
         pq.write_table(samples.arrow(table, rows[part::2]), root / table / f"{part}.parquet")
+        backdate(root / table / f"{part}.parquet", years=part)
 
 
 def run_with_stops(start: Callable, root: Path, tables: dict[str, list[tuple]]) -> None:
@@ -49,7 +58,7 @@ def test_dumps_are_staged_once_in_any_order(spark, tmp_path):
     write_dump(landing / "b.pgn.zst", pgn("b1") + pgn("cut", "1. e4") + pgn("b2", "*"))
     with stopped_after_publishing("out"):
         dumps.watch_dumps(spark, str(landing), out).awaitTermination()
-    write_dump(landing / "a.pgn", pgn("a1") * 2)
+    backdate(write_dump(landing / "a.pgn", pgn("a1") * 2))
     dumps.watch_dumps(spark, str(landing), out, Pace(files_per_batch=1)).awaitTermination()
 
     store = StagedStore(spark, out)
@@ -111,8 +120,8 @@ def test_each_forecast_counts_once(spark, odd_tables, tmp_path):
 
 
 def test_an_upsert_log_stays_right_and_short_through_compaction(spark, tmp_path):
-    tables = {"names": (schemas.DIM_PLAYER, ["player_id"])}
-    log = UpsertLog(spark, str(tmp_path), tables, compact_every=3)
+    tables = {"names": KeyedTable(schemas.DIM_PLAYER, ["player_id"], id_range=100)}
+    log = UpsertLog(spark, str(tmp_path), tables)
     apply, expected = log.sink(lambda rows: {"names": rows}), {}
     for batch_id in range(7):
         changes = {batch_id % 4: f"batch {batch_id}", 10 + batch_id: None}
@@ -122,3 +131,24 @@ def test_an_upsert_log_stays_right_and_short_through_compaction(spark, tmp_path)
         assert len({Path(path).parent for path in log.read("names").inputFiles()}) <= 3
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         apply(samples.frame(spark, "dim_player", []), 0)
+
+
+def test_a_one_game_batch_reads_and_writes_only_its_partitions(spark, tmp_path, monkeypatch):
+    folders = [str(tmp_path / name) for name in ("games", "out")]
+    crowd = [samples.game(n, f"white{n}", f"black{n}") for n in range(400)]
+    deliver(tmp_path, {"games": crowd}, 0)
+    form.maintain_form(spark, *folders).awaitTermination()
+
+    scan, layers_read = UpsertLog._scan, []
+
+    def recording_scan(log, table, layers):
+        layers_read.extend(Path(path).name for path, _ in layers)
+        return scan(log, table, layers)
+
+    monkeypatch.setattr(UpsertLog, "_scan", recording_scan)
+    deliver(tmp_path, {"games": [None, samples.game(999, "white0", "black2")]}, 1)
+    form.maintain_form(spark, *folders).awaitTermination()
+
+    first, second = (list(v.glob("*/*/*.parquet")) for v in sorted(tmp_path.glob("out/v*")))
+    assert len(first) == 8 and sum(pq.read_metadata(path).num_rows for path in second) == 2
+    assert set(layers_read) == {path.parent.name for path in second}
