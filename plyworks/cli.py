@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 from plyworks.functions.features import FEATURE_SETS
 from plyworks.modeling.model import OutcomeModel
 from plyworks.modeling.search import TRIALS, propose
+from plyworks.operators.dataset import GameSplit
 from plyworks.operators.play import game_detail
 from plyworks.plans import audits, evaluation, maintenance, scoring, training
 from plyworks.plans.ingest import READINGS, ingest_dumps
 from plyworks.plans.load import load_star
 from plyworks.plans.refresh import refresh_warehouse
+from plyworks.plans.release import release_model
 from plyworks.plans.reports import show
 from plyworks.plans.transform import archive_features, publish_star
 from plyworks.queries import catalog
@@ -56,6 +58,8 @@ _ARGUMENTS = {
     "--moves": {"choices": list(READINGS), "default": "verbatim", "help": "how to read movetext"},
     "--features": {"choices": list(FEATURE_SETS), "default": "full"},
     "--trials": {"type": int, "default": TRIALS},
+    "--periods": {"type": int, "default": 5},
+    "--archive": {"help": "folder of games and moves from before the staged store; only read"},
     "--seed": {"type": int, "default": 42},
     "--rename": {**_ASSIGNMENTS, "metavar": "HEADER=FIELD"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, e.g. '1 minute'; else run once"},
@@ -108,10 +112,11 @@ def load(spark, args):
     show("Load outcomes", counts.orderBy("table_name", "outcome"))
 
 
-@_command("dumps", "work")
+@_command("dumps", "work", "--archive")
 def refresh(spark, args):
-    """Ingest, transform and load in one go, resuming after a stop."""
-    refresh_warehouse(args.dumps, args.work, Warehouse(spark, Connection.from_environment()))
+    """Ingest, transform and load whatever is new, resuming after a stop."""
+    warehouse = Warehouse(spark, Connection.from_environment())
+    refresh_warehouse(args.dumps, args.work, warehouse, args.archive)
 
 
 @_command("star", "staged", "out")
@@ -176,6 +181,19 @@ def tune(spark, args):
         search.model.save(spark, args.model)
 
 
+@_command("staged", "snapshots", "model")
+def release(spark, args):
+    """Snapshot the staged games, then train, save and report on the production model."""
+    show("Release", release_model(spark, args.staged, args.snapshots, args.model))
+
+
+@_command("games", "--periods")
+def backtest(spark, args):
+    """Retrain on all earlier games for each period, and measure against the rating rule."""
+    periods = training.walk_forward(games_for_modeling(spark, args.games), args.periods)
+    show("Periods", periods.orderBy("period"))
+
+
 @_command("games")
 def compare_features(spark, args):
     """Compare the three feature sets on the same holdout."""
@@ -195,6 +213,15 @@ def explain(spark, args):
     show("Feature impact", evaluation.explain_model(model, games))
 
 
+@_command("model", "games")
+def explain_classes(spark, args):
+    """Rank a model's features for each outcome, over the whole holdout."""
+    model, games = OutcomeModel.load(spark, args.model), games_for_modeling(spark, args.games)
+    attributions = model.attributions(GameSplit(games).holdout_matrix(model.features))
+    ranked = evaluation.impact_by_class(attributions).orderBy("class_no", "class_rank")
+    show("Feature impact by class", ranked)
+
+
 @_command("staged", "out")
 def player_form(spark, args):
     """Publish each player's current win rate and form."""

@@ -50,9 +50,14 @@ def fit_levels(rows: DataFrame, column: str, max_levels: int = 1000) -> list[str
     return [value for (value,) in values[1:]]
 
 
-def align_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exactly these columns in this order; one that the rows lack is filled with 0."""
-    return rows.select([name if name in rows.columns else F.lit(0).alias(name) for name in columns])
+def aligned_columns(present: Sequence[str], wanted: Sequence[str]) -> list[Column]:
+    """The wanted columns as doubles, with 0 for each that is not among those present."""
+    return [(F.col(n) if n in present else F.lit(0)).cast("double").alias(n) for n in wanted]
+
+
+def align_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, then exactly these in this order; one that the rows lack becomes 0."""
+    return rows.select(*keep, *aligned_columns(rows.columns, columns))
 
 
 def weight_of(class_weights: dict[int, float], target: str = "target") -> Column:
@@ -81,16 +86,19 @@ class GameSplit:
         self.fit_rows = math.floor(share * self.train_rows)
         self.validation_rows = self.train_rows - self.fit_rows
 
-    def _among_first(self, rows: int) -> Column:
-        return F.col("game_id") < self._ids.at(rows) if rows else F.lit(False)
+    def among_first(self, rows: int) -> Column:
+        """Whether a game is one of that many earliest clean games."""
+        if not 0 < rows < self.clean_rows:
+            return F.lit(rows > 0)
+        return F.col("game_id") < self._ids.at(rows)
 
     @cached_property
     def is_train(self) -> Column:
-        return self._among_first(self.train_rows)
+        return self.among_first(self.train_rows)
 
     @cached_property
     def is_fit(self) -> Column:
-        return self._among_first(self.fit_rows)
+        return self.among_first(self.fit_rows)
 
     @property
     def is_validation(self) -> Column:

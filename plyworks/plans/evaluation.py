@@ -1,17 +1,25 @@
 """Jobs that examine a saved model: where it does well, and why it forecasts what it does."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks import schemas
-from plyworks.functions.features import ALL_FEATURES
+from plyworks.functions.features import ALL_FEATURES, FEATURE_SETS
 from plyworks.modeling.model import ATTRIBUTIONS, BIAS, OutcomeModel
 from plyworks.operators import metrics
-from plyworks.operators.dataset import GameSplit, labelled_games, with_features
+from plyworks.operators.dataset import (
+    GameSplit,
+    align_columns,
+    aligned_columns,
+    labelled_games,
+    with_features,
+)
 from plyworks.operators.framing import FramedDumps
 from plyworks.operators.parsing import extract_games
 from plyworks.operators.sampling import SAMPLE_SIZE, sample_rows
-from plyworks.plans.reports import show
+from plyworks.plans.reports import show, show_parameters
 from plyworks.plans.training import FORECAST_COLUMNS
 from plyworks.sources.scratch import materialize
 
@@ -52,10 +60,58 @@ def rank_by_impact(attributions: DataFrame) -> DataFrame:
     )
 
 
+def impact_by_class(attributions: DataFrame) -> DataFrame:
+    """Each feature's mean absolute attribution per class, its sum over them, and its class rank."""
+    means = F.array(*[F.avg(F.abs(name)) for name in ATTRIBUTIONS])
+    total = F.aggregate("means", F.lit(0.0), lambda so_far, mean: so_far + mean)
+    by_impact = Window.partitionBy("class_no").orderBy(F.desc("impact"), "feature")
+    return (
+        attributions.where(F.col("feature") != BIAS)
+        .groupBy("feature")
+        .agg(F.count("*").alias("games"), means.alias("means"))
+        .select("*", F.posexplode("means").alias("class_no", "impact"))
+        .select("feature", "class_no", "games", "impact", total.alias("total_impact"))
+        .withColumn("class_rank", F.row_number().over(by_impact))
+    )
+
+
+def forecast_table(model: OutcomeModel, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Forecast any feature table, matching columns by name and taking absent features as 0."""
+    return model.transform(align_columns(table, model.features, keep))
+
+
+def cost_of_missing_features(model: OutcomeModel, games: DataFrame) -> DataFrame:
+    """How the holdout fares if it has only one feature set, or lacks any one feature.
+
+    All layouts are forecast in one pass over the holdout, beside the forecast with all features.
+    """
+    layouts = dict(FEATURE_SETS)
+    layouts |= {f"without_{gone}": set(ALL_FEATURES) - {gone} for gone in ALL_FEATURES}
+    variants = [
+        F.struct(
+            F.lit(name).alias("layout"),
+            F.lit(len(set(model.features) - set(present))).alias("filled_columns"),
+            *aligned_columns(present, model.features),
+        )
+        for name, present in layouts.items()
+    ]
+    complete = forecast_table(model, GameSplit(games).holdout_matrix(), ["target"])
+    laid_out = complete.select(
+        "target", F.col("prediction").alias("with_all"), F.inline(F.array(*variants))
+    )
+    changed = F.count_if(F.col("prediction") != F.col("with_all")).alias("changed_predictions")
+    return (
+        model.transform(laid_out)
+        .groupBy("layout", "filled_columns")
+        .agg(F.count("*").alias("games"), metrics.accuracy(), metrics.log_loss(), changed)
+    )
+
+
 def explain_model(
     model: OutcomeModel, games: DataFrame, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Report the holdout's Brier scores, and rank the features on a seeded sample of it."""
+    """Show the parameters and the holdout's Brier scores; rank the features on a sample of it."""
+    show_parameters("Parameters of the saved model", model.parameters)
     holdout = materialize(GameSplit(games).holdout_matrix(model.features))
     scores = metrics.forecast_metrics(model.transform(holdout.rows))
     show("Brier scores on the holdout", scores.select("brier_white", "brier_black"))

@@ -216,14 +216,3 @@ def append_new_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(move_counts(store.read("moves")), "game_id", "left")
         .select("game_id", "dump_name", "white", "black", "result", "total_moves")
     )
-
-
-def replay_legal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each game's legal moves in canonical notation, and report its first illegal one.
-
-    That move comes last in its game, with a `fault` that says what is wrong and no `san`.
-    """
-    store = StagedStore(spark, new_folder(spark))
-    stage_lines(read_table(spark, data_dir, "pgn_lines"), store, moves="legal")
-    legal, illegal = store.read("legal_moves"), store.read("illegal_moves")
-    return legal.unionByName(illegal, allowMissingColumns=True)

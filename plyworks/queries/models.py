@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plyworks.functions.features import ALL_FEATURES
+from plyworks.functions.features import ALL_FEATURES, FEATURE_SETS
 from plyworks.modeling.model import OutcomeModel
 from plyworks.operators import metrics
 from plyworks.operators.dataset import GameSplit
-from plyworks.plans import evaluation, training
+from plyworks.plans import evaluation, release, training
 from plyworks.queries.datasets import CLEAN_GAMES_SQL, DESIGN_MATRIX_SQL, MAJORITY_CLASS_SQL
 from plyworks.queries.dumps import DUMP_GAMES_SQL
 from plyworks.queries.runs import RUN_METRICS_SQL
@@ -40,6 +40,16 @@ def tune_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_model(read_games(spark, data_dir)).trials
 
 
+def release_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from staged games to a saved production model, and report its settings and quality."""
+    return release.release_model(spark, data_dir, new_folder(spark), new_folder(spark))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a regularly retrained model keeps up with the higher-rating rule over time."""
+    return training.walk_forward(read_games(spark, data_dir))
+
+
 def train_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model's forecast for every clean game, as a yardstick for the trees."""
     return training.linear_forecasts(read_games(spark, data_dir))
@@ -125,6 +135,39 @@ def explain_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.explain_model(*_model_and_games(spark, data_dir))
 
 
+def feature_impact_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features drive White wins, Black wins and draws, over the whole holdout."""
+    return evaluation.impact_by_class(holdout_attributions(spark, data_dir))
+
+
+_LAYOUTS = ", ".join(
+    [f"('{name}', {list(present)})" for name, present in FEATURE_SETS.items()]
+    + [f"('without_{gone}', {[n for n in ALL_FEATURES if n != gone]})" for gone in ALL_FEATURES]
+)
+
+MISSING_FEATURE_COST_SQL = f"""
+WITH aligned AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_key, game_id, target, layout,
+           {len(ALL_FEATURES)} - len(present) AS filled_columns,
+           {", ".join(f"if('{name}' IN present, {name}, 0) AS {name}" for name in ALL_FEATURES)}
+    FROM ({DESIGN_MATRIX_SQL}), (VALUES {_LAYOUTS}) AS layouts(layout, present)
+    WHERE split = 'holdout'
+), scored AS (
+    SELECT *, max(prediction) FILTER (layout = 'full') OVER (PARTITION BY game_id) AS with_all
+    FROM aligned JOIN ({forecast_sql("FROM aligned", "row_key")}) USING (row_key)
+)
+SELECT layout, filled_columns, count(*) AS games, avg((prediction = target)::INT) AS accuracy,
+       avg(-ln(greatest([p_white, p_black, p_draw][target + 1], 1e-15))) AS log_loss,
+       count(*) FILTER (prediction <> with_all) AS changed_predictions
+FROM scored GROUP BY ALL
+"""
+
+
+def missing_feature_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it costs on the holdout when absent features are silently filled with zeros."""
+    return evaluation.cost_of_missing_features(*_model_and_games(spark, data_dir))
+
+
 LOSS_CURVE_SQL = f"""
 WITH matrix AS ({DESIGN_MATRIX_SQL})
 SELECT round_no, split, count(*) AS games,

@@ -40,10 +40,6 @@ MOVES = _schema(game_id=_LONG, move_number=_LONG, color=_TEXT, san=_TEXT, clock=
 MAINLINE_MOVES = _schema(
     game_id=_LONG, ply=_LONG, move_number=_LONG, color=_TEXT, san=_TEXT, clock_seconds=_DOUBLE
 )
-LEGAL_MOVES = _schema(*MAINLINE_MOVES, written=_TEXT)
-ILLEGAL_MOVES = _schema(
-    game_id=_LONG, ply=_LONG, move_number=_LONG, color=_TEXT, written=_TEXT, fault=_TEXT
-)
 REJECTS = _schema(
     dump_name=_TEXT,
     record_no=_LONG,
@@ -150,8 +146,6 @@ BY_TABLE = {
     "games": GAMES,
     "moves": MOVES,
     "mainline_moves": MAINLINE_MOVES,
-    "legal_moves": LEGAL_MOVES,
-    "illegal_moves": ILLEGAL_MOVES,
     "rejects": REJECTS,
     "dump_ledger": DUMP_LEDGER,
     "features": FEATURES,

@@ -6,6 +6,7 @@ import pytest
 
 from plyworks.cli import main
 from plyworks.functions.forecasts import PERCENTAGES
+from plyworks.plans.reports import show
 from tests import samples
 from tests.compare import rows_of
 
@@ -35,6 +36,7 @@ def test_from_dumps_to_forecasts(spark, tmp_path, capsys):
     shown = capsys.readouterr().err
     for expected in ("2024-01.pgn.zst", "Game 7", "majority_class", "impact_rank", "white_score"):
         assert expected in shown
+    assert "Parameters of the saved model\nn_estimators      100" in shown
     ((white, black, draw),) = rows_of(spark.read.parquet(scored), *PERCENTAGES)
     assert white > black and white + black + draw == pytest.approx(100, abs=0.02)
 
@@ -45,6 +47,12 @@ def test_loading_without_a_password_is_an_error(spark, tmp_path, monkeypatch):
         main(["load", str(tmp_path), str(tmp_path / "reports")])
 
 
+def test_a_shortened_report_says_so(spark, capsys):
+    for rows in (100, 101):
+        show("Numbers", spark.range(rows))
+        assert ("only the first 100 rows" in capsys.readouterr().err) == (rows > 100)
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "head_to_head  " in capsys.readouterr().out

@@ -13,7 +13,11 @@ from plyworks.modeling.model import ATTRIBUTIONS, MARGINS, OutcomeModel
 from plyworks.operators import metrics
 from plyworks.operators.dataset import GameSplit
 from plyworks.plans.evaluation import explain_model
-from plyworks.queries.models import explain_saved_model, holdout_attributions
+from plyworks.queries.models import (
+    explain_saved_model,
+    feature_impact_by_class,
+    holdout_attributions,
+)
 from plyworks.sources.staged import read_games
 from tests import samples
 from tests.compare import assert_same, rows_of
@@ -99,6 +103,19 @@ def test_a_saved_model_comes_back_with_its_features_and_parameters(spark, tmp_pa
     assert_same(loaded.transform(rows).drop(*features), model.transform(rows).drop(*features))
 
 
+def test_impact_by_class_is_the_mean_absolute_attribution(spark, odd_tables, empty_tables):
+    attributions = holdout_attributions(spark, odd_tables).toPandas().set_index("feature")
+    means = attributions[list(ATTRIBUTIONS)].abs().groupby("feature").mean().drop("bias")
+    expected = [
+        (feature, class_no, len(attributions) / 23, -impact, means.loc[feature].sum(), rank)
+        for class_no, name in enumerate(ATTRIBUTIONS)
+        for rank, (impact, feature) in enumerate(sorted(zip(-means[name], means.index)), start=1)
+    ]
+    found = rows_of(feature_impact_by_class(spark, odd_tables))
+    assert len(found) == 66 and found == list(map(pytest.approx, sorted(expected)))
+    assert feature_impact_by_class(spark, empty_tables).collect() == []
+
+
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         OutcomeModel.load(spark, str(tmp_path / "nowhere"))

@@ -35,6 +35,7 @@ STATED_IN_SQL = {
     datasets.balanced_class_weights: datasets.CLASS_WEIGHTS_SQL,
     models.predict_holdout: models.HOLDOUT_FORECASTS_SQL,
     models.saved_model_metrics: models.HOLDOUT_METRICS_SQL,
+    models.missing_feature_cost: models.MISSING_FEATURE_COST_SQL,
     models.loss_by_round: models.LOSS_CURVE_SQL,
     models.holdout_metrics_by_segment: models.SEGMENT_METRICS_SQL,
     models.score_new_dumps: models.BACKTEST_SQL,

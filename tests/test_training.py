@@ -5,14 +5,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from plyworks.modeling.growth import PRODUCTION, BoostingParams
 from plyworks.modeling.model import OutcomeModel
+from plyworks.modeling.search import SEARCH_SPACE
 from plyworks.operators import metrics
 from plyworks.operators.dataset import GameSplit
-from plyworks.plans import training
+from plyworks.plans import evaluation, training
+from plyworks.plans.release import BASELINE_ITEMS, HOLDOUT_ITEMS, release_model
+from plyworks.plans.scoring import score_requests
+from plyworks.queries import models
 from plyworks.queries.datasets import baseline_report
-from plyworks.queries.models import train_linear_baseline, train_minimal_model
 from plyworks.sources.staged import read_games
 from tests import samples
 from tests.compare import assert_same, rows_of
@@ -26,19 +30,92 @@ def games(spark):
     return samples.frame(spark, "games", GAMES)
 
 
-def test_the_minimal_model_beats_the_class_shares_and_matches_the_rating_rule(spark, large_tables):
-    forecasts = train_minimal_model(spark, large_tables)
-    measured = metrics.forecast_metrics(forecasts).first()
+@pytest.fixture(scope="module")
+def yardsticks(spark, large_tables) -> tuple[Row, float]:
+    """The large tables' baseline report, and the holdout log loss of the training class shares."""
     split = GameSplit(read_games(spark, large_tables))
-    shares = [split.class_counts[row.target] / split.train_rows for row in forecasts.collect()]
-    baselines = baseline_report(spark, large_tables).first()
+    targets = split.holdout.select("target").collect()
+    shares = [split.class_counts[target] / split.train_rows for (target,) in targets]
+    assert split.train_rows >= 20_000
+    return baseline_report(spark, large_tables).first(), -np.log(shares).mean()
+
 
-    assert measured.usable_rows == split.holdout_rows
-    assert measured.log_loss < -np.log(shares).mean()
+@pytest.mark.parametrize("query", [models.train_minimal_model, models.train_final_model])
+def test_a_model_beats_the_class_shares_and_matches_the_rating_rule(
+    spark, large_tables, yardsticks, query
+):
+    (baselines, prior_loss), forecasts = yardsticks, query(spark, large_tables)
+    measured = metrics.forecast_metrics(forecasts).first()
+    assert measured.usable_rows == baselines.holdout_rows
+    assert measured.log_loss < prior_loss
     assert measured.accuracy > baselines.higher_elo_accuracy - 0.01
     assert forecasts.where("abs(p_white + p_black + p_draw - 1) > 1e-12").isEmpty()
 
 
+def test_every_feature_set_does_so_too(spark, large_tables, yardsticks):
+    baselines, prior_loss = yardsticks
+    compared = models.compare_feature_sets(spark, large_tables).collect()
+    assert sorted(row.n_features for row in compared) == [9, 16, 22]
+    assert max(row.log_loss for row in compared) < prior_loss
+    assert min(row.accuracy for row in compared) >= baselines.higher_elo_accuracy - 0.03
+
+
+def test_balanced_weights_find_draws_among_many_games(spark, large_tables):
+    balanced, unweighted = sorted(models.compare_class_weighting(spark, large_tables).collect())
+    assert balanced.draws_predicted > unweighted.draws_predicted
+    assert balanced.draw_recall > unweighted.draw_recall
+    assert balanced.accuracy < unweighted.accuracy
+
+
+def test_the_best_of_forty_trials_beats_the_class_shares(spark, large_tables, yardsticks):
+    trials = sorted(models.tune_outcome_model(spark, large_tables).collect())
+    (best,) = [trial for trial in trials if trial.is_best]
+    assert [trial.trial for trial in trials] == list(range(1, 41))
+    assert best == min(trials, key=lambda trial: trial.validation_log_loss)
+    assert best.holdout_log_loss < yardsticks[1]
+
+
+def test_a_release_reports_on_the_model_that_it_saved(spark, small_tables, tmp_path):
+    model_path, games = str(tmp_path / "model"), read_games(spark, small_tables)
+    report = release_model(spark, small_tables, str(tmp_path / "snapshots"), model_path)
+
+    model = OutcomeModel.load(spark, model_path)
+    baselines = baseline_report(spark, small_tables).first()
+    scores = metrics.forecast_metrics(evaluation.forecast_holdout(model, games)).first()
+    impacts = evaluation.explain_model(model, games).collect()
+    expected = [
+        *[("parameter", name, getattr(PRODUCTION, name), None) for name in SEARCH_SPACE],
+        *[("baseline", name, baselines[name], None) for name in BASELINE_ITEMS],
+        *[("holdout", name, None, scores[name]) for name in HOLDOUT_ITEMS],
+        *[("impact", row.feature, None, row.impact) for row in impacts],
+    ]
+    sizes = (baselines.train_rows, baselines.holdout_rows)
+    assert rows_of(report) == [pytest.approx((*row, *sizes)) for row in sorted(expected)]
+    assert score_requests(model_path, samples.columns(spark, white_elo=["1900"])).count() == 1
+
+
+def test_each_period_is_forecast_from_the_earlier_ones_alone(spark):
+    def backtest(rows: list[tuple]) -> list[tuple]:
+        return rows_of(training.walk_forward(samples.frame(spark, "games", rows), settings=BRIEF))
+
+    played, targets = GAMES[:1003], [samples.RESULTS.index(game[6]) for game in GAMES[:1003]]
+    found = backtest(played)
+    for period, row in enumerate(found, start=1):
+        own = [at for at in range(len(played)) if 5 * at // len(played) == period]
+        counts = np.bincount(targets[: own[0]])
+        gaps = [np.sign(played[at][4] - played[at][5]) for at in own]
+        by_rule = [{1: 0, -1: 1, 0: counts.argmax()}[gap] for gap in gaps]
+        truth = np.take(targets, own)
+        assert row[:5] == (period, own[0], len(own), played[own[0]][0], played[own[-1]][0])
+        yardsticks = -np.log(counts[truth] / own[0]).mean(), (truth == by_rule).mean()
+        assert row[7:] == pytest.approx(yardsticks) and row[6] < row[7]
+
+    last_drawn = played[:803] + [(*game[:6], "1/2-1/2", *game[7:]) for game in played[803:]]
+    assert len(found) == 4 and backtest(last_drawn)[:3] == list(map(pytest.approx, found[:3]))
+    assert [row[:3] for row in backtest(played[:2])] == [(2, 1, 1)]
+    assert backtest([]) == []
+
+
 def test_the_reloaded_model_forecasts_as_the_fitted_one(spark, odd_tables, tmp_path, capsys):
     games, settings = read_games(spark, odd_tables), replace(PRODUCTION, n_estimators=6)
     fitted = training.train_model(games, settings=settings)
@@ -88,7 +165,7 @@ def test_the_search_picks_the_earliest_best_trial_without_seeing_the_holdout(spa
 
 
 def test_the_linear_yardstick_reproduces_the_training_class_shares(spark, small_tables):
-    forecasts = train_linear_baseline(spark, small_tables)
+    forecasts = models.train_linear_baseline(spark, small_tables)
     split = GameSplit(read_games(spark, small_tables))
     sums = forecasts.where("split = 'train'").groupBy().sum("p_white", "p_black", "p_draw").first()
     assert forecasts.count() == split.clean_rows
