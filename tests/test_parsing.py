@@ -107,8 +107,8 @@ def test_very_long_games_and_comments_are_read_whole(spark, extract):
     ("extract", "aside"), [(parsing.extract_moves, ""), (parsing.extract_mainline, "(1. d4 (c4))")]
 )
 def test_half_a_million_plies_in_one_game_take_linear_time(spark, extract, aside):
-    text = F.repeat(F.lit(f"1. e4 {{ [%clk 0:00:07] }} {aside} "), 500_000).alias("movetext")
-    moves, started = extract(spark.range(1).toDF("game_id").select("*", text)), time.monotonic()
+    text = f"1. e4 {{ [%clk 0:00:07] }} {aside} " * 500_000
+    moves, started = extract(samples.columns(spark, game_id=[1], movetext=[text])), time.monotonic()
     assert tuple(moves.agg(F.max("ply"), F.count(moves.columns[-1])).first()) == (500_000, 500_000)
     assert time.monotonic() - started < 60
 
