@@ -15,7 +15,7 @@ from plyworks.llm.mixing import mix_sources, tempered_weights
 from plyworks.llm.quality import apply_quality_rules
 from plyworks.llm.queries import read_corpus_table, word_vocabulary
 from plyworks.llm.text import WORD
-from plyworks.sources.scratch import materialize
+from plyworks.sources.scratch import materialize, workspace
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,6 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, writing and rereading Parquet after each."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir)).rows
-    return docs
+    *earlier, (_, last) = STAGES
+    with workspace(spark) as folder:
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir), folder).rows
+        return materialize(last(spark, docs, sf_dir)).rows
