@@ -75,8 +75,17 @@ def _longs(rows: list[tuple], *names: str) -> dict[str, pa.Array]:
     return {name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(names)}
 
 
+def _horizon(run_outs: list[tuple[int, int]], tolerated_parts: float) -> int | None:
+    """Given each source's (slot, parts), the slot from which too many parts would be lacking."""
+    for slot, parts in sorted(run_outs):
+        tolerated_parts -= parts
+        if tolerated_parts < 0:
+            return slot
+    return None
+
+
 def _schedule(
-    sized: DataFrame, parts: dict[str | None, int], block_size: int, folder: str
+    sized: DataFrame, parts: dict[str | None, int], block_size: int, shortfall: float, folder: str
 ) -> DataFrame:
     """The `_SCHEDULE` columns and `in_mix` for each `key` of a weighted source."""
     spark, period = sized.sparkSession, sum(parts.values())
@@ -100,7 +109,7 @@ def _schedule(
     supply = stored.rows.groupBy("source_no", "parts").agg(
         F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("block")
     )
-    horizon = in_slots(supply).agg(F.min("slot")).first()[0]
+    horizon = _horizon(in_slots(supply).select("slot", "parts").collect(), shortfall * period)
     placed = with_running(
         stored.rows, ["source_no"], "draw", {"before": F.col("size")}, row_count=stored.row_count
     )
@@ -116,21 +125,23 @@ def mix_sources(
     block_size: int = 8,
     size: Column | None = None,
     seed: int = 0,
+    shortfall: float = 0.01,
 ) -> DataFrame:
     """Give every document its `slot` in a stream that holds each `source` at its target weight.
 
     A block is `block_size` documents. With a `size`, such as a number of tokens, it is that many
     units instead, and a document belongs to the block in which it starts; a size that is null or
     below 1 counts as 1. Also adds the source's `target_share`, the document's `block`, that block's
-    `release` and `deadline`, and `in_mix`, which is true for the slots before any source runs out.
-    Later slots keep the ratios among the sources that are left.
+    `release` and `deadline`, and `in_mix`. The mix ends once sources that together weigh more than
+    `shortfall` have run out, so a few stray documents cannot cut it short. Later slots keep the
+    ratios among the sources that are left.
 
     A null source has the weight under the key None. Sources without a positive weight get nulls
     and are not in the mix, and weights of sources without documents are ignored. Rows that share
     source and id stay together, and take up the room of all of them. Texts play no part.
     """
-    if block_size < 1:
-        raise ValueError("block_size must be at least 1")
+    if block_size < 1 or not 0 <= shortfall < 1:
+        raise ValueError("need block_size >= 1 and 0 <= shortfall < 1")
     spark, source = docs.sparkSession, F.col("source").cast("string").alias("source")
     key = F.struct(source, F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     units = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
@@ -140,7 +151,7 @@ def mix_sources(
     present = docs.select(source).distinct().intersect(spark.createDataFrame(names)).collect()
     parts = whole_weights({name: weights[name] for (name,) in present})
     with workspace(spark) as folder:
-        joined, found = attach(docs, key, _schedule(sized, parts, block_size, folder))
+        joined, found = attach(docs, key, _schedule(sized, parts, block_size, shortfall, folder))
     added = {name: F.col(found)[name] for name in _SCHEDULE}
     in_mix = F.coalesce(F.col(found)["in_mix"], F.lit(False))
     return joined.withColumns({**added, "in_mix": in_mix}).drop(found)

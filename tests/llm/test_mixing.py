@@ -72,6 +72,15 @@ def test_blocks_can_be_measured_in_tokens_and_the_order_is_seeded(spark):
     assert first == slots(docs.repartition(5), 1) != slots(docs, 2)
 
 
+def test_a_stray_source_ends_only_a_strict_mix(spark):
+    docs = documents(spark, [""] * 1001, sources=["web"] * 1000 + ["stray"])
+    tolerant, strict = (
+        mix_sources(docs, {"web": 199, "stray": 1}, 1, shortfall=share).where("in_mix").count()
+        for share in (0.01, 0)
+    )
+    assert tolerant == 1001 and 200 <= strict < 400
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (None, "", "a"), (2, "x" * 10**6, "b"), (3, "", "c")]
     ids, texts, sources = zip(*rows)
