@@ -14,7 +14,7 @@ from plyworks.sources.scratch import Materialized, materialize
 
 BROADCAST_ROWS_SETTING = "spark.plyworks.broadcastRows"
 BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 10 << 20
 
 # Keys are counted in this many hash slots, so counting them shuffles a bounded number of rows.
 _SLOTS = 1 << 16
