@@ -3,9 +3,9 @@
 A job never changes what an earlier run wrote. It writes its tables to the next numbered version
 and marks that version when all of them are complete::
 
-    star/v000001/dim_player/...      star/v000002/dim_player/...
-    star/v000001/fact_game/...       (no marker: a stopped run, which readers ignore)
-    star/v000001/_PUBLISHED
+    model/v000001/model_trees/...    model/v000002/model_trees/...
+    model/v000001/model_card/...     (no marker: a stopped run, which readers ignore)
+    model/v000001/_PUBLISHED
 
 Readers take each table from the newest marked version that has it, so they see all of a run's
 tables or none of them, whenever the run stops. A folder has one writer at a time. Plain tables in
