@@ -1,10 +1,10 @@
 """Joins against a table with few rows per key that stay balanced when some keys are very common."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,8 +65,9 @@ def _salted_join(
     """
     if not hot:
         return rows.join(table.hint("merge"), keys, how)
-    listed = pa.table({"_slot": list(hot), "_salts": list(hot.values())})
-    hot_slots = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    listed = json.dumps([{"_slot": slot, "_salts": salts} for slot, salts in hot.items()])
+    entries = F.inline(F.from_json(F.lit(listed), "array<struct<_slot: long, _salts: long>>"))
+    hot_slots = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(entries))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.withColumn("_slot", _slot(keys)).join(hot_slots, "_slot", "left")
