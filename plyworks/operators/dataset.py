@@ -17,6 +17,8 @@ from plyworks.operators.star import with_pregame_columns
 TRAIN, HOLDOUT = "train", "holdout"
 TRAIN_SHARE = 0.85
 
+_LEADING = ("game_id", "split", "target")
+
 
 def is_clean() -> Column:
     """Whether a game can be learnt from: both players are rated and it was finished."""
@@ -30,12 +32,21 @@ def labelled_games(games: DataFrame) -> DataFrame:
 
 
 def with_features(
-    labelled: DataFrame, names: Sequence[str], keep: Sequence[str], row_count: int | None = None
+    labelled: DataFrame,
+    names: Sequence[str],
+    keep: Sequence[str],
+    row_count: int | None = None,
+    latest: Column | None = None,
 ) -> DataFrame:
-    """The `keep` columns and the named features as doubles. Only history features shuffle."""
+    """The `keep` columns and the named features as doubles. Only history features shuffle.
+
+    With `latest`, a condition that holds from some game_id on, earlier games only give history.
+    """
     features.refuse_leakage(names)
     if set(names) & set(features.HISTORY):
-        labelled = with_history(labelled, row_count=row_count)
+        labelled = with_history(labelled, row_count=row_count, latest=latest)
+    elif latest is not None:
+        labelled = labelled.where(latest)
     computed = features.derived_features()
     computed |= features.indicators("game_category", features.CATEGORY_LEVELS)
     as_doubles = [f"double({name}) AS {name}" for name in names]
@@ -125,14 +136,13 @@ class GameSplit:
         self, names: Sequence[str] = features.ALL_FEATURES, keep: Sequence[str] = ()
     ) -> DataFrame:
         """game_id, split, target, any `keep` columns and the named features of every game."""
-        leading = ["game_id", "split", "target", *keep]
-        return with_features(self.games, names, leading, self.clean_rows)
+        return with_features(self.games, names, [*_LEADING, *keep], self.clean_rows)
 
     def holdout_matrix(
         self, names: Sequence[str] = features.ALL_FEATURES, keep: Sequence[str] = ()
     ) -> DataFrame:
         """The holdout's part of `matrix`. Its history still includes the training games."""
-        return self.matrix(names, keep).where(~self.is_train)
+        return with_features(self.games, names, [*_LEADING, *keep], self.clean_rows, ~self.is_train)
 
     @cached_property
     def class_counts(self) -> dict[int, int]:

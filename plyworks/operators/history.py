@@ -69,6 +69,10 @@ class HistoryRules:
 DEFAULT_RULES = HistoryRules()
 
 
+def _or_zero(name: str) -> Column:
+    return F.coalesce(name, F.lit(0))
+
+
 def _block_totals(blocked: DataFrame, keys: Sequence[str], rules: HistoryRules) -> DataFrame:
     newest_first = Window.partitionBy(*keys, BLOCK).orderBy(F.desc("game_id"))
     weight = rules.fade(F.row_number().over(newest_first) - 1)
@@ -99,6 +103,27 @@ def _carried_in(blocked: DataFrame, side: str, rules: HistoryRules) -> DataFrame
     )
 
 
+def _carried_past(blocked: DataFrame, past: DataFrame, side: str, rules: HistoryRules) -> DataFrame:
+    """Add to the record that a block is entered with those `past` games that lie in the block.
+
+    They shrink to one row per player and block, and are joined on the keys that the windows use
+    next. So no key is hot, and the join needs no shuffle of its own.
+    """
+    block = F.coalesce(BLOCK, F.lit(-1))
+    seated = past.select(side, block.alias(BLOCK), "game_id", points(side).alias("points"))
+    totals = _block_totals(seated, [side], rules).select(
+        side, BLOCK, F.struct("games", "points", "faded").alias("_past")
+    )
+    games = _or_zero("_past.games")
+    carried = (
+        _or_zero("_far_games") + games,
+        _or_zero("_far_points") + _or_zero("_past.points"),
+        _or_zero("_far_faded") * rules.fade(games) + _or_zero("_past.faded"),
+    )
+    joined = blocked.withColumn(BLOCK, block).join(totals.hint("merge"), [side, BLOCK], "left")
+    return joined.withColumns(dict(zip(_CARRIED, carried)))
+
+
 def _with_side_history(
     blocked: DataFrame, keep: Sequence[str], side: str, rules: HistoryRules
 ) -> DataFrame:
@@ -113,13 +138,10 @@ def _with_side_history(
     scaled = points(side) / rules.fade(step + 1)
     lap_total = F.when(step == rules.horizon - 1, F.col("_this_lap") + scaled)
 
-    def or_zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    games_prior = place + or_zero("_far_games")
-    points_prior = or_zero("_points") + or_zero("_far_points")
-    laps = or_zero("_this_lap") + or_zero("_last_lap") * rules.decay**rules.horizon
-    faded = laps * rules.fade(step) + or_zero("_far_faded") * rules.fade(place)
+    games_prior = place + _or_zero("_far_games")
+    points_prior = _or_zero("_points") + _or_zero("_far_points")
+    laps = _or_zero("_this_lap") + _or_zero("_last_lap") * rules.decay**rules.horizon
+    faded = laps * rules.fade(step) + _or_zero("_far_faded") * rules.fade(place)
     return (
         blocked.withColumns(
             {"_place": F.count("*").over(earlier), "_points": F.sum(points(side)).over(earlier)}
@@ -142,19 +164,26 @@ def _with_side_history(
 
 
 def with_history(
-    games: DataFrame, rules: HistoryRules = DEFAULT_RULES, row_count: int | None = None
+    games: DataFrame,
+    rules: HistoryRules = DEFAULT_RULES,
+    row_count: int | None = None,
+    latest: Column | None = None,
 ) -> DataFrame:
     """Give each labelled game both players' earlier record in the colour they have in it.
 
     Adds games_prior, points_prior, smoothed_winrate, recent_form and is_first_game, each under
-    the prefixes `white_` and `black_`.
+    the prefixes `white_` and `black_`. `latest` is a condition that holds from some game_id on:
+    only those games are then returned, and the ones before them are reduced to totals first.
     """
     row_count = games.count() if row_count is None else row_count
-    by_seat, enriched = Blocks(seats(games), SEAT_KEYS, "game_id", len(COLORS) * row_count), games
+    by_seat = Blocks(seats(games), SEAT_KEYS, "game_id", len(COLORS) * row_count)
+    enriched = games if latest is None else games.where(latest)
     for side, color in COLORS.items():
         blocks = by_seat.narrowed(F.col("color") == color, {"username": side})
         summarise = partial(_carried_in, side=side, rules=rules)
         blocked = blocks.carry(enriched, games, summarise, _CARRIED)
+        if latest is not None:
+            blocked = _carried_past(blocked, blocks.assign(games.where(~latest)), side, rules)
         enriched = _with_side_history(blocked, enriched.columns, side, rules)
     return enriched
 

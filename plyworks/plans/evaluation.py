@@ -125,6 +125,6 @@ def backtest_dumps(model: OutcomeModel, archive: DataFrame, dump_lines: DataFram
     arrivals = materialize(extract_games(FramedDumps(dump_lines, last_archived).games)).rows
     archived = archive.to(schemas.GAMES_WITH_ORIGIN)
     together = labelled_games(archived.unionByName(arrivals))
-    matrix = with_features(together, model.features, ["game_id", "dump_name", "target"])
-    forecasts = model.transform(matrix.where(F.col("game_id") > last_archived))
+    keep, is_new = ["game_id", "dump_name", "target"], F.col("game_id") > last_archived
+    forecasts = model.transform(with_features(together, model.features, keep, latest=is_new))
     return forecasts.select("game_id", "dump_name", *FORECAST_COLUMNS[1:])

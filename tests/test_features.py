@@ -21,7 +21,7 @@ from plyworks.operators.sampling import sample_rows
 from plyworks.queries.datasets import baseline_report, sample_games
 from plyworks.sources.staged import read_games
 from tests import samples
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.samples import RESULTS, game
 
 
@@ -59,6 +59,21 @@ def test_a_very_long_history_equals_the_exponential_mean(spark, configure, span,
     assert now.recent_form == pytest.approx(means.iloc[-1], abs=1e-12)
 
 
+@pytest.mark.parametrize(("first", "least_block"), [(0, 8), (333, 8), (333, 10**9), (599, 8)])
+def test_the_latest_games_get_the_same_history_on_their_own(spark, configure, first, least_block):
+    configure(LEAST_BLOCK_ROWS_SETTING, least_block)
+    rows = samples.random_games(random.Random(3), 600)
+    games, latest = labelled(spark, rows), F.col("game_id") >= rows[first][0]
+    assert_same(with_history(games, latest=latest), with_history(games).where(latest))
+
+
+def test_training_and_holdout_games_are_each_shuffled_once_per_side(spark, configure, small_tables):
+    configure(LEAST_BLOCK_ROWS_SETTING, 10**9)
+    holdout = GameSplit(read_games(spark, small_tables)).holdout_matrix()
+    plan = holdout._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_a_result_never_changes_its_own_or_earlier_features(spark):
     games = samples.random_games(random.Random(2), 200)
 
