@@ -5,11 +5,12 @@ removed, and a document that was little else is rejected.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.arrays import indices, let, once
+from plyworks.functions.arrays import let, once
 from plyworks.llm.documents import attach, document_key, unused_name
 from plyworks.llm.text import WORD, lines, without_lines, words
 from plyworks.operators.lookup import Lookup
@@ -35,6 +36,20 @@ class LineLimits:
     min_share_left: float = 0.5
 
 
+def _window_hashes(found: Column) -> Column:
+    """A hash for each run of `REPEAT_WINDOW` words, by doubling the length of shorter runs."""
+
+    def extended(runs: Column, by: int) -> Column:
+        later = F.slice(runs, by + 1, F.size(runs))
+        return F.transform(later, lambda run, at: F.xxhash64(runs[at], run))
+
+    runs, length = found, 1
+    while length < REPEAT_WINDOW:
+        step = min(length, REPEAT_WINDOW - length)
+        runs, length = let(runs, partial(extended, by=step)), length + step
+    return runs
+
+
 def _words_in_repeats(windows: Column) -> Column:
     """How many words lie in a window whose hash occurs more than once."""
 
@@ -56,28 +71,28 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(counted)
 
 
-def text_signals(text: Column) -> Column:
-    """A struct of the `SIGNALS` of a text, all 0 for a null or empty one.
+def _with_signals(docs: DataFrame, name: str) -> DataFrame:
+    """Add a struct of the `SIGNALS` of each `text`, all 0 for a null or empty one.
 
     They count words, code points in words, symbols, lines with a word that equal an earlier line,
     and words inside any eight-word window that the text has more than once.
     """
-
-    def measure(found: Column) -> Column:
-        starts = indices(F.lit(1), F.size(found) - REPEAT_WINDOW + 2)
-        windows = F.transform(starts, lambda at: F.xxhash64(F.slice(found, at, REPEAT_WINDOW)))
-        worded = F.filter(lines(text), lambda line: line.rlike(WORD))
-        counts = (
-            F.size(found),
-            F.length(F.concat_ws("", found)),
-            F.regexp_count(text, F.lit(SYMBOL)),
-            let(worded, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-            let(windows, _words_in_repeats),
-        )
-        longs = [F.coalesce(count, F.lit(0)).cast("long") for count in counts]
-        return F.struct(*[value.alias(name) for name, value in zip(SIGNALS, longs)])
-
-    return let(words(text), measure)
+    # Arrays are columns of their own, since nothing inside a lambda runs as generated code.
+    helpers = [unused_name(docs, helper) for helper in ("words", "windows", "lines")]
+    text, found, windows, worded = map(F.col, ("text", *helpers))
+    arrays = (words(text), _window_hashes(found), F.filter(lines(text), lambda x: x.rlike(WORD)))
+    for helper, array in zip(helpers, arrays):
+        docs = docs.withColumn(helper, once(array))
+    counts = (
+        F.size(found),
+        F.length(F.concat_ws("", found)),
+        F.regexp_count(text, F.lit(SYMBOL)),
+        F.size(worded) - F.size(F.array_distinct(worded)),
+        _words_in_repeats(windows),
+    )
+    longs = [F.coalesce(count, F.lit(0)).cast("long") for count in counts]
+    signals = F.struct(*[value.alias(signal) for signal, value in zip(SIGNALS, longs)])
+    return docs.withColumn(name, once(signals)).drop(*helpers)
 
 
 def normalised_line(line: Column) -> Column:
@@ -135,7 +150,7 @@ def apply_quality_rules(
     """
     key = F.struct(F.xxhash64(host).alias("host"), document_key())
     signals = unused_name(docs, "signals")
-    measured = docs.withColumn(signals, once(text_signals(F.col("text"))))
+    measured = _with_signals(docs, signals)
     with workspace(docs.sparkSession) as folder:
         joined, removed = attach(measured, key, _boilerplate(docs, key, limits, folder))
 

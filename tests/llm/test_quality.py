@@ -21,6 +21,15 @@ def test_overlapping_repeats_and_odd_spaces_match_the_sql(spark, nothing_broadca
     assert_matches_sql(quality_verdicts(spark, str(tmp_path)), QUALITY_VERDICTS_SQL, str(tmp_path))
 
 
+def test_a_repeat_counts_from_eight_words_on_wherever_it_lies(spark):
+    cases = [(length, gap) for length in range(1, 12) for gap in range(1, 9)]
+    passages = {length: " ".join(f"w{n}" for n in range(length)) for length, _ in cases}
+    texts = [f"{passages[length]} {prose(gap, gap)} {passages[length]}" for length, gap in cases]
+    docs = documents(spark, texts).withColumns({"windows": F.lit(1), "Lines": F.lit(2)})
+    found = rows_of(apply_quality_rules(docs), "doc_id", "n_repeat_words", "windows", "Lines")
+    assert found == [(n, 2 * size if size >= 8 else 0, 1, 2) for n, (size, _) in enumerate(cases)]
+
+
 def test_lines_go_only_above_both_limits_of_their_own_host(spark):
     bodies = [prose(n, 30) for n in range(12)]
     footers = ["Page 1 of 9.", "page 22 of 9", "PAGE 3  of 10!"]
