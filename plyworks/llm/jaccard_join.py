@@ -4,8 +4,10 @@
 2. Prefixes are shortened until the target recall is reached on this corpus (`Forest.steps_for`).
 3. The subtrees below those prefixes are gathered into groves. Near copies share a subtree in many
    trees, and these end up in one grove, so a text is shipped about once rather than once per tree.
-4. Tasks sort each grove's labels into tries, ascend them from the longest prefix, and verify the
-   pairs that meet on their whole shingle sets. Large groves are split into tiles.
+4. In a crowded grove, the texts close to its centre are verified once each and form a core, within
+   which all are provably linked. So a huge group of close copies takes linear work.
+5. Tasks sort each grove's labels into tries, ascend them from the longest prefix, and verify all
+   other pairs that meet on their whole shingle sets. Large groves are split into tiles.
 """
 
 from collections.abc import Iterator
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from plyworks.llm.cores import core_reports, find_cores
 from plyworks.llm.documents import attach, document_key, unused_name
 from plyworks.llm.forest import DIGIT, Forest, overlaps, shingle_hashes
 from plyworks.llm.tiles import compare_in_tiles, link_classes
@@ -33,6 +36,7 @@ _SIGNED = (
 )
 # What an item adds to a block besides its shingles, which bounds the items in a block.
 _ITEM_LOAD = 512
+_NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ class Similarity:
 
     A pair exactly at `threshold` is found with a chance of at least `recall`, and a more similar
     one far more surely. No pair below the threshold is ever linked. `block_shingles` bounds what a
-    task holds at once and does not affect the result.
+    task holds at once and does not affect the result. A grove of more than `crowd` texts is
+    searched for a core, within which no link is missed.
     """
 
     threshold: float = 0.8
@@ -49,6 +54,7 @@ class Similarity:
     recall: float = 0.9999
     forest: Forest = Forest()
     block_shingles: int = 1 << 20
+    crowd: int = 100
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
@@ -96,10 +102,18 @@ def _groves(items: DataFrame, forest: Forest, steps: int, folder: str) -> DataFr
     )
 
 
+def _crowds(groves: DataFrame, crowd: int, folder: str) -> DataFrame:
+    """Each `item` of the crowded groves once, with the `group` that has most of its subtrees."""
+    crowded = groves.groupBy("group").count().where(F.col("count") > crowd).select("group")
+    members = Lookup(crowded, ["group"], folder).attach(groves, how="semi")
+    best = F.max(F.struct(F.bit_count("trees"), "group"))
+    return members.groupBy("item").agg(best["group"].alias("group"))
+
+
 def _compare(
     similarity: Similarity, steps: int, rows: list[dict], left: slice, right: slice
 ) -> np.ndarray:
-    """The verified links of one tile.
+    """The verified links of one tile, but for those within a core.
 
     A pair belongs to the subtree in which it first meets, and so to exactly one grove. The ascent
     ends early once every pair that is close enough in size has met.
@@ -107,6 +121,8 @@ def _compare(
     sizes, trees = (np.array([row[name] for row in rows]) for name in ("size", "trees"))
     one, other = sizes[left, None], sizes[None, right]
     unmet = np.minimum(one, other) / np.maximum(one, other) >= similarity.threshold
+    cores = np.array([_NO_CORE if row["core"] is None else row["core"] for row in rows])
+    unmet &= (cores[left, None] != cores[None, right]) | (cores[left, None] == _NO_CORE)
     if left == right:
         unmet = np.triu(unmet, 1)
     candidates = np.zeros_like(unmet)
@@ -137,6 +153,29 @@ def _with_texts(items: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     return items.select("item", "copies", "labels").join(one_each, "item")
 
 
+def _links(
+    items: DataFrame, texts: DataFrame, similarity: Similarity, steps: int, folder: str
+) -> DataFrame:
+    """The reports of all cores and tiles, in which each link between two items counts once."""
+    groves = materialize(_groves(items, similarity.forest, steps, folder), folder).rows
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        return members.join(_with_texts(items.join(members, "item", "semi"), texts, folder), "item")
+
+    crowds = materialize(_crowds(groves, similarity.crowd, folder), folder).rows
+    cores = find_cores(with_texts(crowds), similarity.threshold, similarity.shingle_words, folder)
+    groves = groves.join(cores.select("item", "core"), "item", "left")
+    in_tiles = compare_in_tiles(
+        with_texts(groves),
+        groves.select("group", "core", (F.col("size") + _ITEM_LOAD).alias("load")),
+        similarity.block_shingles,
+        partial(_compare, similarity, steps),
+        folder,
+        settled=F.col("core").eqNullSafe(F.col("group")),
+    )
+    return in_tiles.unionByName(core_reports(cores, folder))
+
+
 def _classes(docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Every row's `doc_id` and `document`; if it has links, `n_links` and its class's `first`."""
     texts = docs.select("doc_id", "text")
@@ -153,15 +192,7 @@ def _classes(docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
 
     probes = dict(items.groupBy("probe_steps").count().collect())
     steps = similarity.forest.steps_for(similarity.recall, similarity.threshold, probes)
-    groves = materialize(_groves(items, similarity.forest, steps, folder), folder).rows
-    candidates = _with_texts(items.join(groves, "item", "semi"), texts, folder)
-    reports = compare_in_tiles(
-        groves.join(candidates, "item"),
-        groves.select("group", (F.col("size") + _ITEM_LOAD).alias("load")),
-        similarity.block_shingles,
-        partial(_compare, similarity, steps),
-        folder,
-    )
+    reports = _links(items, texts, similarity, steps, folder)
     classes = link_classes(items.select("item", "digest", "copies", "first"), reports, folder)
     by_digest = Lookup(classes.select("digest", "n_links", "first"), ["digest"], folder)
     return by_digest.attach(signed.select("doc_id", "document", "digest"))

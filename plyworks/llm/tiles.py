@@ -11,9 +11,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import indices
 from plyworks.operators.components import component_labels
 from plyworks.operators.lookup import Lookup
 from plyworks.session import shuffle_partitions
@@ -25,6 +26,7 @@ Comparison = Callable[[list[dict], slice, slice], np.ndarray]
 _TILE = ("group", "low_block", "high_block")
 _REPORTED = ("item", "n_links", "root")
 _ROWS_PER_BATCH = 10_000
+_LEAST_BLOCK_SHARE = 1 / 16
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -56,25 +58,48 @@ def _report(rows: list[dict], compare: Comparison) -> Iterator[tuple[int, int, i
             yield row["item"], int(copies[partners].sum()), rows[root]["item"]
 
 
+def _in_tiles(
+    members: DataFrame, loads: DataFrame, block_load: int, settled: Column, folder: str
+) -> DataFrame:
+    """Each member once per tile of its `block`. A group's open blocks precede its settled ones."""
+    settled_load = F.sum(F.when(settled, F.col("load")).otherwise(0))
+    open_load = F.sum("load") - settled_load
+    # Each settled block is sent the open items, so if those are few, small blocks cost little.
+    as_open = F.least(open_load, F.lit(block_load))
+    settled_block = F.greatest(as_open, F.lit(block_load * _LEAST_BLOCK_SHARE))
+    sizes = loads.groupBy("group").agg(
+        F.ceil(open_load / block_load).alias("n_open"),
+        F.ceil(settled_load / settled_block).alias("n_settled"),
+    )
+    large = Lookup(sizes.where("n_open > 1 OR n_settled > 0"), ["group"], folder)
+    n_open, n_settled = F.coalesce("n_open", F.lit(1)), F.coalesce("n_settled", F.lit(0))
+    draw = F.xxhash64("item")
+    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    partners = indices(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled))
+    dealt = large.attach(members, keys_from=loads).select(
+        *members.columns, block.alias("block"), F.explode(partners).alias("other_block")
+    )
+    both = ("block", "other_block")
+    return dealt.withColumns({"low_block": F.least(*both), "high_block": F.greatest(*both)})
+
+
 def compare_in_tiles(
-    members: DataFrame, loads: DataFrame, block_load: int, compare: Comparison, folder: str
+    members: DataFrame,
+    loads: DataFrame,
+    block_load: int,
+    compare: Comparison,
+    folder: str,
+    settled: Column | bool = False,
 ) -> DataFrame:
     """Run `compare` on all tiles of all groups, and return what the tiles report.
 
     `members` has a row per `group` and `item`, with the item's number of `copies` and whatever
     `compare` needs. `loads` has the same rows with a `load`, of which a block holds about
     `block_load`. If two items share several groups, `compare` must link them in only one.
+    Where `settled` holds, in both tables, the caller already knows the links among those members
+    of a group, and they meet only its other members.
     """
-    sizes = loads.groupBy("group").agg(F.ceil(F.sum("load") / block_load).alias("n_blocks"))
-    large = Lookup(sizes.where(F.col("n_blocks") > 1), ["group"], folder)
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    dealt = large.attach(members, keys_from=loads).select(
-        *members.columns,
-        F.pmod(F.xxhash64("item"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
-    )
-    both = ("block", "other_block")
-    tiles = dealt.withColumns({"low_block": F.least(*both), "high_block": F.greatest(*both)})
+    tiles = _in_tiles(members, loads, block_load, F.lit(settled), folder)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

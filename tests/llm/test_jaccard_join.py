@@ -5,7 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from plyworks.llm import tiles
+from plyworks.llm.cores import assured_similarity
 from plyworks.llm.forest import Forest, overlaps, shingle_hashes
 from plyworks.llm.jaccard_join import Similarity, drop_near_copies, jaccard_join
 from plyworks.llm.queries import near_copy_classes, read_corpus_table
@@ -40,10 +44,36 @@ def test_classes_and_link_counts_on_the_given_documents(spark, small_tables):
     assert rows_of(near_copy_classes(spark, small_tables)) == expected
 
 
-def test_every_link_counts_once_when_groups_are_split_into_tiles(spark, nothing_broadcast):
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_every_link_counts_once_when_groups_are_split_into_tiles(spark, nothing_broadcast, crowd):
     texts = texts_around_the_threshold()
+    found = jaccard_join(documents(spark, texts), Similarity(block_shingles=8000, crowd=crowd))
+    assert rows_of(found) == by_brute_force(texts)
+
+
+def test_a_huge_group_of_close_copies_takes_linear_work(spark, monkeypatch):
+    base, rng = prose("hot", 150), random.Random(5)
+    texts = [f"{base} {n % 700}" for n in range(800)] + [edited(base, rng, 3) for _ in range(5)]
+    in_tiles, shipped = tiles._in_tiles, []
+
+    def counting(*arguments):
+        rows = in_tiles(*arguments)
+        shipped.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(tiles, "_in_tiles", counting)
     found = jaccard_join(documents(spark, texts), Similarity(block_shingles=8000))
     assert rows_of(found) == by_brute_force(texts)
+    assert 0 < sum(shipped) < 2 * len(texts)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 40), st.tuples(*[st.sets(st.integers(0, 60), max_size=6)] * 2))
+def test_two_sets_are_as_similar_as_any_centre_assures(size, changes):
+    centre = np.arange(size)
+    one, other = ((set(range(size)) ^ change) or {0} for change in changes)
+    assured = min(assured_similarity(np.array(list(each)), centre) for each in (one, other))
+    assert len(one & other) / len(one | other) >= assured
 
 
 def test_other_settings_and_lost_tasks(spark):
