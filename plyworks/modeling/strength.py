@@ -105,7 +105,8 @@ class _Evaluator:
 
     def __call__(self, players: Materialized) -> Materialized:
         """Evaluate each player's `logit`, and put it and its step at the front of their history."""
-        logits, paired = Lookup(players, ["player"]), self._meetings
+        without_history = replace(players, rows=players.rows.select("player", "logit"))
+        logits, paired = Lookup(without_history, ["player"]), self._meetings
         for side, hot_players in self._hot_players.items():
             names = {"player": side, "logit": f"logit_{side}"}
             paired = logits.attach(paired, names, keys_from=hot_players)

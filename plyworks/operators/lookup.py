@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from plyworks.session import shuffle_partitions
 from plyworks.sources import files
@@ -22,13 +23,20 @@ _SLOTS = 1 << 16
 _SALTS_PER_TASK = 16
 
 
+def _size_in_bytes(table: Materialized) -> int:
+    """The size of a table's files, or less if only a few number columns are read from them."""
+    on_disk = files.size_in_bytes(table.rows.sparkSession, table.path)
+    types = [field.dataType for field in table.rows.schema]
+    if all(isinstance(each, LongType | DoubleType) for each in types):
+        return min(on_disk, 8 * len(types) * table.row_count)
+    return on_disk
+
+
 def fits_broadcast(table: Materialized) -> bool:
     """Whether a written table was measured to be small enough to send to every executor."""
     spark = table.rows.sparkSession
     row_limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return (
-        table.row_count <= row_limit and files.size_in_bytes(spark, table.path) <= BROADCAST_BYTES
-    )
+    return table.row_count <= row_limit and _size_in_bytes(table) <= BROADCAST_BYTES
 
 
 def _slot(keys: Sequence[str]) -> Column:

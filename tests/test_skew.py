@@ -1,6 +1,7 @@
 """The operators that keep hot keys spread out: exact results, and no oversized group."""
 
 import random
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plyworks.operators import ordering
-from plyworks.operators.lookup import BROADCAST_ROWS_SETTING, Lookup
+from plyworks.operators.lookup import BROADCAST_ROWS_SETTING, Lookup, fits_broadcast
 from plyworks.operators.ordering import BLOCK, Blocks, OrderStatistics, with_lookback, with_running
+from plyworks.sources.scratch import materialize
 from tests import samples
 from tests.compare import assert_same, rows_of
 
@@ -68,6 +70,14 @@ def test_a_lookup_equals_a_plain_join(spark, configure, skewed, how, broadcast_r
     assert_same(Lookup(table, ["key"]).attach(rows, how=how), rows.join(table, "key", how))
 
 
+def test_only_the_number_columns_that_are_sent_count_for_a_broadcast(spark, tmp_path):
+    draws = [F.rand(seed).alias(f"x{seed}") for seed in range(20)]
+    wide = materialize(spark.range(100_000).select("id", *draws), str(tmp_path))
+    assert not fits_broadcast(wide)
+    assert fits_broadcast(replace(wide, rows=wide.rows.select("id", "x0")))
+    assert not fits_broadcast(replace(wide, rows=wide.rows.selectExpr("id", "string(x0)")))
+
+
 def test_a_table_too_large_to_broadcast_has_its_hot_key_dealt_out(spark, configure, skewed):
     configure(BROADCAST_ROWS_SETTING, 100)
     configure("spark.sql.adaptive.enabled", "false")
