@@ -58,20 +58,38 @@ def _report(rows: list[dict], compare: Comparison) -> Iterator[tuple[int, int, i
             yield row["item"], int(copies[partners].sum()), rows[root]["item"]
 
 
+def _block_counts(loads: DataFrame, block_load: int, settled: Column, folder: str) -> DataFrame:
+    """`n_open` and `n_settled`, the numbers of blocks, of each group that is not one open block.
+
+    Blocks are made smaller than `block_load` where a tile would otherwise hold more than a task's
+    share of all pairs. Each settled block is sent all open items, so it is small if those are few.
+    """
+    open_load, settled_load = F.col("load") - F.col("settled_load"), F.col("settled_load")
+    sums = loads.groupBy("group").agg(
+        F.sum("load").alias("load"),
+        F.sum(F.when(settled, F.col("load")).otherwise(0)).alias("settled_load"),
+    )
+    least_block = F.lit(block_load * _LEAST_BLOCK_SHARE)
+    divisible = sums.where((open_load > least_block) | (settled_load > 0))
+    stored = materialize(divisible, folder, pairs=F.sum(open_load.cast("double") * F.col("load")))
+    pairs_per_task = (stored.measures["pairs"] or 0) / shuffle_partitions(loads.sparkSession)
+
+    def blocks(load: Column, wanted: Column) -> Column:
+        return F.ceil(load / F.greatest(F.least(wanted, F.lit(block_load)), least_block))
+
+    counts = stored.rows.select(
+        "group",
+        blocks(open_load, F.lit(pairs_per_task**0.5)).alias("n_open"),
+        blocks(settled_load, open_load).alias("n_settled"),
+    )
+    return counts.where("n_open > 1 OR n_settled > 0")
+
+
 def _in_tiles(
     members: DataFrame, loads: DataFrame, block_load: int, settled: Column, folder: str
 ) -> DataFrame:
     """Each member once per tile of its `block`. A group's open blocks precede its settled ones."""
-    settled_load = F.sum(F.when(settled, F.col("load")).otherwise(0))
-    open_load = F.sum("load") - settled_load
-    # Each settled block is sent the open items, so if those are few, small blocks cost little.
-    as_open = F.least(open_load, F.lit(block_load))
-    settled_block = F.greatest(as_open, F.lit(block_load * _LEAST_BLOCK_SHARE))
-    sizes = loads.groupBy("group").agg(
-        F.ceil(open_load / block_load).alias("n_open"),
-        F.ceil(settled_load / settled_block).alias("n_settled"),
-    )
-    large = Lookup(sizes.where("n_open > 1 OR n_settled > 0"), ["group"], folder)
+    large = Lookup(_block_counts(loads, block_load, settled, folder), ["group"], folder)
     n_open, n_settled = F.coalesce("n_open", F.lit(1)), F.coalesce("n_settled", F.lit(0))
     draw = F.xxhash64("item")
     block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))

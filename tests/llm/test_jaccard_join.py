@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from plyworks.llm import tiles
 from plyworks.llm.cores import assured_similarity
@@ -51,6 +52,16 @@ def test_every_link_counts_once_when_groups_are_split_into_tiles(spark, nothing_
     assert rows_of(found) == by_brute_force(texts)
 
 
+def test_a_dominant_group_is_spread_although_it_would_fit_one_block(spark, tmp_path):
+    members = spark.range(1200).selectExpr("id AS item", "if(id < 400, 0, id div 2) AS group")
+    loads = members.withColumn("load", F.lit(1))
+    in_tiles = tiles._in_tiles(members, loads, 500, F.lit(False), str(tmp_path))
+    held = in_tiles.groupBy("group", "low_block", "high_block").agg(F.collect_set("item"))
+    hot = [items for group, *_, items in held.collect() if group == 0]
+    assert max(map(len, hot)) < 320
+    assert len({(a, b) for items in hot for a in items for b in items}) == 400 * 400
+
+
 def test_a_huge_group_of_close_copies_takes_linear_work(spark, monkeypatch):
     base, rng = prose("hot", 150), random.Random(5)
     texts = [f"{base} {n % 700}" for n in range(800)] + [edited(base, rng, 3) for _ in range(5)]
