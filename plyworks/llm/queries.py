@@ -16,7 +16,13 @@ from plyworks.llm.mixing import mix_sources, tempered_weights
 from plyworks.llm.pii import replace_pii
 from plyworks.llm.quality import SIGNALS, apply_quality_rules
 from plyworks.llm.toxicity import learn_lexicon, score_toxicity
-from plyworks.llm.url_filter import apply_url_list, apply_url_rules, mine_url_rules, url_list
+from plyworks.llm.url_filter import (
+    apply_url_list,
+    apply_url_rules,
+    mine_url_rules,
+    url_list,
+    weak_labels,
+)
 from plyworks.sources import files
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -31,6 +37,11 @@ URL_LIST = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
+# Words that mark the URLs of adult, gambling, pill, piracy and spam sites.
+UNWANTED_URL_WORDS = (
+    "betting", "casino", "escort", "gambling", "jackpot", "payday", "pills", "poker", "porn",
+    "spam", "viagra", "warez", "xxx",
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -111,9 +122,10 @@ FROM signals
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict by `URL_LIST`, or else by rules mined from the pages that it covers."""
+    """Every page's verdict by `URL_LIST`, or else by rules mined from weakly labelled pages."""
     judged = apply_url_list(read_corpus_table(spark, data_dir, "pages"), url_list(spark, URL_LIST))
-    return apply_url_rules(judged, mine_url_rules(judged)).drop("url")
+    rules = mine_url_rules(weak_labels(judged, UNWANTED_URL_WORDS))
+    return apply_url_rules(judged, rules).drop("url")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,6 +212,19 @@ def apply_url_list(pages: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def weak_labels(judged: DataFrame, unwanted_words: Sequence[str]) -> DataFrame:
+    """A `url` and a `verdict` to mine from for every row that `apply_url_list` has returned.
+
+    A list covers a one-sided sample: if its only .com entry is a block, rules mined from the listed
+    URLs alone block all of .com. So every URL is labelled: block if it has one of the lower-case
+    `unwanted_words` as a token, else as the list says, and else allow, like a null or empty one.
+    """
+    words = F.transform(url_tokens(F.col("url")), lambda token: F.substring_index(token, ":", -1))
+    is_unwanted = F.arrays_overlap(words, F.lit(list(unwanted_words)).cast("array<string>"))
+    verdict = F.coalesce(F.when(is_unwanted, BLOCK), "verdict", F.lit(ALLOW))
+    return judged.select("url", verdict.alias("verdict"))
+
+
 def apply_url_rules(judged: DataFrame, rules: DataFrame) -> DataFrame:
     """Fill the verdicts that `apply_url_list` left open: by the best mined rule, or else allow.
 
