@@ -127,8 +127,11 @@ def compare_in_tiles(
             yield pa.record_batch(dict(zip(_REPORTED, zip(*some))))
 
     # A tile's work is not in proportion to its bytes, so small partitions must not be merged.
-    spread = tiles.repartition(shuffle_partitions(members.sparkSession), *_TILE)
-    in_order = spread.sortWithinPartitions(*_TILE, "block")
+    # A group's tiles go to the tasks in turn, since a hash would give some task several of them.
+    tasks = shuffle_partitions(members.sparkSession)
+    tile_no = F.expr("high_block * (high_block + 1) div 2 + low_block")
+    task = F.pmod(F.hash("group") + tile_no, F.lit(tasks)).cast("int")
+    in_order = tiles.repartitionById(tasks, task).sortWithinPartitions(*_TILE, "block")
     return in_order.mapInArrow(work, ", ".join(f"{name} long" for name in _REPORTED))
 
 
