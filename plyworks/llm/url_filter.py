@@ -3,13 +3,17 @@
 FP-growth finds the combinations of URL tokens that go with a verdict among labelled URLs. Rules
 are pruned by support and confidence, and matched through an inverted index. As in classification
 by association (Liu, Hsu and Ma, 1998), the most confident matching rule decides.
+
+MLlib's FP-growth cannot stop at a pattern length, and so is exponential in the tokens of a URL.
+Here the conditional pattern bases are tables, all grown by one token at a time up to the length of
+a rule. Every token of every labelled URL is counted.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +32,14 @@ class Mining:
     """Which rules are worth having.
 
     A rule has up to `rule_tokens` tokens. It must hold for `min_support` of the labelled URLs, for
-    `min_count` of them at least, and for `min_confidence` of those that have its tokens. FP-growth
-    is exponential in the length of a transaction, so a labelled URL takes part in mining with its
-    `example_tokens` most telling frequent tokens. Matching always sees all tokens of a URL.
+    `min_count` of them at least, and for `min_confidence` of those that have its tokens. A labelled
+    URL with n frequent tokens takes work in proportion to n ** `rule_tokens` at most.
     """
 
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.9
     rule_tokens: int = 3
-    example_tokens: int = 12
 
 
 def _part(url: Column, number: int) -> Column:
@@ -85,54 +87,83 @@ def _matches(rows: DataFrame, rules: DataFrame, folder: str) -> DataFrame:
     return found.where(F.size(F.array_except("rule.tokens", "tokens")) == 0).drop("token")
 
 
-def _transactions(examples: DataFrame, least: float, mining: Mining, folder: str) -> DataFrame:
-    """The `items` of each example: its verdict, and its frequent tokens with the surest lean."""
-    held = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
-    vote = F.when(F.col("verdict") == BLOCK, 1).otherwise(-1)
-    counted = held.groupBy("token").agg(F.count("*").alias("n"), F.sum(vote).alias("lean"))
-    frequent = counted.where(F.col("n") >= least).select(
-        "token", (-F.abs("lean") / F.sqrt("n")).alias("rank")
+def _merged(paths: DataFrame) -> DataFrame:
+    """Equal paths as one numbered `path` that carries the counts of them all.
+
+    A path stands for `urls` labelled URLs, of which `blocks` are blocked, that have the tokens of a
+    `body` and of a `rest` to extend it by. In all, `body_seen` URLs have that body.
+    """
+    totals = [F.sum(name).alias(name) for name in ("urls", "blocks")]
+    merged = paths.groupBy("body", "body_seen", "rest").agg(*totals)
+    return merged.withColumn("path", F.monotonically_increasing_id())
+
+
+def _conditional_paths(held: DataFrame, counted: DataFrame, folder: str) -> DataFrame:
+    """The paths of each body with one more token; tokens go from the rarest to the commonest.
+
+    A token is no use in longer bodies if it already leaves a single verdict, or if it comes with
+    the body in every URL: any rule that it led to would be outdone by a shorter one.
+    """
+    is_mixed = F.col("blocked").between(1, F.col("seen") - 1)
+    growing = counted.where(is_mixed).select("body", "token", "seen")
+    rank = F.when(F.size("body") == 0, F.col("seen")).otherwise(F.col("at"))
+    ordered = (
+        Lookup(growing, ["body", "token"], folder)
+        .attach(held, how="inner")
+        .groupBy("path", "body", "urls", "blocks")
+        .agg(F.sort_array(F.collect_list(F.struct(rank, "token", "seen"))).alias("items"))
     )
-    ranked = F.when(F.col("rank").isNotNull(), F.struct("rank", "token"))
-    best = F.slice(F.sort_array(F.collect_list(ranked))["token"], 1, mining.example_tokens)
-    return (
-        Lookup(frequent, ["token"], folder)
-        .attach(held)
-        .groupBy("example", "verdict")
-        .agg(F.array_append(best, F.col("verdict")).alias("items"))
-        .select("items")
+    all_but_last = F.slice("items", 1, F.size("items") - 1)
+    return ordered.select("*", F.posexplode(all_but_last).alias("at", "item")).select(
+        F.array_append("body", F.col("item.token")).alias("body"),
+        F.col("item.seen").alias("body_seen"),
+        F.slice("items.token", F.col("at") + 2, F.size("items")).alias("rest"),
+        "urls",
+        "blocks",
     )
 
 
-def _confident_rules(itemsets: DataFrame, mining: Mining, total: int, folder: str) -> DataFrame:
-    """Rules from frequent itemsets, with their tokens from the rarest to the commonest."""
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    split = itemsets.select(
-        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-        "freq",
+def _confident_rules(labelled: DataFrame, mining: Mining, folder: str) -> DataFrame:
+    """Frequent and confident rules, among them all that no shorter rule outdoes."""
+    whole = labelled.select(
+        F.array().cast("array<string>").alias("body"),
+        F.lit(None).cast("long").alias("body_seen"),
+        F.sort_array(url_tokens(F.col("url"))).alias("rest"),
+        F.lit(1).alias("urls"),
+        (F.col("verdict") == BLOCK).cast("int").alias("blocks"),
     )
-    short = materialize(split.where(F.size("tokens").between(1, mining.rule_tokens)), folder).rows
-    bodies = short.where(F.col("verdict").isNull()).select("tokens", F.col("freq").alias("seen"))
-    rules = (
-        short.where(F.col("verdict").isNotNull())
-        .join(bodies, "tokens")
+    paths = materialize(_merged(whole), folder, total=F.sum("urls"))
+    total, levels = paths.measures["total"] or 1, []
+    seen, blocked, freq = F.col("seen"), F.col("blocked"), F.col("freq")
+
+    def is_frequent(count: Column) -> Column:
+        return (count >= max(mining.min_count, 1)) & (count / total >= mining.min_support)
+
+    while True:
+        held = paths.rows.select("*", F.posexplode("rest").alias("at", "token")).drop("rest")
+        sums = held.groupBy("body", "body_seen", "token").agg(
+            F.sum("urls").alias("seen"), F.sum("blocks").alias("blocked")
+        )
+        narrows = ~seen.eqNullSafe(F.col("body_seen"))
+        frequent = sums.where(narrows & is_frequent(F.greatest(blocked, seen - blocked)))
+        counted = materialize(frequent, folder)
+        levels.append(counted.rows)
+        if len(levels) >= mining.rule_tokens or not counted.row_count:
+            break
+        paths = materialize(_merged(_conditional_paths(held, counted.rows, folder)), folder)
+
+    by_verdict = F.create_map(F.lit(BLOCK), blocked, F.lit(ALLOW), seen - blocked)
+    return (
+        reduce(DataFrame.unionByName, levels)
+        .select("*", F.explode(by_verdict).alias("verdict", "freq"))
+        .where(is_frequent(freq) & (freq / seen >= mining.min_confidence))
         .select(
-            "tokens",
+            F.array_append("body", F.col("token")).alias("tokens"),
             "verdict",
-            (F.col("freq") / F.col("seen")).alias("confidence"),
-            (F.col("freq") / total).alias("support"),
+            (freq / seen).alias("confidence"),
+            (freq / total).alias("support"),
         )
-        .where(F.col("confidence") >= mining.min_confidence)
-    )
-    singles = bodies.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), "seen")
-    by_rarity = F.sort_array(F.collect_list(F.struct("seen", "token")))["token"]
-    return (
-        Lookup(singles, ["token"], folder)
-        .attach(rules.withColumn("token", F.explode("tokens")))
-        .groupBy(rules.columns)
-        .agg(by_rarity.alias("by_rarity"))
-        .select(F.col("by_rarity").alias("tokens"), "verdict", "confidence", "support")
+        .where(F.size("tokens") <= mining.rule_tokens)
     )
 
 
@@ -143,19 +174,9 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     a verdict other than allow or block are ignored, repeated rows each count, and too few rows
     give no rules.
     """
-    usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-        F.monotonically_increasing_id().alias("example"),
-        "verdict",
-        url_tokens(F.col("url")).alias("tokens"),
-    )
+    usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     with workspace(labelled.sparkSession) as folder:
-        examples = materialize(usable, folder)
-        total = max(examples.row_count, 1)
-        # Half a row less, so that FP-growth's rounding up of the share gives `min_count` exactly.
-        least = max(mining.min_support * total, mining.min_count - 0.5)
-        transactions = materialize(_transactions(examples.rows, least, mining, folder), folder)
-        itemsets = FPGrowth(minSupport=min(least / total, 1.0)).fit(transactions.rows).freqItemsets
-        rules = materialize(_confident_rules(itemsets, mining, total, folder), folder).rows
+        rules = materialize(_confident_rules(usable, mining, folder), folder).rows
         outdone = _matches(rules, rules, folder).where(
             (F.size("rule.tokens") < F.size("tokens"))
             & (F.col("rule.verdict") == F.col("verdict"))
