@@ -226,7 +226,7 @@ def _repeats(docs: DataFrame, max_edits: int, min_words: int, folder: str) -> Da
     )
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """Remove from `text` every line that repeats an earlier one, by `doc_id` and line number.
 
     A line repeats another if it has the same words. If both have at least `min_words` words, it
@@ -235,6 +235,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> Data
     so null and empty texts come back as they are. Adds the counts `n_exact_lines` and
     `n_near_lines`; a document that loses every line has an empty text.
 
+    Below five words, unrelated lines are often one word apart by chance.
     A line of n words has about n ** max_edits variants, so bounds above 1 suit short lines only.
     """
     if not 0 <= 2 * max_edits < min_words:

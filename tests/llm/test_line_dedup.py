@@ -56,6 +56,14 @@ def test_exactly_the_lines_with_an_earlier_neighbour_go(spark, max_edits):
     assert rows_of(result, *RESULT) == by_brute_force(texts, max_edits, 5)
 
 
+def test_by_default_near_repeats_go_from_five_words_on(spark):
+    firsts = [prose(f"line {size}", size) for size in range(3, 9)]
+    seconds = [f"other {line.split(maxsplit=1)[1]}" for line in firsts]
+    texts = ["\n".join(firsts), "\n".join(seconds)]
+    expected = [(0, texts[0], 0, 0), (1, "\n".join(seconds[:2]), 0, 4)]
+    assert rows_of(dedup_lines(documents(spark, texts)), *RESULT) == expected
+
+
 def test_a_template_in_a_third_of_the_lines_needs_no_broadcast(spark, nothing_broadcast):
     texts = [f"{text}\nposted by user{n} in Help" for n, text in enumerate(crowded_texts())]
     result = dedup_lines(documents(spark, texts), min_words=5)
