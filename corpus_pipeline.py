@@ -15,15 +15,29 @@ from plyworks.llm.mixing import mix_sources, tempered_weights
 from plyworks.llm.quality import apply_quality_rules
 from plyworks.llm.queries import read_corpus_table, word_vocabulary
 from plyworks.llm.text import WORD
+from plyworks.operators.ordering import with_running
 from plyworks.sources.scratch import materialize, workspace
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+MIX_BUDGET_SETTING = "spark.plyworks.mixDocuments"
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+def _last_slot(mixed: DataFrame, budget: int) -> int | None:
+    """The slot of the last block that starts within the first `budget` documents of a mix."""
+    if budget < 1:
+        raise ValueError(f"{MIX_BUDGET_SETTING} must be at least 1")
+    with workspace(mixed.sparkSession) as folder:
+        slots = materialize(mixed.groupBy("slot").count(), folder)
+        placed = with_running(
+            slots.rows, [], "slot", {"before": F.col("count")}, row_count=slots.row_count
+        )
+        return placed.where(F.col("before") < budget).agg(F.max("slot")).first()[0]
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip boilerplate, and drop null, short, repetitive and depleted documents."""
     return _recounted(apply_quality_rules(docs).where("kept"))
@@ -40,8 +54,14 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave sources by the square root of their size, for as long as each of them lasts."""
-    mixed = mix_sources(docs, tempered_weights(docs)).where("in_mix")
+    """Interleave sources by the square root of their size, for as long as each of them lasts.
+
+    A source that has run out drops out, and the others go on at their ratios. The mix holds every
+    document, unless `MIX_BUDGET_SETTING` ends it with the block that reaches that many.
+    """
+    mixed = mix_sources(docs, tempered_weights(docs))
+    if budget := spark.conf.get(MIX_BUDGET_SETTING, None):
+        mixed = mixed.where(F.col("slot") <= _last_slot(mixed, int(budget)))
     return mixed.orderBy("slot", "doc_id").select(*COLUMNS)
 
 

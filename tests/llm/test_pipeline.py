@@ -41,12 +41,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert planted_ids("jaccard_join") == Counter([204, None, 206])
     assert (204, prose("own", 40)) in {row[:2] for row in kept["jaccard_join"]}
 
-    mixed = Counter(row.source for row in kept["source_mixing"])
+    assert Counter(kept["source_mixing"]) == Counter(kept["jaccard_join"])
+    # At a third of the weight, the small source's four blocks are among the first thirteen.
+    mixed = Counter(row.source for row in kept["source_mixing"][: 13 * 8])
     assert mixed[None] == 32 and 64 <= mixed["large"] <= 80
     assert {row.doc_id for row in kept["bpe_encoding"]} == {r.doc_id for r in kept["source_mixing"]}
     assert all(row.n_tokens == len(row.ids) > 0 and row.decoded for row in kept["bpe_encoding"])
 
 
+def test_a_budget_ends_the_mix_and_a_small_source_does_not(spark, configure):
+    sizes = Counter(small=16, middle=400, large=1600)
+    docs = documents(spark, [""] * sizes.total(), sources=list(sizes.elements()))
+    whole = corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in whole) == list(range(sizes.total()))
+
+    configure(corpus_pipeline.MIX_BUDGET_SETTING, 975)
+    budgeted = corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()
+    assert budgeted == whole[:976]
+    assert Counter(row.source for row in budgeted) == Counter(small=16, middle=320, large=640)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
