@@ -1,9 +1,11 @@
 import os
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import chdir
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from plyworks.operators.ordering import LEAST_BLOCK_ROWS_SETTING
@@ -54,6 +56,20 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch) -> list[int]:
+    """The size of what each RDD job of the test brings to the application's own process."""
+    sizes, collect = [], RDD.collect
+
+    def collect_and_measure(rdd: RDD) -> list:
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", collect_and_measure)
+    return sizes
+
+
 def _given_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)

@@ -120,7 +120,7 @@ def test_the_fit_does_not_depend_on_how_the_work_is_spread(spark, configure, mon
     is_validation = F.col("id") >= 700
     alone = [fit_together(rows, FEATURES, [params], is_validation)[0] for params in settings]
 
-    # Many small blocks, a merge tree, and a saved state (with checkpoints) after every pass.
+    # Many small blocks in several tasks, and a saved state after every round.
     monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 40)
     monkeypatch.setattr(boosting, "_STEPS_PER_SAVE", 1)
     configure("spark.sql.files.minPartitionNum", 17)
@@ -131,6 +131,16 @@ def test_the_fit_does_not_depend_on_how_the_work_is_spread(spark, configure, mon
         assert fit.validation_log_loss == pytest.approx(expected.validation_log_loss)
 
 
+@pytest.mark.parametrize("partitions", [2, 6])
+def test_a_pass_collects_splits_and_no_histograms(spark, monkeypatch, collected_bytes, partitions):
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 450)
+    inputs, targets = example(450 * partitions)
+    inputs += np.random.default_rng(3).random(inputs.shape)
+    rows = as_frame(spark, inputs, targets).repartition(partitions)
+    BoostedTrees(FEATURES, BoostingParams(1, max_depth=3)).fit(rows)
+    assert 0 < max(collected_bytes) < 2000
+
+
 def test_validation_games_are_measured_but_not_learnt_from(spark):
     inputs, targets = example()
     inputs[0, 800:] -= 20

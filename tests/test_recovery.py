@@ -1,7 +1,10 @@
 """Results do not change when tasks are run twice, caches are lost or nothing can be broadcast."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from plyworks.functions.features import FEATURE_SETS
 from plyworks.modeling import boosting
@@ -52,6 +55,28 @@ def test_boosting_survives_losing_its_cache_after_every_pass(spark, odd_tables,
     np.testing.assert_equal(learner.fit(rows).trees, undisturbed)
 
 
+def test_boosting_survives_losing_shuffles_between_checkpoints(spark, odd_tables, monkeypatch):
+    features = FEATURE_SETS["minimal"]
+    rows = GameSplit(read_games(spark, odd_tables)).matrix(features)
+    learner = boosting.BoostedTrees(features, BoostingParams(6, max_depth=2, subsample=0.7))
+    undisturbed = learner.fit(rows).trees
+
+    collect = RDD.collect
+
+    def collect_and_lose_everything(rdd):
+        found = collect(rdd)
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        rdd.cleanShuffleDependencies(blocking=True)
+        return found
+
+    monkeypatch.setattr(RDD, "collect", collect_and_lose_everything)
+    monkeypatch.setattr(boosting, "RollingCache", partial(scratch.RollingCache, interval=2))
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 20)
+    monkeypatch.setattr(boosting, "_STEPS_PER_SAVE", 1)
+    np.testing.assert_equal(learner.fit(rows).trees, undisturbed)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
