@@ -141,6 +141,20 @@ def test_a_pass_collects_splits_and_no_histograms(spark, monkeypatch, collected_
     assert 0 < max(collected_bytes) < 2000
 
 
+@pytest.mark.parametrize("games_per_block", [boosting.GAMES_PER_BLOCK, 450])
+def test_a_subset_of_the_features_fits_as_it_does_alone(spark, monkeypatch, games_per_block):
+    rows, subsets = as_frame(spark, *example()), [("twice_a", "c", "a"), ("constant",)]
+    params = BoostingParams(2, max_depth=3, subsample=0.8, colsample_bytree=0.7)
+    alone = [BoostedTrees(subset, params).fit(rows) for subset in subsets]
+
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", games_per_block)
+    for expected, fit in zip(alone, fit_together(rows, FEATURES, [params] * 2, subsets=subsets)):
+        assert fit.model.features == expected.features
+        np.testing.assert_equal(fit.model.trees, expected.trees)
+    with pytest.raises(ValueError, match="one subset"):
+        fit_together(rows, FEATURES, [params], subsets=[("id",)])
+
+
 def test_validation_games_are_measured_but_not_learnt_from(spark):
     inputs, targets = example()
     inputs[0, 800:] -= 20

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
+from plyworks.modeling import boosting
 from plyworks.modeling.growth import PRODUCTION, BoostingParams
 from plyworks.modeling.model import OutcomeModel
 from plyworks.modeling.search import SEARCH_SPACE
@@ -30,6 +31,11 @@ def games(spark):
     return samples.frame(spark, "games", GAMES)
 
 
+@pytest.fixture
+def several_blocks(monkeypatch):
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 900)
+
+
 @pytest.fixture(scope="module")
 def yardsticks(spark, large_tables) -> tuple[Row, float]:
     """The large tables' baseline report, and the holdout log loss of the training class shares."""
@@ -138,6 +144,12 @@ def test_feature_sets_are_compared_on_one_holdout(games):
     assert all(accuracy > 0.65 and loss < 0.8 for *_, accuracy, loss in rows)
 
 
+def test_feature_sets_share_their_passes(games, several_blocks, collected_bytes):
+    settings = dict.fromkeys(training.FEATURE_SETS, replace(BRIEF, n_estimators=3))
+    training.compare_feature_sets(games, settings)
+    assert len(collected_bytes) <= 3 * BRIEF.max_depth + 2
+
+
 def test_balanced_weights_trade_accuracy_for_draws(games):
     balanced, unweighted = training.compare_weighting(games, BRIEF).orderBy("weighting").collect()
     training_draws = sum(game[6] == "1/2-1/2" for game in GAMES[:1700])
