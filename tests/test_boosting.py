@@ -155,6 +155,20 @@ def test_a_subset_of_the_features_fits_as_it_does_alone(spark, monkeypatch, game
         fit_together(rows, FEATURES, [params], subsets=[("id",)])
 
 
+def test_games_in_one_partition_are_dealt_evenly_to_all_cores(spark, monkeypatch):
+    cores, keep, states = spark.sparkContext.defaultParallelism, boosting.RollingCache.keep, []
+
+    def count_and_keep(cache, state):
+        states.append(state.glom().map(len).collect())
+        return keep(cache, state)
+
+    monkeypatch.setattr(boosting.RollingCache, "keep", count_and_keep)
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 50)
+    rows = as_frame(spark, *example(3 * 50 * cores)).repartition(1)
+    BoostedTrees(FEATURES, BoostingParams(1, max_depth=1)).fit(rows)
+    assert states[0] == [3] * cores
+
+
 def test_validation_games_are_measured_but_not_learnt_from(spark):
     inputs, targets = example()
     inputs[0, 800:] -= 20
