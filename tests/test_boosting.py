@@ -169,6 +169,20 @@ def test_games_in_one_partition_are_dealt_evenly_to_all_cores(spark, monkeypatch
     assert states[0] == [3] * cores
 
 
+def test_models_of_a_like_size_share_their_passes(spark, monkeypatch, collected_bytes):
+    rows, is_validation = as_frame(spark, *example()), F.col("id") >= 700
+    long, short = BoostingParams(3, max_depth=3, subsample=0.8), BoostingParams(1, max_depth=1)
+    settings = [short, long, replace(short, learning_rate=0.5), replace(long, seed=1)]
+    on_one_block = fit_together(rows, FEATURES, settings, is_validation)
+
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 450)
+    monkeypatch.setattr(boosting, "_MODELS_PER_PASS", 2)
+    for expected, fit in zip(on_one_block, fit_together(rows, FEATURES, settings, is_validation)):
+        np.testing.assert_equal(fit.model.trees, expected.model.trees)
+        assert fit.validation_log_loss == pytest.approx(expected.validation_log_loss)
+    assert len(collected_bytes) < 2 * long.n_estimators * long.max_depth
+
+
 def test_validation_games_are_measured_but_not_learnt_from(spark):
     inputs, targets = example()
     inputs[0, 800:] -= 20
