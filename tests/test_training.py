@@ -155,6 +155,11 @@ def test_a_backtest_collects_no_histograms(games, several_blocks, collected_byte
     assert 0 < max(collected_bytes) < 2000
 
 
+def test_comparing_weights_collects_no_histograms(games, several_blocks, collected_bytes):
+    assert training.compare_weighting(games, replace(BRIEF, n_estimators=1)).count() == 2
+    assert 0 < max(collected_bytes) < 2000
+
+
 def test_balanced_weights_trade_accuracy_for_draws(games):
     balanced, unweighted = training.compare_weighting(games, BRIEF).orderBy("weighting").collect()
     training_draws = sum(game[6] == "1/2-1/2" for game in GAMES[:1700])
