@@ -160,6 +160,12 @@ def test_comparing_weights_collects_no_histograms(games, several_blocks, collect
     assert 0 < max(collected_bytes) < 2000
 
 
+def test_the_minimal_model_collects_no_histograms(games, several_blocks, collected_bytes):
+    trained = training.train_model(games, None, "minimal", replace(BRIEF, n_estimators=1))
+    assert trained.forecasts.count() == 300
+    assert 0 < max(collected_bytes) < 2000
+
+
 def test_balanced_weights_trade_accuracy_for_draws(games):
     balanced, unweighted = training.compare_weighting(games, BRIEF).orderBy("weighting").collect()
     training_draws = sum(game[6] == "1/2-1/2" for game in GAMES[:1700])
