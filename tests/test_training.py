@@ -155,6 +155,22 @@ def test_a_backtest_collects_no_histograms(games, several_blocks, collected_byte
     assert 0 < max(collected_bytes) < 2000
 
 
+def test_the_fits_of_a_backtest_share_the_cores(spark, games, monkeypatch):
+    settings, dealt_out, tasks = replace(BRIEF, n_estimators=2), boosting._dealt_out, []
+    on_one_block = rows_of(training.walk_forward(games, settings=settings))
+
+    def deal_and_count(*arguments):
+        blocks = dealt_out(*arguments)
+        tasks.append(blocks.getNumPartitions())
+        return blocks
+
+    monkeypatch.setattr(boosting, "_dealt_out", deal_and_count)
+    monkeypatch.setattr(boosting, "GAMES_PER_BLOCK", 50)
+    found = rows_of(training.walk_forward(games, settings=settings))
+    assert found == list(map(pytest.approx, on_one_block))
+    assert len(tasks) == 4 and sum(tasks) < spark.sparkContext.defaultParallelism + len(tasks)
+
+
 def test_comparing_weights_collects_no_histograms(games, several_blocks, collected_bytes):
     assert training.compare_weighting(games, replace(BRIEF, n_estimators=1)).count() == 2
     assert 0 < max(collected_bytes) < 2000
